@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.session import shuffle_partitions
+from tunelake.session import ensure_checkpoint_dir, shuffle_partitions
 
 
 def positions_within_groups(
@@ -31,9 +31,12 @@ def positions_within_groups(
     ranged = df.repartitionByRange(parts, *[F.col(k) for k in keys], *order_cols).withColumn(
         "_piece", F.spark_partition_id()
     )
+    # The pieces are written once (a reliable checkpoint in the shared folder) so the
+    # piece sizes and the rows they are added back to come from the same range cut.
+    ensure_checkpoint_dir(df.sparkSession)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*keys, "_piece").orderBy(*order_cols)) - 1
-    )
+    ).checkpoint(eager=True)
     sizes = local.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",

@@ -201,3 +201,21 @@ def read_features_csv(spark: SparkSession, folder: str, out_dir: str | None = No
     out_dir = out_dir or new_run_dir(spark, "snapshot-read")
     COL.export_snapshot_csv(read_collection(spark, folder), f"{out_dir}/snapshot_csv")
     return COL.read_features_csv(spark, f"{out_dir}/snapshot_csv")
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+SELECTED_AUDIO_FILES_SQL = """SELECT path, length FROM audio_files
+WHERE starts_with(path, '/corpus/') AND ends_with(path, '.wav')"""
+
+CATALOG_ENTRIES_SQL = """SELECT name, bool_or(is_dir) AS is_dir FROM (
+  SELECT split_part(substr(path, 16), '/', 1) AS name, contains(substr(path, 16), '/') AS is_dir
+  FROM audio_files WHERE starts_with(path, '/corpus/tracks/')
+) WHERE name <> '' GROUP BY name"""
+
+STORED_DOCUMENTS_SQL = "SELECT _id, track_id, audio_features FROM feature_snapshot"
+
+TYPED_SNAPSHOT_SQL = """SELECT _id,
+       CASE WHEN regexp_full_match(track_id, '[0-9]+') THEN TRY_CAST(track_id AS BIGINT) END AS track_id,
+       NULLIF(audio_features, '') AS audio_features
+FROM feature_snapshot"""

@@ -112,3 +112,89 @@ def lookup_track(spark: SparkSession, folder: str) -> DataFrame:
     seeds = plays.select(P.integer_key(P.strip_extension("song")).alias("track_id"))
     scaled, _ = scaled_tracks(spark, folder)
     return lookup(seeds, scaled)
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Independent statements of what the queries above return, over views named like
+# the tables; the tests run them in DuckDB and compare.
+
+DECIMAL_NUMBER_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+FEATURE_STATUS_CTE = rf"""
+parsed AS (
+  SELECT _id, track_id, audio_features,
+         CASE WHEN regexp_full_match(track_id, '[0-9]+') THEN TRY_CAST(track_id AS BIGINT) END AS id,
+         list_transform(string_split(trim(audio_features, '[]'), ','),
+                        lambda e: regexp_replace(e, '^\s+|\s+$', '', 'g')) AS el
+  FROM feature_snapshot
+), classified AS (
+  SELECT *, CASE
+    WHEN id IS NULL THEN 'bad_key'
+    WHEN audio_features IS NULL THEN 'null_vector'
+    WHEN NOT list_bool_and(list_transform(el, lambda e: regexp_full_match(e, '{DECIMAL_NUMBER_RE}')
+                                  OR regexp_full_match(lower(e), '[+-]?(nan|inf|infinity)'))) THEN 'unparsable'
+    WHEN NOT list_bool_and(list_transform(el, lambda e: regexp_full_match(e, '{DECIMAL_NUMBER_RE}')
+                                  AND isfinite(TRY_CAST(e AS DOUBLE)))) THEN 'not_finite'
+    WHEN len(el) <> 10 THEN 'wrong_length'
+  END AS status
+  FROM parsed
+), ranked AS (
+  SELECT *, max(CASE WHEN status IS NULL THEN _id END) OVER (PARTITION BY id) AS newest FROM classified
+), training AS (
+  SELECT id AS track_id, track_id AS track_key,
+         list_transform(el, lambda e: CAST(e AS DOUBLE)) AS features
+  FROM ranked WHERE status IS NULL AND _id = newest
+), training32 AS (
+  SELECT track_id, track_key, list_transform(features, lambda x: CAST(CAST(x AS FLOAT) AS DOUBLE)) AS features
+  FROM training
+), bounds AS (
+  SELECT d, min(features[d + 1]) AS lo, max(features[d + 1]) AS hi FROM training32, range(10) t(d) GROUP BY d
+), scaled AS (
+  SELECT track_id, list(CASE WHEN hi = lo THEN 0.5 ELSE (features[d + 1] - lo) / (hi - lo) END ORDER BY d) AS scaled
+  FROM training32, bounds GROUP BY track_id
+)"""
+
+FEATURE_STATUS_SQL = f"""WITH {FEATURE_STATUS_CTE}
+SELECT _id, track_id, COALESCE(status, CASE WHEN _id < newest THEN 'superseded' ELSE 'valid' END) AS status
+FROM ranked"""
+
+TRAINING_TABLE_SQL = f"WITH {FEATURE_STATUS_CTE} SELECT track_id, track_key, features FROM training"
+
+STANDARDIZE_STATS_SQL = f"""WITH {FEATURE_STATUS_CTE}
+SELECT d AS dim, avg(features[d + 1]) AS mean, stddev_pop(features[d + 1]) AS stddev, count(*) AS count
+FROM training, range(10) t(d) GROUP BY d"""
+
+STANDARDIZED_TRACKS_SQL = f"""WITH {FEATURE_STATUS_CTE},
+stats AS (SELECT d, avg(features[d + 1]) AS m, stddev_pop(features[d + 1]) AS s FROM training, range(10) t(d) GROUP BY d)
+SELECT track_id, list(CASE WHEN s = 0 THEN 0.0 ELSE (features[d + 1] - m) / s END ORDER BY d) AS features
+FROM training, stats GROUP BY track_id"""
+
+MINMAX_STATS_SQL = f"WITH {FEATURE_STATUS_CTE} SELECT d AS dim, lo AS min, hi AS max FROM bounds"
+
+MINMAX_SCALED_SQL = f"WITH {FEATURE_STATUS_CTE} SELECT track_id, scaled FROM scaled"
+
+PARSED_FEATURES_SQL = rf"""WITH {FEATURE_STATUS_CTE}
+SELECT _id, track_id, list_transform(el, lambda e: CASE
+         WHEN regexp_full_match(e, '{DECIMAL_NUMBER_RE}') THEN CAST(e AS FLOAT)
+         WHEN regexp_full_match(lower(e), '[+-]?nan') THEN CAST('nan' AS FLOAT)
+         WHEN regexp_full_match(lower(e), '\+?inf(inity)?') THEN CAST('inf' AS FLOAT)
+         ELSE CAST('-inf' AS FLOAT) END) AS features
+FROM parsed
+WHERE audio_features IS NOT NULL
+  AND list_bool_and(list_transform(el, lambda e: regexp_full_match(e, '{DECIMAL_NUMBER_RE}')
+                                   OR regexp_full_match(lower(e), '[+-]?(nan|inf|infinity)')))"""
+
+DECODED_PLAYS_CTE = """
+ok_plays AS (
+  SELECT topic, "partition", "offset", decode(key) AS email, decode(value) AS song, "timestamp"
+  FROM play_log
+  WHERE key IS NOT NULL AND value IS NOT NULL AND try(decode(key)) IS NOT NULL AND try(decode(value)) IS NOT NULL
+)"""
+
+PLAYED_TRACK_LOOKUP_SQL = f"""WITH {FEATURE_STATUS_CTE}, {DECODED_PLAYS_CTE},
+seeds AS (
+  SELECT DISTINCT CASE WHEN regexp_full_match(stem, '[0-9]+') THEN TRY_CAST(stem AS BIGINT) END AS track_id
+  FROM (SELECT CASE WHEN regexp_matches(song, '^.+\\.[^.]*$') THEN regexp_extract(song, '^(.+)\\.[^.]*$', 1)
+                    ELSE song END AS stem FROM ok_plays)
+)
+SELECT track_id, scaled FROM scaled WHERE track_id IN (SELECT track_id FROM seeds WHERE track_id IS NOT NULL)"""

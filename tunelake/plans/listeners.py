@@ -175,3 +175,103 @@ def listener_snapshot_refresh(spark: SparkSession, folder: str, out_dir: str | N
     )
     snapshot.write.mode("overwrite").parquet(f"{out_dir}/snapshot")
     return spark.read.parquet(f"{out_dir}/snapshot")
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+REGISTRATION_REASON_SQL = r"""CASE
+  WHEN email IS NULL OR NOT regexp_matches(email, '^[^@]+@[^@]+\.[^@]+') THEN 'invalid_email'
+  WHEN password IS NULL OR length(password) < 8 THEN 'short_password' END"""
+
+REGISTRATION_REASONS_SQL = f"SELECT seq, email, {REGISTRATION_REASON_SQL} AS reason FROM signups"
+
+REGISTRATION_STATUS_CTE = f"""
+checked AS (SELECT seq, email, {REGISTRATION_REASON_SQL} AS reason FROM signups),
+first_ok AS (SELECT email, min(seq) AS first_seq FROM checked WHERE reason IS NULL GROUP BY email),
+statuses AS (
+  SELECT c.seq, c.email, CASE
+    WHEN c.reason IS NOT NULL THEN c.reason
+    WHEN c.email IN (SELECT email FROM listeners WHERE email IS NOT NULL) THEN 'duplicate'
+    WHEN c.seq = f.first_seq THEN 'accepted'
+    ELSE 'duplicate' END AS status
+  FROM checked c LEFT JOIN first_ok f ON c.email = f.email
+)"""
+
+REGISTRATION_STATUS_SQL = f"WITH {REGISTRATION_STATUS_CTE} SELECT seq, email, status FROM statuses"
+
+OWNER_DOCUMENTS_CTE = """
+owners AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY email ORDER BY _id) AS rn
+                 FROM listeners WHERE email IS NOT NULL) WHERE rn = 1
+), owned_songs AS (
+  SELECT DISTINCT email, song FROM (SELECT email, unnest(music) AS song FROM owners)
+), stored_library AS (
+  SELECT _id, pos, song FROM (SELECT _id, unnest(music) AS song, generate_subscripts(music, 1) - 1 AS pos FROM listeners)
+)"""
+
+PROFILES_SQL = f"""WITH {OWNER_DOCUMENTS_CTE}
+SELECT email, name, birthday FROM owners
+WHERE email IN (SELECT email FROM library_changes WHERE email IS NOT NULL)"""
+
+LIBRARY_ENTRIES_SQL = """SELECT _id, email, pos, song FROM (
+  SELECT _id, email, unnest(music) AS song, generate_subscripts(music, 1) - 1 AS pos FROM listeners)"""
+
+UPDATED_LIBRARIES_SQL = f"""WITH {OWNER_DOCUMENTS_CTE},
+changes AS (SELECT DISTINCT seq, email, op, song FROM library_changes),
+known AS (
+  SELECT c.*, o._id, len(o.music) AS base, min(c.seq) OVER (PARTITION BY c.email, c.song) AS first_seq
+  FROM changes c JOIN owners o ON c.email = o.email
+), kept AS (
+  SELECT k.* FROM known k
+  WHERE k.op = 'add'
+     OR (k.op = 'play' AND k.seq = k.first_seq
+         AND NOT EXISTS (SELECT 1 FROM owned_songs h WHERE h.email = k.email AND h.song = k.song))
+)
+SELECT _id, pos, song FROM stored_library
+UNION ALL
+SELECT _id, base + row_number() OVER (PARTITION BY _id ORDER BY seq) - 1 AS pos, song FROM kept"""
+
+UPDATED_GENRES_SQL = """WITH
+latest AS (SELECT email, arg_max(genres, seq) AS g FROM genre_changes WHERE email IS NOT NULL GROUP BY email),
+owner AS (SELECT email, min(_id) AS oid FROM listeners WHERE email IS NOT NULL GROUP BY email)
+SELECT l._id, l.email,
+       CASE WHEN l._id = o.oid AND n.email IS NOT NULL THEN n.g ELSE l.genres END AS genres
+FROM listeners l LEFT JOIN owner o ON l.email = o.email LEFT JOIN latest n ON l.email = n.email"""
+
+PUBLISHED_PLAYS_SQL = """SELECT DISTINCT seq, encode(email) AS key, encode(song) AS value
+FROM library_changes WHERE op = 'play' AND email IS NOT NULL AND email <> ''"""
+
+PLAY_REJECTS_SQL = """SELECT DISTINCT "partition", "offset", reason, value FROM (
+  SELECT topic, "partition", "offset", value, CASE
+    WHEN key IS NULL THEN 'null_key'
+    WHEN try(decode(key)) IS NULL THEN 'bad_key'
+    WHEN value IS NULL THEN 'null_value'
+    WHEN try(decode(value)) IS NULL THEN 'bad_value' END AS reason
+  FROM play_log) WHERE reason IS NOT NULL"""
+
+ORPHAN_CHANGES_SQL = f"""WITH {REGISTRATION_STATUS_CTE},
+known AS (
+  SELECT email FROM listeners WHERE email IS NOT NULL
+  UNION SELECT email FROM statuses WHERE status = 'accepted'
+), changes AS (
+  SELECT 'genre' AS source, seq, email FROM genre_changes
+  UNION SELECT 'library' AS source, seq, email FROM library_changes
+)
+SELECT source, seq, email, CASE WHEN email IS NULL THEN 'no_email' ELSE 'unknown_email' END AS reason
+FROM changes WHERE email IS NULL OR email NOT IN (SELECT email FROM known)"""
+
+CATALOG_COVERAGE_SQL = f"""WITH {PF.FEATURE_STATUS_CTE},
+records AS (SELECT DISTINCT topic, "partition", "offset", value FROM play_log),
+names AS (SELECT decode(value) AS file_name FROM records WHERE value IS NOT NULL AND try(decode(value)) IS NOT NULL),
+counts AS (SELECT file_name, count(*) AS plays FROM names GROUP BY file_name),
+ids AS (
+  SELECT file_name, plays,
+         CASE WHEN regexp_matches(file_name, '^.+\\.[^.]*$') THEN regexp_extract(file_name, '^(.+)\\.[^.]*$', 1)
+              ELSE file_name END AS stem
+  FROM counts
+)
+SELECT file_name, plays,
+       CASE WHEN regexp_full_match(stem, '[0-9]+') THEN TRY_CAST(stem AS BIGINT) END AS track_id,
+       COALESCE((CASE WHEN regexp_full_match(stem, '[0-9]+') THEN TRY_CAST(stem AS BIGINT) END)
+                IN (SELECT track_id FROM training), false) AS has_features
+FROM ids"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunelake.functions import parsing as P
 from tunelake.operators import recommend as R
 from tunelake.plans import features as PF
+from tunelake.plans.features import FEATURE_STATUS_CTE
 from tunelake.plans.clusters import fit_track_model
 from tunelake.session import broadcast_if_small, new_run_dir
 from tunelake.sources.tables import read_table
@@ -106,3 +107,26 @@ def genre_recommendations(spark: SparkSession, folder: str, n: int = N) -> DataF
         .filter(F.col("rank") <= n)
         .select("email", "genre", F.col("rank").cast("int").alias("rank"), "track_id", "score")
     )
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+SONG_TRACK_ID_SQL = r"""CASE WHEN regexp_full_match(regexp_extract(song, '^\s*\S+\s+(\S+)', 1), '[+-]?[0-9]+')
+  THEN TRY_CAST(regexp_extract(song, '^\s*\S+\s+(\S+)', 1) AS BIGINT) END"""
+
+LIBRARY_ENTRIES_CTE = f"""
+entries AS (
+  SELECT _id, email, pos, song, {SONG_TRACK_ID_SQL} AS track_id FROM (
+    SELECT _id, email, unnest(music) AS song, generate_subscripts(music, 1) - 1 AS pos FROM listeners)
+)"""
+
+LIBRARY_TRACK_IDS_SQL = f"""WITH {LIBRARY_ENTRIES_CTE}
+SELECT _id, email, pos, track_id FROM entries WHERE track_id IS NOT NULL"""
+
+LIBRARY_FILE_NAMES_SQL = f"""WITH {FEATURE_STATUS_CTE}, {LIBRARY_ENTRIES_CTE}
+SELECT track_id, track_key || '.mp3' AS file_name FROM training
+WHERE track_id IN (SELECT track_id FROM entries WHERE track_id IS NOT NULL)"""
+
+LIBRARY_PARSE_REJECTS_SQL = f"""WITH {FEATURE_STATUS_CTE}, {LIBRARY_ENTRIES_CTE}
+SELECT _id, pos, song, CASE WHEN track_id IS NULL THEN 'no_id' ELSE 'unknown_track' END AS reason
+FROM entries WHERE track_id IS NULL OR track_id NOT IN (SELECT track_id FROM training)"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.plans.clusters import fit_track_model
+from tunelake.plans.features import DECODED_PLAYS_CTE
+from tunelake.plans.listeners import OWNER_DOCUMENTS_CTE
 from tunelake.session import new_run_dir
 from tunelake.sources.tables import read_table, table_path
 from tunelake.streaming import plays as S
@@ -48,3 +50,23 @@ def realtime_play_recommendations(spark: SparkSession, folder: str, out_dir: str
 def stream_registrations(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out, ckpt = _dirs(spark, "stream-registrations", out_dir)
     return run_registrations(spark, table_path(folder, "signups"), read_table(spark, folder, "listeners"), out, ckpt)
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+CONSUMED_PLAYS_SQL = f"""WITH {DECODED_PLAYS_CTE}
+SELECT DISTINCT "partition", "offset", email, song, "timestamp" FROM ok_plays"""
+
+LAST_PLAY_RECOMMENDATIONS_SQL = f"""WITH {DECODED_PLAYS_CTE}, {OWNER_DOCUMENTS_CTE},
+last AS (SELECT email, arg_max(song, "offset") AS song FROM ok_plays GROUP BY email)
+SELECT o._id, o.email, [l.song] AS recommendations FROM owners o JOIN last l ON o.email = l.email"""
+
+LIBRARIES_AFTER_PLAYS_SQL = f"""WITH {DECODED_PLAYS_CTE}, {OWNER_DOCUMENTS_CTE},
+first AS (SELECT email, song, min("offset") AS first_offset FROM ok_plays GROUP BY email, song),
+kept AS (
+  SELECT f.*, o._id, len(o.music) AS base FROM first f JOIN owners o ON f.email = o.email
+  WHERE NOT EXISTS (SELECT 1 FROM owned_songs h WHERE h.email = f.email AND h.song = f.song)
+)
+SELECT _id, pos, song FROM stored_library
+UNION ALL
+SELECT _id, base + row_number() OVER (PARTITION BY _id ORDER BY first_offset) - 1 AS pos, song FROM kept"""
