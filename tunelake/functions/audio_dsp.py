@@ -97,7 +97,7 @@ def _filter_bank(up: int, down: int, half_width: int, beta: float):
     cutoff = min(1.0, up / down)
     span = int(math.ceil(half_width / cutoff))
     taps = np.arange(-span + 1, span + 1)
-    phases = (np.arange(up) * down % up) / up
+    phases = np.arange(up) / up
     d = phases[:, None] - taps[None, :]
     x = np.clip(d / (span + 1), -1.0, 1.0)
     window = np.i0(beta * np.sqrt(1.0 - x * x)) / np.i0(beta)
