@@ -24,6 +24,17 @@ MIN_PASSWORD_LENGTH = 8
 SECOND_TOKEN = r"(?U)^\s*\S+\s+(\S+)"
 SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 OUTER_SPACE = r"(?U)^\s+|\s+$"
+# The same pattern written inside a SQL string literal (backslashes escaped).
+OUTER_SPACE_SQL = OUTER_SPACE.replace("\\", "\\\\")
+# Whole-text forms of the element rules, applied to the text between the brackets:
+# every comma-separated element is a number (NaN and infinities included), or
+# every element is a finite decimal number.
+_NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_SPECIAL = r"[+-]?(?i:nan|inf|infinity)"
+_ANY_ELEMENT = rf"\s*(?:{_NUM}|{_SPECIAL})\s*"
+_FINITE_ELEMENT = rf"\s*{_NUM}\s*"
+ALL_NUMBERS = rf"(?U)^{_ANY_ELEMENT}(?:,{_ANY_ELEMENT})*$"
+ALL_FINITE_NUMBERS = rf"(?U)^{_FINITE_ELEMENT}(?:,{_FINITE_ELEMENT})*$"
 
 
 def col_of(c) -> Column:
@@ -61,6 +72,11 @@ def vector_elements(text) -> Column:
     return F.transform(F.split(inner, ","), lambda e: F.regexp_replace(e, OUTER_SPACE, ""))
 
 
+def vector_inner_text(text) -> Column:
+    """Stored vector text without the brackets at both ends."""
+    return F.btrim(col_of(text), F.lit("[]"))
+
+
 def element_is_number(e: Column) -> Column:
     return e.rlike(DECIMAL_NUMBER) | e.rlike(NAN_TEXT) | e.rlike(POS_INF_TEXT) | e.rlike(NEG_INF_TEXT)
 

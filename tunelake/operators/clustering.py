@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.operators.vectors import dot_sql, num, sql_array
 from tunelake.session import collect_bounded, shuffle_partitions
 
 MAX_CENTRES = 4096
@@ -76,35 +77,35 @@ def centres_from_table(centre_df: DataFrame, max_centres: int = MAX_CENTRES) ->
     return {int(r["cluster"]): [float(x) for x in r["centre"]] for r in rows}
 
 
-def squared_distance(col: str, centre: list[float]) -> Column:
-    total = None
-    for d, c in enumerate(centre):
-        diff = F.col(col).getItem(d) - F.lit(float(c))
-        total = diff * diff if total is None else total + diff * diff
-    return total if total is not None else F.lit(0.0)
+def squared_distance_sql(col: str, centre: list[float]) -> str:
+    terms = [f"POWER(`{col}`[{d}] - {num(c)}, 2)" for d, c in enumerate(centre)]
+    return "(" + (" + ".join(terms) if terms else "0.0D") + ")"
 
 
 def nearest_centre(col: str, centres: dict[int, list[float]]) -> Column:
     """Cluster number of the nearest centre; ties go to the lowest number."""
     candidates = [
-        F.struct(squared_distance(col, c).alias("d"), F.lit(i).alias("c"))
-        for i, c in sorted(centres.items())
+        f"named_struct('d', {squared_distance_sql(col, c)}, 'c', {int(i)})" for i, c in sorted(centres.items())
     ]
-    if len(candidates) == 1:
-        return candidates[0].getField("c")
-    return F.array_min(F.array(*candidates)).getField("c")
+    return F.expr(f"array_min(array({', '.join(candidates)})).c")
 
 
 def assign_clusters(df: DataFrame, centres: dict[int, list[float]], col: str = "scaled", out: str = "cluster") -> DataFrame:
     return df.withColumn(out, nearest_centre(col, centres).cast("int"))
 
 
+def _own_centre(col: str, centres: dict[int, list[float]]):
+    """(centre of the row's cluster or null, squared distance to it)."""
+    mapping = "map(" + ", ".join(
+        f"{int(i)}, array({', '.join(num(v) for v in c)})" for i, c in sorted(centres.items())) + ")"
+    centre = F.expr(f"element_at({mapping}, cluster)") if centres else F.lit(None).cast("array<double>")
+    dist = F.aggregate(F.zip_with(F.col(col), centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
+    return centre, dist
+
+
 def wssse(points: DataFrame, centres: dict[int, list[float]], col: str = "scaled") -> DataFrame:
     """Sum of squared distances to the assigned centre; null if a cluster has no centre."""
-    mapping = F.create_map(*[x for i, c in sorted(centres.items())
-                             for x in (F.lit(i), F.array(*[F.lit(float(v)) for v in c]))])
-    centre = mapping.getItem(F.col("cluster"))
-    dist = F.aggregate(F.zip_with(F.col(col), centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
+    centre, dist = _own_centre(col, centres)
     return points.agg(
         F.when(F.count_if(centre.isNull()) > 0, F.lit(None).cast("double"))
         .otherwise(F.coalesce(F.sum(F.when(centre.isNotNull(), dist)), F.lit(0.0)))
@@ -114,10 +115,7 @@ def wssse(points: DataFrame, centres: dict[int, list[float]], col: str = "scaled
 
 def centre_distances(points: DataFrame, centres: dict[int, list[float]], col: str = "scaled") -> DataFrame:
     """Each point's squared distance to its own cluster's centre (null without one)."""
-    mapping = F.create_map(*[x for i, c in sorted(centres.items())
-                             for x in (F.lit(i), F.array(*[F.lit(float(v)) for v in c]))])
-    centre = mapping.getItem(F.col("cluster"))
-    dist = F.aggregate(F.zip_with(F.col(col), centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
+    _, dist = _own_centre(col, centres)
     return points.withColumn("sq_distance", dist)
 
 
@@ -136,7 +134,7 @@ def cluster_moments(points: DataFrame, dims: int, col: str = "scaled", max_clust
     norm = F.aggregate(F.transform(col, lambda x: x * x), F.lit(0.0), lambda s, v: s + v)
     agg = points.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n"),
-        F.array(*[F.sum(F.col(col).getItem(d)) for d in range(dims)]).alias("s"),
+        sql_array([f"sum(`{col}`[{d}])" for d in range(dims)]).alias("s"),
         F.sum(norm).alias("q"),
     )
     rows = collect_bounded(agg, max_clusters, "cluster statistics")
@@ -147,12 +145,8 @@ def cluster_moments(points: DataFrame, dims: int, col: str = "scaled", max_clust
     )
 
 
-def _dot(col: str, vec: list[float]) -> Column:
-    total = None
-    for d, v in enumerate(vec):
-        t = F.col(col).getItem(d) * F.lit(float(v))
-        total = t if total is None else total + t
-    return total if total is not None else F.lit(0.0)
+def _dot(col: str, vec: list[float]) -> str:
+    return dot_sql(col, vec)
 
 
 def silhouette_scores(points: DataFrame, moments: ClusterMoments, col: str = "scaled") -> DataFrame:
@@ -165,13 +159,13 @@ def silhouette_scores(points: DataFrame, moments: ClusterMoments, col: str = "sc
     """
     clusters = sorted(moments.sizes)
     norm = F.aggregate(F.transform(col, lambda x: x * x), F.lit(0.0), lambda s, v: s + v)
-    dists = F.array(*[
-        F.lit(moments.sq_norms[c] / moments.sizes[c]) - F.lit(2.0 / moments.sizes[c]) * _dot(col, moments.sums[c])
+    dists = sql_array([
+        f"{num(moments.sq_norms[c] / moments.sizes[c])} - {num(2.0 / moments.sizes[c])} * {_dot(col, moments.sums[c])}"
         for c in clusters
     ])
-    index = F.create_map(*[x for i, c in enumerate(clusters) for x in (F.lit(c), F.lit(i))])
-    sizes = F.array(*[F.lit(moments.sizes[c]) for c in clusters])
-    staged = points.select("*", norm.alias("_xx"), dists.alias("_d"), index.getItem(F.col("cluster")).alias("_i"))
+    index = F.expr("map(" + ", ".join(f"{c}, {i}" for i, c in enumerate(clusters)) + ")")
+    sizes = F.expr("array(" + ", ".join(str(moments.sizes[c]) for c in clusters) + ")")
+    staged = points.select("*", norm.alias("_xx"), dists.alias("_d"), F.element_at(index, F.col("cluster")).alias("_i"))
     own_n = F.get(sizes, F.col("_i"))
     own = F.col("_xx") + F.get(F.col("_d"), F.col("_i"))
     a = own * own_n / (own_n - 1)
@@ -232,7 +226,7 @@ def approximate_silhouette(points: DataFrame, dims: int, col: str = "scaled", er
 def cluster_summary(points: DataFrame, dims: int, col: str = "scaled", id_col: str = "track_id") -> DataFrame:
     return points.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("size"),
-        F.array(*[F.avg(F.col(col).getItem(d)) for d in range(dims)]).alias("mean"),
+        sql_array([f"avg(`{col}`[{d}])" for d in range(dims)]).alias("mean"),
         F.min(id_col).alias("min_track_id"),
         F.max(id_col).alias("max_track_id"),
     )

@@ -43,28 +43,35 @@ def to_dense_vector(parsed: DataFrame, col: str = "features") -> DataFrame:
 
 
 def _classified(snapshot: DataFrame, dims: int) -> DataFrame:
-    """Row-local checks; ``status`` is null for rows that pass every check."""
-    elems = P.vector_elements("audio_features")
-    numeric = F.coalesce(P.all_elements(elems, P.element_is_number), F.lit(False))
-    values = P.vector_values(elems, "double")
-    finite = F.forall(values, lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    """Row-local checks; ``status`` is null for rows that pass every check.
+
+    The element rules are applied as whole-text patterns and the ``dims`` values
+    are read by position, so the projection is plain code-generated expressions.
+    """
+    inner = P.vector_inner_text("audio_features")
+    staged = snapshot.select("_id", "track_id", "audio_features", inner.alias("_in"))
+    parts = F.split("_in", ",")
+    staged = staged.select(
+        "_id", "track_id", "audio_features",
+        F.when(F.coalesce(F.col("track_id").rlike(P.DIGITS_ONLY), F.lit(False)),
+               F.col("track_id").try_cast("long")).alias("id"),
+        F.coalesce(F.col("_in").rlike(P.ALL_NUMBERS), F.lit(False)).alias("_numeric"),
+        F.coalesce(F.col("_in").rlike(P.ALL_FINITE_NUMBERS), F.lit(False)).alias("_finite"),
+        F.size(parts).alias("_n"),
+        F.expr("array(" + ", ".join(
+            f"try_cast(regexp_replace(get(split(_in, ','), {d}), '{P.OUTER_SPACE_SQL}', '') AS DOUBLE)"
+            for d in range(dims)) + ")").alias("features"),
+    )
+    in_range = F.forall("features", lambda x: F.abs(x) < F.lit(float("inf")))
     status = (
-        F.when(~F.coalesce(F.col("track_id").rlike(P.DIGITS_ONLY), F.lit(False)), F.lit("bad_key"))
+        F.when(F.col("id").isNull(), F.lit("bad_key"))
         .when(F.col("audio_features").isNull(), F.lit("null_vector"))
-        .when(~numeric, F.lit("unparsable"))
-        .when(~finite, F.lit("not_finite"))
-        .when(F.size(elems) != dims, F.lit("wrong_length"))
-    )
-    return snapshot.select(
-        "_id",
-        "track_id",
-        P.integer_key("track_id").alias("id"),
-        status.alias("status"),
-        values.alias("features"),
-    ).withColumn(
-        # Keys beyond 64 bits cannot be ids.
-        "status", F.when(F.col("status").isNull() & F.col("id").isNull(), F.lit("bad_key")).otherwise(F.col("status"))
+        .when(~F.col("_numeric"), F.lit("unparsable"))
+        .when(~F.col("_finite"), F.lit("not_finite"))
+        .when(F.col("_n") != dims, F.lit("wrong_length"))
+        .when(~in_range, F.lit("not_finite"))
     )
+    return staged.select("_id", "track_id", "id", status.alias("status"), "features")
 
 
 def validate_feature_vectors(snapshot: DataFrame, dims: int = FEATURE_DIMS) -> DataFrame:

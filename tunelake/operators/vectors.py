@@ -17,12 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def num(x: float) -> str:
+    """A double literal in SQL text that reads back as exactly ``x``."""
+    return f"CAST('{float(x)!r}' AS DOUBLE)" if not np.isfinite(x) else f"{float(x)!r}D"
+
+
 def _item(col: str, d: int) -> Column:
-    return F.col(col).getItem(d)
+    return F.expr(f"`{col}`[{d}]")
+
 
+def sql_array(items: list[str]) -> Column:
+    """One array expression from SQL text elements (a single call, whatever the width)."""
+    return F.expr("array(" + ", ".join(items) + ")")
 
-def _vector(exprs: list[Column]) -> Column:
-    return F.array(*exprs)
+
+def dot_sql(col: str, weights: list[float]) -> str:
+    terms = [f"`{col}`[{d}] * {num(w)}" for d, w in enumerate(weights) if w != 0.0]
+    return "(" + (" + ".join(terms) if terms else "0.0D") + ")"
 
 
 # ---------------------------------------------------------------- standardisation
@@ -40,20 +51,20 @@ class StandardScaler:
         out = []
         for d, (m, s) in enumerate(zip(self.mean, self.std)):
             if s == 0 or not np.isfinite(s):
-                out.append(F.lit(0.0))
+                out.append("0.0D")
             else:
-                out.append((_item(col, d) - F.lit(m)) / F.lit(s))
-        return _vector(out)
+                out.append(f"(`{col}`[{d}] - {num(m)}) / {num(s)}")
+        return sql_array(out)
 
     def transform(self, df: DataFrame, col: str = "features", out: str | None = None) -> DataFrame:
         return df.withColumn(out or col, self.expression(col))
 
 
 def _moment_aggs(col: str, dims: int) -> list[Column]:
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs = [F.expr("count(1) AS n")]
     for d in range(dims):
-        aggs.append(F.avg(_item(col, d)).alias(f"mean_{d}"))
-        aggs.append(F.stddev_pop(_item(col, d)).alias(f"std_{d}"))
+        aggs.append(F.expr(f"avg(`{col}`[{d}]) AS mean_{d}"))
+        aggs.append(F.expr(f"stddev_pop(`{col}`[{d}]) AS std_{d}"))
     return aggs
 
 
@@ -72,11 +83,8 @@ def fit_standard_scaler(df: DataFrame, col: str, dims: int) -> StandardScaler:
 def standardize_stats(df: DataFrame, col: str, dims: int) -> DataFrame:
     """One row per dimension: ``dim, mean, stddev, count`` (population deviation)."""
     agg = df.agg(*_moment_aggs(col, dims))
-    rows = F.array(*[
-        F.struct(F.lit(d).alias("dim"), F.col(f"mean_{d}").alias("mean"), F.col(f"std_{d}").alias("stddev"))
-        for d in range(dims)
-    ])
-    return agg.select(F.inline(rows), F.col("n").alias("count"))
+    rows = ", ".join(f"named_struct('dim', {d}, 'mean', mean_{d}, 'stddev', std_{d})" for d in range(dims))
+    return agg.selectExpr(f"inline(array({rows}))", "n AS count")
 
 
 def standardize(df: DataFrame, col: str, dims: int, by: str | None = None, out: str | None = None) -> DataFrame:
@@ -84,13 +92,12 @@ def standardize(df: DataFrame, col: str, dims: int, by: str | None = None, out:
     out = out or col
     if by is None:
         return fit_standard_scaler(df, col, dims).transform(df, col, out)
-    stats = df.groupBy(by).agg(*[
-        F.array(*[F.avg(_item(col, d)) for d in range(dims)]).alias("_mean"),
-        F.array(*[F.stddev_pop(_item(col, d)) for d in range(dims)]).alias("_std"),
-    ])
-    z = _vector([
-        F.when(F.col("_std").getItem(d) == 0, F.lit(0.0)).otherwise(
-            (_item(col, d) - F.col("_mean").getItem(d)) / F.col("_std").getItem(d))
+    stats = df.groupBy(by).agg(
+        sql_array([f"avg(`{col}`[{d}])" for d in range(dims)]).alias("_mean"),
+        sql_array([f"stddev_pop(`{col}`[{d}])" for d in range(dims)]).alias("_std"),
+    )
+    z = sql_array([
+        f"CASE WHEN _std[{d}] = 0 THEN 0.0D ELSE (`{col}`[{d}] - _mean[{d}]) / _std[{d}] END"
         for d in range(dims)
     ])
     return df.join(stats, by).withColumn(out, z).drop("_mean", "_std")
@@ -110,26 +117,21 @@ class PCAModel:
     def expression(self, col: str) -> Column:
         if self.n <= 1:
             return F.array(F.lit(0.0))
-        dims = len(self.mean)
         out = []
         for comp in self.components:
             offset = float(np.dot(self.mean, comp))
-            terms = [_item(col, d) * F.lit(float(comp[d])) for d in range(dims) if comp[d] != 0.0]
-            total = terms[0] if terms else F.lit(0.0)
-            for t in terms[1:]:
-                total = total + t
-            out.append(total - F.lit(offset))
-        return _vector(out)
+            out.append(f"{dot_sql(col, comp)} - {num(offset)}")
+        return sql_array(out)
 
     def transform(self, df: DataFrame, col: str = "features", out: str | None = None) -> DataFrame:
         return df.withColumn(out or col, self.expression(col))
 
 
 def _cross_aggs(col: str, dims: int) -> list[Column]:
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(_item(col, i)).alias(f"s_{i}") for i in range(dims)]
+    aggs = [F.expr("count(1) AS n")]
+    aggs += [F.expr(f"sum(`{col}`[{i}]) AS s_{i}") for i in range(dims)]
     aggs += [
-        F.sum(_item(col, i) * _item(col, j)).alias(f"p_{i}_{j}")
+        F.expr(f"sum(`{col}`[{i}] * `{col}`[{j}]) AS p_{i}_{j}")
         for i in range(dims) for j in range(i, dims)
     ]
     return aggs
@@ -241,10 +243,10 @@ class MinMaxScaler:
         out = []
         for d, (lo, hi) in enumerate(zip(self.mins, self.maxs)):
             if hi == lo:
-                out.append(F.lit(0.5))
+                out.append("0.5D")
             else:
-                out.append((_item(col, d) - F.lit(lo)) / F.lit(hi - lo))
-        return _vector(out)
+                out.append(f"(`{col}`[{d}] - {num(lo)}) / {num(hi - lo)}")
+        return sql_array(out)
 
     def transform(self, df: DataFrame, col: str = "features", out: str | None = None) -> DataFrame:
         return df.withColumn(out or col, self.expression(col))
@@ -257,19 +259,16 @@ class MinMaxScaler:
 def _bound_aggs(col: str, dims: int) -> list[Column]:
     aggs = []
     for d in range(dims):
-        aggs.append(F.min(_item(col, d)).alias(f"min_{d}"))
-        aggs.append(F.max(_item(col, d)).alias(f"max_{d}"))
+        aggs.append(F.expr(f"min(`{col}`[{d}]) AS min_{d}"))
+        aggs.append(F.expr(f"max(`{col}`[{d}]) AS max_{d}"))
     return aggs
 
 
 def minmax_stats(df: DataFrame, col: str, dims: int) -> DataFrame:
     """One row per dimension: ``dim, min, max``."""
     agg = df.agg(*_bound_aggs(col, dims))
-    rows = F.array(*[
-        F.struct(F.lit(d).alias("dim"), F.col(f"min_{d}").alias("min"), F.col(f"max_{d}").alias("max"))
-        for d in range(dims)
-    ])
-    return agg.select(F.inline(rows))
+    rows = ", ".join(f"named_struct('dim', {d}, 'min', min_{d}, 'max', max_{d})" for d in range(dims))
+    return agg.selectExpr(f"inline(array({rows}))")
 
 
 def fit_minmax(df: DataFrame, col: str, dims: int) -> MinMaxScaler:

@@ -130,3 +130,11 @@ WHERE track_id IN (SELECT track_id FROM entries WHERE track_id IS NOT NULL)"""
 LIBRARY_PARSE_REJECTS_SQL = f"""WITH {FEATURE_STATUS_CTE}, {LIBRARY_ENTRIES_CTE}
 SELECT _id, pos, song, CASE WHEN track_id IS NULL THEN 'no_id' ELSE 'unknown_track' END AS reason
 FROM entries WHERE track_id IS NULL OR track_id NOT IN (SELECT track_id FROM training)"""
+
+
+def approximate_track_neighbors(spark: SparkSession, folder: str, n: int = N) -> DataFrame:
+    """For every valid track, its n nearest other tracks in the scaled feature space."""
+    from tunelake.operators.neighbors import approximate_neighbors
+
+    scaled, _ = PF.scaled_tracks(spark, folder)
+    return approximate_neighbors(scaled, "scaled", n)
