@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.vectors import dot_sql, num, sql_array
-from tunelake.session import collect_bounded, shuffle_partitions
+from tunelake.session import collect_bounded
 
 MAX_CENTRES = 4096
+ROWS_PER_PARTITION = 100_000
+MAX_PARTITIONS = 4096
 
 
 @dataclass
@@ -41,14 +43,15 @@ def kmeans_fit(
 ) -> KMeansResult:
     """Euclidean k-means (k-means|| initialisation) with MLlib.
 
-    The input is hash-partitioned on the id into a fixed number of partitions and
-    sorted within them, so the same rows give the same model whatever the input
-    layout was.
+    The input is hash-partitioned on the id into a number of partitions that
+    depends only on the row count (about ``ROWS_PER_PARTITION`` each) and sorted
+    within them, so the same rows give the same model whatever the input layout
+    or the session's shuffle settings were.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    parts = partitions or shuffle_partitions(df.sparkSession)
+    parts = partitions or max(1, min(MAX_PARTITIONS, math.ceil(df.count() / ROWS_PER_PARTITION)))
     data = (
         df.select(id_col, array_to_vector(col).alias("_v"))
         .repartition(parts, id_col)

@@ -52,7 +52,7 @@ def approximate_neighbors(points: DataFrame, col: str = "scaled", n: int = 10, c
     fraction = min(1.0, sample_rows / max(m, 1))
     sample = groups if fraction >= 1.0 else groups.sample(False, fraction, seed)
     fit = kmeans_fit(sample.select(F.col("vid").alias("track_id"), F.col("v").alias("scaled")), "scaled",
-                     k=cells, seed=seed, max_iter=10)
+                     k=cells, seed=seed, max_iter=5)
     centres = F.lit(fit.centres)
     by_distance = F.array_sort(F.transform(
         centres, lambda c, i: F.struct(_squared_distance(F.col("v"), c).alias("d"), i.alias("cell"))))

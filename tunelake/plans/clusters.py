@@ -35,7 +35,6 @@ class TrackModel:
     assignments: DataFrame          # track_id, cluster
     points: DataFrame               # track_id, cluster, scaled
     fit: C.KMeansResult | None
-    rejected: int
     out_dir: str
 
 
@@ -43,7 +42,6 @@ def fit_track_model(spark: SparkSession, folder: str, out_dir: str | None = None
                     seed: int = 1, max_iter: int = 20, tol: float = 1e-4) -> TrackModel:
     """Validate, deduplicate, scale, fit k-means and assign; writes model and assignments."""
     out_dir = out_dir or new_run_dir(spark, "track-model")
-    status = FT.validate_feature_vectors(read_table(spark, folder, "feature_snapshot"))
     tracks = PF.training_vectors(spark, folder)
     tracks.write.mode("overwrite").parquet(f"{out_dir}/training")
     tracks = spark.read.parquet(f"{out_dir}/training")
@@ -55,10 +53,9 @@ def fit_track_model(spark: SparkSession, folder: str, out_dir: str | None = None
     points.select("track_id", "cluster").write.mode("overwrite").parquet(f"{out_dir}/assignments")
     scaler.table(spark).write.mode("overwrite").parquet(f"{out_dir}/model/bounds")
     C.centres_table(spark, fit.centres).write.mode("overwrite").parquet(f"{out_dir}/model/centres")
-    rejected = status.filter(F.col("status") != "valid").count()
     assignments = spark.read.parquet(f"{out_dir}/assignments")
     points = assignments.join(scaled, "track_id").select("track_id", "cluster", "scaled")
-    return TrackModel(scaled, scaler, centres, assignments, points, fit, rejected, out_dir)
+    return TrackModel(scaled, scaler, centres, assignments, points, fit, out_dir)
 
 
 def train_track_clusters(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -68,9 +65,12 @@ def train_track_clusters(spark: SparkSession, folder: str, out_dir: str | None =
     of the final centres and MLlib's training cost.
     """
     m = fit_track_model(spark, folder, out_dir)
+    status = FT.validate_feature_vectors(read_table(spark, folder, "feature_snapshot"))
+    status.filter(F.col("status") != "valid").write.mode("overwrite").parquet(f"{m.out_dir}/rejected_rows")
+    rejected = spark.read.parquet(f"{m.out_dir}/rejected_rows").count()
     sil = C.silhouette(m.points, DIMS).collect()[0]["silhouette"]
     cost = C.wssse(m.points, m.centres).collect()[0]["wssse"]
-    report = {"rejected_rows": m.rejected, "silhouette": sil, "wssse": cost,
+    report = {"rejected_rows": rejected, "silhouette": sil, "wssse": cost,
               "training_cost": m.fit.training_cost, "iterations": m.fit.iterations}
     spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode("overwrite").text(
         f"{m.out_dir}/report")

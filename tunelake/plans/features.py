@@ -38,7 +38,8 @@ def scaled_tracks(spark: SparkSession, folder: str) -> tuple[DataFrame, V.MinMax
 def validate_feature_vectors(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Status of every stored row; non-valid rows are written to a quarantine table."""
     out_dir = out_dir or new_run_dir(spark, "feature-validation")
-    status = FT.validate_feature_vectors(snapshot(spark, folder))
+    FT.validate_feature_vectors(snapshot(spark, folder)).write.mode("overwrite").parquet(f"{out_dir}/status")
+    status = spark.read.parquet(f"{out_dir}/status")
     status.filter(F.col("status") != "valid").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return status
 
@@ -54,7 +55,8 @@ def parse_feature_string(spark: SparkSession, folder: str, out_dir: str | None =
     out_dir = out_dir or new_run_dir(spark, "parsed-features")
     parsed, rejects = FT.parse_feature_string(snapshot(spark, folder))
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    return parsed
+    parsed.write.mode("overwrite").parquet(f"{out_dir}/parsed")
+    return spark.read.parquet(f"{out_dir}/parsed")
 
 
 def to_dense_vector(spark: SparkSession, folder: str) -> DataFrame:
