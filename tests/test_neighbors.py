@@ -28,3 +28,10 @@ def test_recall_and_true_distances(spark):
             total += 1
     assert len(by_seed) == 600
     assert hits / total >= 0.9
+
+
+def test_tiny_input_uses_one_cell(spark):
+    rows = [(i, [float(i), 0.0]) for i in range(5)]
+    df = spark.createDataFrame(rows, "track_id long, scaled array<double>")
+    got = {(r["seed_id"], r["rank"]): r["track_id"] for r in approximate_neighbors(df, "scaled", 2).collect()}
+    assert got[(0, 1)] == 1 and got[(0, 2)] == 2 and got[(4, 1)] == 3 and len(got) == 10

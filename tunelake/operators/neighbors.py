@@ -49,11 +49,15 @@ def approximate_neighbors(points: DataFrame, col: str = "scaled", n: int = 10, c
     groups = groups.select("vid", "v").cache()
     m = groups.count()
     cells = max(1, min(MAX_CELLS, math.ceil(m / cell_size)))
-    fraction = min(1.0, sample_rows / max(m, 1))
-    sample = groups if fraction >= 1.0 else groups.sample(False, fraction, seed)
-    fit = kmeans_fit(sample.select(F.col("vid").alias("track_id"), F.col("v").alias("scaled")), "scaled",
-                     k=cells, seed=seed, max_iter=5)
-    centres = F.lit(fit.centres)
+    if cells < 2 or m < 2:
+        # One cell holds every vector; its centre does not matter.
+        centres = F.array(F.array(F.lit(0.0)))
+    else:
+        fraction = min(1.0, sample_rows / max(m, 1))
+        sample = groups if fraction >= 1.0 else groups.sample(False, fraction, seed)
+        fit = kmeans_fit(sample.select(F.col("vid").alias("track_id"), F.col("v").alias("scaled")), "scaled",
+                         k=cells, seed=seed, max_iter=5)
+        centres = F.lit(fit.centres)
     by_distance = F.array_sort(F.transform(
         centres, lambda c, i: F.struct(_squared_distance(F.col("v"), c).alias("d"), i.alias("cell"))))
     placed = groups.select("vid", "v", by_distance.alias("_near"))
