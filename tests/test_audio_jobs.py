@@ -126,3 +126,17 @@ def test_sample_is_repeatable(spark, files):
     a = {r["path"] for r in A.sample_corpus(files, 0.5, seed=3).collect()}
     b = {r["path"] for r in A.sample_corpus(files.repartition(3), 0.5, seed=3).collect()}
     assert a == b and a <= {r["path"] for r in A.scan_audio_files(files).collect()}
+
+
+def raw_float_decoder(raw: bytes):
+    """A made-up container for the test: 4-byte rate, then float32 samples."""
+    rate = int(np.frombuffer(raw[:4], dtype="<i4")[0])
+    return np.frombuffer(raw[4:], dtype="<f4"), rate
+
+
+def test_custom_decoder(spark):
+    y = (0.25 * np.sin(2 * np.pi * 440 * np.arange(11025) / 11025)).astype("<f4")
+    raw = np.array([11025], dtype="<i4").tobytes() + y.tobytes()
+    files = spark.createDataFrame([("/corpus/x.raw", datetime(2026, 2, 2), len(raw), bytearray(raw))], AUDIO_FILES)
+    clips = A.load_clips(files, decoder=raw_float_decoder).collect()
+    assert clips[0]["error"] is None and clips[0]["n_samples"] == 22050

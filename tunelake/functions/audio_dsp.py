@@ -125,9 +125,25 @@ def resample(x: np.ndarray, rate_in: int, rate_out: int = TARGET_RATE, half_widt
     return out
 
 
-def load_clip(raw: bytes, max_seconds: float = MAX_SECONDS, rate: int = TARGET_RATE) -> tuple[WavInfo, np.ndarray]:
-    info = parse_wav(raw)
-    return info, resample(mono_samples(info, max_seconds), info.sample_rate, rate)
+def load_clip(raw: bytes, max_seconds: float = MAX_SECONDS, rate: int = TARGET_RATE,
+              decoder=None) -> tuple[WavInfo | None, np.ndarray]:
+    """Decode, keep the first ``max_seconds``, average channels and resample to ``rate``.
+
+    ``decoder(raw) -> (samples, sample_rate)`` replaces the built-in 16-bit PCM
+    WAV reader (for example an MP3 decoder); ``samples`` is float in [-1, 1],
+    shaped (frames,) or (frames, channels).
+    """
+    if decoder is None:
+        info = parse_wav(raw)
+        return info, resample(mono_samples(info, max_seconds), info.sample_rate, rate)
+    samples, sr = decoder(raw)
+    y = np.asarray(samples, dtype=np.float64)
+    if y.ndim == 2:
+        y = y.mean(axis=1)
+    y = y[: int(max_seconds * sr)]
+    if len(y) == 0:
+        raise DecodeError("decoder returned no samples")
+    return None, resample(y, int(sr), rate)
 
 
 def frame_count(n_samples: int, hop: int = HOP) -> int:

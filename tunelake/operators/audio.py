@@ -95,12 +95,12 @@ CLIP_SCHEMA = T.StructType([
 ])
 
 
-def load_clips(files: DataFrame) -> DataFrame:
+def load_clips(files: DataFrame, decoder=None) -> DataFrame:
     """``path, sample_rate, n_samples, samples, error``: mono clips of at most 30 s at 22,050 Hz."""
 
     def fn(path, raw):
         try:
-            _, y = dsp.load_clip(bytes(raw) if raw is not None else None)
+            _, y = dsp.load_clip(bytes(raw) if raw is not None else None, decoder=decoder)
             return [{"path": path, "sample_rate": dsp.TARGET_RATE, "n_samples": len(y),
                      "samples": y.astype(np.float32), "error": None}]
         except Exception as err:
@@ -132,7 +132,7 @@ def clip_properties(files: DataFrame) -> DataFrame:
     return _per_clip(files, fn, PROPERTIES_SCHEMA)
 
 
-def _frame_stage(files: DataFrame, value_name: str, value_type: T.DataType, compute) -> DataFrame:
+def _frame_stage(files: DataFrame, value_name: str, value_type: T.DataType, compute, decoder=None) -> DataFrame:
     schema = T.StructType([
         T.StructField("path", T.StringType()), T.StructField("frame", T.IntegerType()),
         T.StructField(value_name, value_type),
@@ -140,7 +140,7 @@ def _frame_stage(files: DataFrame, value_name: str, value_type: T.DataType, comp
 
     def fn(path, raw):
         try:
-            _, y = dsp.load_clip(bytes(raw) if raw is not None else None)
+            _, y = dsp.load_clip(bytes(raw) if raw is not None else None, decoder=decoder)
         except Exception:
             return []
         values = compute(y)
@@ -149,21 +149,21 @@ def _frame_stage(files: DataFrame, value_name: str, value_type: T.DataType, comp
     return _per_clip(files, fn, schema)
 
 
-def zero_crossing_rate(files: DataFrame) -> DataFrame:
+def zero_crossing_rate(files: DataFrame, decoder=None) -> DataFrame:
     """``path, frame, rate`` per frame of every decodable clip."""
-    return _frame_stage(files, "rate", T.DoubleType(), lambda y: dsp.zero_crossing_rate(y).tolist())
+    return _frame_stage(files, "rate", T.DoubleType(), lambda y: dsp.zero_crossing_rate(y).tolist(), decoder)
 
 
-def mfcc(files: DataFrame) -> DataFrame:
+def mfcc(files: DataFrame, decoder=None) -> DataFrame:
     """``path, frame, coefficients`` (13 per frame)."""
     return _frame_stage(files, "coefficients", T.ArrayType(T.DoubleType()),
-                        lambda y: [list(r) for r in dsp.mfcc_from_magnitude(dsp.magnitude_spectrogram(y))])
+                        lambda y: [list(r) for r in dsp.mfcc_from_magnitude(dsp.magnitude_spectrogram(y))], decoder)
 
 
-def spectral_centroid(files: DataFrame) -> DataFrame:
+def spectral_centroid(files: DataFrame, decoder=None) -> DataFrame:
     """``path, frame, centroid_hz``."""
     return _frame_stage(files, "centroid_hz", T.DoubleType(),
-                        lambda y: dsp.centroid_from_magnitude(dsp.magnitude_spectrogram(y)).tolist())
+                        lambda y: dsp.centroid_from_magnitude(dsp.magnitude_spectrogram(y)).tolist(), decoder)
 
 
 FEATURES_SCHEMA = T.StructType([
@@ -172,12 +172,12 @@ FEATURES_SCHEMA = T.StructType([
 ])
 
 
-def extract_features(files: DataFrame) -> DataFrame:
+def extract_features(files: DataFrame, decoder=None) -> DataFrame:
     """``path, features, error``: the 15-number vector, or the reason the file failed."""
 
     def fn(path, raw):
         try:
-            _, y = dsp.load_clip(bytes(raw) if raw is not None else None)
+            _, y = dsp.load_clip(bytes(raw) if raw is not None else None, decoder=decoder)
             return [{"path": path, "features": dsp.clip_features(y).tolist(), "error": None}]
         except Exception as err:
             return [{"path": path, "features": None, "error": _error_text(err)}]

@@ -105,17 +105,18 @@ def assign_batches(spark: SparkSession, folder: str, size: int = 1000) -> DataFr
 
 def run_feature_etl(spark: SparkSession, files: DataFrame, out_dir: str, run_id: str | None = None,
                     store: COL.FeatureStore | None = None, csv_dir: str | None = None,
-                    batch_size: int | None = None, n_components: int = 10) -> DataFrame:
+                    batch_size: int | None = None, n_components: int = 10, decoder=None) -> DataFrame:
     """Decode, extract, standardise, reduce and store feature records.
 
     ``batch_size=None`` fits standardisation and components over all extracted
     files; a batch size fits them per batch of files in path order (vectors of
     different batches are then not comparable). Returns
-    ``path, track_key, track_id, [batch_id,] audio_features``.
+    ``path, track_key, track_id, [batch_id,] audio_features``. ``decoder``
+    replaces the built-in WAV reader (see ``audio_dsp.load_clip``).
     """
     spark = files.sparkSession
     run_id = run_id or uuid.uuid4().hex[:12]
-    A.extract_features(files).write.mode("overwrite").parquet(f"{out_dir}/raw")
+    A.extract_features(files, decoder).write.mode("overwrite").parquet(f"{out_dir}/raw")
     raw = spark.read.parquet(f"{out_dir}/raw")
     raw.filter(F.col("error").isNotNull()).select("path", "error").write.mode("overwrite").parquet(
         f"{out_dir}/rejects")
