@@ -59,13 +59,27 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 _SHIPPED: set[int] = set()
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write ``data`` to ``path`` through the Hadoop file system (local, HDFS, object stores)."""
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (the ``--py-files`` mechanism).
 
     Arrow-batched stages call functions of this package on executors. The
-    package is zipped once per SparkContext into the shared folder and added
-    with ``addPyFile``; nothing is done when the context already has it.
+    package is zipped in memory once per SparkContext, written to the shared
+    folder and added with ``addPyFile``; nothing is done when the context
+    already has it.
     """
+    import io
     import os
     import zipfile
 
@@ -77,16 +91,14 @@ def ship_package(spark: SparkSession) -> None:
         _SHIPPED.add(id(sc))
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target_dir = shared_dir(spark) + "/tunelake/pyfiles"
-    if target_dir.startswith("file:"):
-        target_dir = target_dir[len("file:"):]
-    os.makedirs(target_dir, exist_ok=True)
-    target = f"{target_dir}/tunelake-{uuid.uuid4().hex[:8]}.zip"
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, names in os.walk(root):
             for name in names:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.join("tunelake", os.path.relpath(full, root)))
+    target = f"{shared_dir(spark)}/tunelake/pyfiles/tunelake-{uuid.uuid4().hex[:8]}.zip"
+    write_bytes(spark, target, buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(id(sc))
