@@ -67,3 +67,20 @@ def test_stream_registrations_equal_batch(spark, scratch, tmp_path):
                                max_files_per_trigger=1)
     batch = U.registration_status(spark.read.parquet(str(src) + "/*"), existing.select("email"))
     assert sorted(got.collect()) == sorted(batch.select("seq", "email", "status").collect())
+
+
+def test_realtime_recommendations_follow_the_last_play(spark, scratch, tmp_path):
+    src = tmp_path / "log"
+    src.mkdir()
+    assignments = spark.createDataFrame([(t, 0) for t in (1, 2, 3)] + [(t, 1) for t in (7, 8)],
+                                        "track_id long, cluster int")
+    write_log(str(src), "a.parquet", [(b"u1", b"000002.mp3", 1), (b"u2", b"000008.mp3", 2)])
+    out, ckpt = f"{scratch}/o", f"{scratch}/c"
+    first = S.realtime_play_recommendations(spark, str(src), listeners(spark), assignments, out, ckpt, n=2,
+                                            max_files_per_trigger=1)
+    assert sorted((r["email"], r["rank"], r["track_id"]) for r in first.collect()) == [
+        ("u1", 1, 1), ("u1", 2, 2), ("u2", 1, 7), ("u2", 2, 8)]
+    write_log(str(src), "b.parquet", [(b"u1", b"000007.mp3", 3), (b"u2", b"song.mp3", 4)])
+    again = S.realtime_play_recommendations(spark, str(src), listeners(spark), assignments, out, ckpt, n=2,
+                                            max_files_per_trigger=1)
+    assert sorted((r["email"], r["rank"], r["track_id"]) for r in again.collect()) == [("u1", 1, 7), ("u1", 2, 8)]
