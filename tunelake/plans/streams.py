@@ -55,7 +55,8 @@ def stream_registrations(spark: SparkSession, folder: str, out_dir: str | None =
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 CONSUMED_PLAYS_SQL = f"""WITH {DECODED_PLAYS_CTE}
-SELECT DISTINCT "partition", "offset", email, song, "timestamp" FROM ok_plays"""
+SELECT DISTINCT "partition", "offset", email, song, CAST(timezone('UTC', "timestamp") AS TIMESTAMP) AS "timestamp"
+FROM ok_plays"""
 
 LAST_PLAY_RECOMMENDATIONS_SQL = f"""WITH {DECODED_PLAYS_CTE}, {OWNER_DOCUMENTS_CTE},
 last AS (SELECT email, arg_max(song, "offset") AS song FROM ok_plays GROUP BY email)
