@@ -87,3 +87,18 @@ def test_single_row_projects_to_zero(spark):
     df = frame(spark, [[1, 2, 3]])
     model = V.fit_pca(df, "features", 3, 10)
     assert by_id(model.transform(df, "features", "p"), "p") == [[0.0]]
+
+
+def test_one_pass_standardised_pca_equals_two_pass(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(150, 5)) @ rng.normal(size=(5, 5)) + 40.0
+    x[:, 3] = 7.0  # a constant dimension
+    df = frame(spark, x.tolist())
+    z = V.standardize(df, "features", 5)
+    two = V.fit_pca(z, "features", 5, 4)
+    scaler, one = V.fit_standardized_pca(df, "features", 5, 4)
+    assert np.allclose(one.components, two.components, atol=1e-8)
+    assert np.allclose(one.variances, two.variances, atol=1e-8)
+    a = np.array(by_id(two.transform(z, "features", "p"), "p"))
+    b = np.array(by_id(df.withColumn("p", V.raw_projection(scaler, one, "features")), "p"))
+    assert np.allclose(a, b, atol=1e-8)

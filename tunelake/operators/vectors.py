@@ -179,6 +179,54 @@ def fit_pca(df: DataFrame, col: str, dims: int, k: int = 10) -> PCAModel:
     return PCAModel(mean.tolist(), comps.tolist(), vals.tolist(), n)
 
 
+def fit_standardized_pca(df: DataFrame, col: str, dims: int, k: int = 10) -> tuple[StandardScaler, PCAModel]:
+    """Principal components of the z-scored vectors, fitted in one pass over the raw ones.
+
+    With population z-scores, the covariance (divisor n - 1) of the standardised
+    vectors is ``n / (n - 1)`` times the correlation matrix of the raw vectors,
+    and constant dimensions become zeros. Spark's ``covar_pop`` merges
+    co-moments per partition, which stays accurate on large tables; it is
+    divided by the deviations on the driver. Returns the scaler and
+    a model whose ``expression`` applies to standardised vectors; use
+    ``raw_projection`` to project raw vectors directly.
+    """
+    aggs = _moment_aggs(col, dims) + [
+        F.expr(f"covar_pop(`{col}`[{i}], `{col}`[{j}]) AS c_{i}_{j}") for i in range(dims) for j in range(i + 1, dims)
+    ]
+    row = df.agg(*aggs).collect()[0]
+    n = int(row["n"])
+    mean = [float(row[f"mean_{d}"] or 0.0) for d in range(dims)]
+    std = [float(row[f"std_{d}"] or 0.0) for d in range(dims)]
+    scaler = StandardScaler(mean, std, n)
+    live = [std[d] > 0 for d in range(dims)]
+    corr = np.zeros((dims, dims))
+    for i in range(dims):
+        corr[i, i] = 1.0 if live[i] else 0.0
+        for j in range(i + 1, dims):
+            c = row[f"c_{i}_{j}"]
+            if c is not None and live[i] and live[j]:
+                corr[i, j] = corr[j, i] = float(c) / (std[i] * std[j])
+    if n > 1:
+        cov = corr * (n / (n - 1.0))
+    else:
+        cov = np.zeros((dims, dims))
+    # Eigen-decompose through the moments form: zero mean, cross products (n - 1) * cov.
+    zmean, comps, vals = pca_from_moments(n, np.zeros(dims), cov * max(n - 1, 0), k)
+    return scaler, PCAModel(zmean.tolist(), comps.tolist(), vals.tolist(), n)
+
+
+def raw_projection(scaler: StandardScaler, model: PCAModel, col: str) -> Column:
+    """Project raw vectors: standardise, centre and project in one linear expression."""
+    if model.n <= 1:
+        return F.array(F.lit(0.0))
+    out = []
+    for comp in model.components:
+        weights = [comp[d] / scaler.std[d] if scaler.std[d] > 0 else 0.0 for d in range(len(comp))]
+        offset = sum(scaler.mean[d] * weights[d] for d in range(len(comp)))
+        out.append(f"{dot_sql(col, weights)} - {num(offset)}")
+    return sql_array(out)
+
+
 def reduce_pca_grouped(df: DataFrame, col: str, dims: int, by: str, k: int = 10, out: str | None = None) -> DataFrame:
     """Principal components fitted per group: one small moments row per group is
     decomposed in an Arrow task, and the loadings are joined back on ``by``."""

@@ -122,9 +122,8 @@ def run_feature_etl(spark: SparkSession, files: DataFrame, out_dir: str, run_id:
         f"{out_dir}/rejects")
     good = raw.filter(F.col("error").isNull()).select("path", "features")
     if batch_size is None:
-        z = V.standardize(good, "features", RAW_DIMS)
-        model = V.fit_pca(z, "features", RAW_DIMS, n_components)
-        reduced = model.transform(z, "features", "audio_features")
+        scaler, model = V.fit_standardized_pca(good, "features", RAW_DIMS, n_components)
+        reduced = good.withColumn("audio_features", V.raw_projection(scaler, model, "features"))
     else:
         numbered = A.assign_batches(good, batch_size)
         z = V.standardize(numbered, "features", RAW_DIMS, by="batch_id")

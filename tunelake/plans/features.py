@@ -79,18 +79,18 @@ def _standardised(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reduce_pca(spark: SparkSession, folder: str, n_components: int = 10) -> DataFrame:
-    z = _standardised(spark, folder)
-    model = V.fit_pca(z, "features", DIMS, n_components)
-    return model.transform(z, "features", "components").select("track_id", "components")
+    tracks = valid_tracks(spark, folder)
+    scaler, model = V.fit_standardized_pca(tracks, "features", DIMS, n_components)
+    return tracks.select("track_id", V.raw_projection(scaler, model, "features").alias("components"))
 
 
 def pca_components(spark: SparkSession, folder: str) -> DataFrame:
-    model = V.fit_pca(_standardised(spark, folder), "features", DIMS, DIMS)
+    _, model = V.fit_standardized_pca(valid_tracks(spark, folder), "features", DIMS, DIMS)
     return V.pca_components_table(model, spark)
 
 
 def pca_explained_variance(spark: SparkSession, folder: str) -> DataFrame:
-    model = V.fit_pca(_standardised(spark, folder), "features", DIMS, DIMS)
+    _, model = V.fit_standardized_pca(valid_tracks(spark, folder), "features", DIMS, DIMS)
     return V.pca_variance_table(model, spark)
 
 
