@@ -148,3 +148,33 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, k_values=range(2, 21), para
         rows = list(pool.map(one, list(k_values)))
     scaled.unpersist()
     return spark.createDataFrame(rows, "k int, silhouette double, wssse double")
+
+
+# Reference SQL for the quality measures, over an ``assignments`` view
+# (track_id, cluster), a ``centres`` view (cluster, centre) and a ``scaled``
+# view (track_id, scaled) of the same clustering.
+
+CLUSTER_SUMMARY_SQL = """WITH pts AS (SELECT a.cluster, a.track_id, s.scaled FROM assignments a JOIN scaled s USING (track_id)),
+dims AS (SELECT cluster, d, avg(scaled[d + 1]) AS m FROM pts, range(10) t(d) GROUP BY cluster, d),
+means AS (SELECT cluster, list(m ORDER BY d) AS mean FROM dims GROUP BY cluster)
+SELECT p.cluster, count(*) AS size, any_value(mn.mean) AS mean, min(p.track_id) AS min_track_id,
+       max(p.track_id) AS max_track_id
+FROM pts p JOIN means mn USING (cluster) GROUP BY p.cluster"""
+
+WSSSE_SQL = """SELECT sum(list_sum(list_transform(list_zip(s.scaled, c.centre), lambda p: (p[1] - p[2]) ** 2))) AS wssse
+FROM assignments a JOIN scaled s USING (track_id) JOIN centres c USING (cluster)"""
+
+SILHOUETTE_SQL = """WITH pts AS (SELECT a.track_id, a.cluster, s.scaled FROM assignments a JOIN scaled s USING (track_id)),
+pair AS (
+  SELECT p.track_id, p.cluster, q.cluster AS other,
+         avg(list_sum(list_transform(list_zip(p.scaled, q.scaled), lambda z: (z[1] - z[2]) ** 2))) AS mean_d,
+         count(*) AS n
+  FROM pts p JOIN pts q ON p.track_id <> q.track_id GROUP BY 1, 2, 3
+), per AS (
+  SELECT track_id,
+         max(CASE WHEN other = cluster THEN mean_d END) AS a,
+         min(CASE WHEN other <> cluster THEN mean_d END) AS b
+  FROM pair GROUP BY track_id
+)
+SELECT avg(CASE WHEN a IS NULL THEN 0.0 WHEN a < b THEN 1 - a / b WHEN a > b THEN b / a - 1 ELSE 0.0 END)
+       AS silhouette FROM per"""

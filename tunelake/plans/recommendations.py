@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunelake.functions import parsing as P
 from tunelake.operators import recommend as R
 from tunelake.plans import features as PF
-from tunelake.plans.features import FEATURE_STATUS_CTE
+from tunelake.plans.features import DECODED_PLAYS_CTE, FEATURE_STATUS_CTE
 from tunelake.plans.clusters import fit_track_model
 from tunelake.session import broadcast_if_small, new_run_dir
 from tunelake.sources.tables import read_table
@@ -138,3 +138,37 @@ def approximate_track_neighbors(spark: SparkSession, folder: str, n: int = N) ->
 
     scaled, _ = PF.scaled_tracks(spark, folder)
     return approximate_neighbors(scaled, "scaled", n)
+
+
+# Reference SQL for the list queries, over the tables plus an ``assignments``
+# view (track_id, cluster) of a fitted clustering.
+
+CLUSTER_LISTS_SQL = """SELECT cluster, CAST(rank AS INTEGER) AS rank, track_id FROM (
+  SELECT cluster, track_id, row_number() OVER (PARTITION BY cluster ORDER BY track_id) AS rank FROM assignments)
+WHERE rank <= 10"""
+
+PLAYED_SEED_LISTS_SQL = f"""WITH {FEATURE_STATUS_CTE}, {DECODED_PLAYS_CTE},
+lists AS ({CLUSTER_LISTS_SQL}),
+seeds AS (
+  SELECT DISTINCT CASE WHEN regexp_full_match(stem, '[0-9]+') THEN TRY_CAST(stem AS BIGINT) END AS seed_id
+  FROM (SELECT CASE WHEN regexp_matches(song, '^.+\\.[^.]*$') THEN regexp_extract(song, '^(.+)\\.[^.]*$', 1)
+                    ELSE song END AS stem FROM ok_plays)
+)
+SELECT s.seed_id, l.rank, l.track_id FROM seeds s JOIN assignments a ON s.seed_id = a.track_id
+JOIN lists l ON l.cluster = a.cluster"""
+
+LIBRARY_CANDIDATES_SQL = f"""WITH {LIBRARY_ENTRIES_CTE}, lists AS ({CLUSTER_LISTS_SQL})
+SELECT e._id, e.pos, l.rank, l.track_id FROM entries e JOIN assignments a ON e.track_id = a.track_id
+JOIN lists l ON l.cluster = a.cluster"""
+
+LISTENER_RECOMMENDATIONS_SQL = f"""WITH {FEATURE_STATUS_CTE}, lists AS ({CLUSTER_LISTS_SQL}),
+owners AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY email ORDER BY _id) AS rn
+                          FROM listeners WHERE email IS NOT NULL) WHERE rn = 1),
+owned AS (
+  SELECT DISTINCT email, {SONG_TRACK_ID_SQL} AS track_id
+  FROM (SELECT email, unnest(music) AS song FROM owners)
+)
+SELECT DISTINCT o.email, l.track_id, t.track_key || '.mp3' AS file_name
+FROM owned o JOIN assignments a ON o.track_id = a.track_id JOIN lists l ON l.cluster = a.cluster
+JOIN training t ON t.track_id = l.track_id
+WHERE NOT EXISTS (SELECT 1 FROM owned x WHERE x.email = o.email AND x.track_id = l.track_id)"""
