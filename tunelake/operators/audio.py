@@ -81,7 +81,14 @@ def _per_clip(files: DataFrame, fn: Callable[[str, bytes], list[dict]], schema:
 
     _small_arrow_batches(files)
     ship_package(files.sparkSession)
-    return files.select("path", "content").mapInPandas(run, schema)
+    clips = files.select("path", "content")
+    # Decoding is CPU-heavy: when the listing arrives in fewer partitions than
+    # there are cores (one large row group, say), spread it by path first. Large
+    # listings already have many partitions and are processed where they are.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if clips.rdd.getNumPartitions() < cores:
+        clips = clips.repartition(cores, "path")
+    return clips.mapInPandas(run, schema)
 
 
 def _error_text(err: Exception) -> str:
