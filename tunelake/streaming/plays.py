@@ -208,14 +208,16 @@ def realtime_play_recommendations(spark: SparkSession, source: str, listeners: D
                                   out_dir: str, checkpoint: str, n: int = 10, **read_options) -> DataFrame:
     """Per listener, the n lowest ids of the cluster of the track they played last.
 
-    After each micro-batch the changed listeners' rows are written to the
-    ``recommendations`` log (a listener whose last track has no cluster gets an
-    empty marker row), so the latest batch of a listener is its current list.
+    The last play per listener is kept in Spark's state store by a streaming
+    aggregation in update mode, so each micro-batch emits only the listeners it
+    changed, with their latest play over the whole stream. Their lists are
+    written to the ``recommendations`` log (a listener whose last track has no
+    cluster gets an empty marker row), so a listener's latest batch is its
+    current list. Undecodable records go to ``rejects`` through a second query.
     Returns ``email, rank, track_id`` from the merged state.
     """
     owners = first_document_per_email(listeners.select("_id", "email"))
     top = broadcast_if_small(cluster_top_n(assignments, n), 2_000_000)
-    stream = read_play_stream(spark, source, **read_options)
 
     def lists_for(last: DataFrame) -> DataFrame:
         with_cluster = last.select("email", played_track_id("song").alias("seed")).join(
@@ -223,16 +225,32 @@ def realtime_play_recommendations(spark: SparkSession, source: str, listeners: D
         recs = with_cluster.join(top, "cluster", "left")
         return recs.select("email", F.col("rank").cast("int").alias("rank"), "track_id")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    plays = decoded_plays(read_play_stream(spark, source, **read_options)).join(
+        owners.select("email"), "email", "left_semi")
+    latest = plays.groupBy("email").agg(F.max("offset").alias("offset"), F.max_by("song", "offset").alias("song"))
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        write_batch(changed.select("email", "offset", "song"), out_dir, "last_play", batch_id)
+        write_batch(lists_for(changed), out_dir, "recommendations", batch_id)
+        changed.unpersist()
+
+    query = (latest.writeStream.outputMode("update").foreachBatch(handle)
+             .option("checkpointLocation", f"{checkpoint}/state").trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+    def handle_rejects(batch: DataFrame, batch_id: int) -> None:
         write_batch(play_rejects(batch), out_dir, "rejects", batch_id)
-        plays = decoded_plays(batch).join(owners.select("email"), "email", "left_semi")
-        write_batch(_last_play_in_batch(plays), out_dir, "last_play", batch_id)
-        changed = read_batches(spark, out_dir, "last_play", LAST_PLAY_SCHEMA).filter(F.col("batch_id") == batch_id)
-        history = read_batches(spark, out_dir, "last_play", LAST_PLAY_SCHEMA).filter(F.col("batch_id") <= batch_id)
-        current = _last_play_in_batch(history.join(changed.select("email"), "email", "left_semi"))
-        write_batch(lists_for(current), out_dir, "recommendations", batch_id)
-        batch.unpersist()
 
-    run_available(stream, handle, checkpoint)
-    return lists_for(current_last_plays(spark, out_dir)).filter(F.col("rank").isNotNull())
+    run_available(read_play_stream(spark, source, **read_options), handle_rejects, f"{checkpoint}/rejects")
+    return current_recommendations(spark, out_dir)
+
+
+def current_recommendations(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each listener's rows from the latest batch that changed it (marker rows dropped)."""
+    log = read_batches(spark, out_dir, "recommendations", RECS_SCHEMA)
+    newest = log.groupBy("email").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(newest, ["email", "batch_id"], "left_semi").filter(F.col("rank").isNotNull()).select(
+        "email", "rank", "track_id")
