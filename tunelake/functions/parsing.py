@@ -81,10 +81,6 @@ def element_is_number(e: Column) -> Column:
     return e.rlike(DECIMAL_NUMBER) | e.rlike(NAN_TEXT) | e.rlike(POS_INF_TEXT) | e.rlike(NEG_INF_TEXT)
 
 
-def element_is_finite_number(e: Column) -> Column:
-    return e.rlike(DECIMAL_NUMBER)
-
-
 def element_value(e: Column, dtype: str = "double") -> Column:
     """Numeric value of one element; null when it is not a number."""
     return (

@@ -73,11 +73,6 @@ def standardize(spark: SparkSession, folder: str, by: str | None = None) -> Data
     return V.standardize(tracks, "features", DIMS, by=by).select("track_id", "features")
 
 
-def _standardised(spark: SparkSession, folder: str) -> DataFrame:
-    tracks = valid_tracks(spark, folder)
-    return V.standardize(tracks, "features", DIMS).select("track_id", "features")
-
-
 def reduce_pca(spark: SparkSession, folder: str, n_components: int = 10) -> DataFrame:
     tracks = valid_tracks(spark, folder)
     scaler, model = V.fit_standardized_pca(tracks, "features", DIMS, n_components)
