@@ -40,18 +40,22 @@ def kmeans_fit(
     init_steps: int = 2,
     partitions: int | None = None,
     id_col: str = "track_id",
+    rows: int | None = None,
 ) -> KMeansResult:
     """Euclidean k-means (k-means|| initialisation) with MLlib.
 
     The input is hash-partitioned on the id into a number of partitions that
     depends only on the row count (about ``ROWS_PER_PARTITION`` each) and sorted
     within them, so the same rows give the same model whatever the input layout
-    or the session's shuffle settings were.
+    or the session's shuffle settings were. Pass ``rows`` when the count is
+    already known.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    parts = partitions or max(1, min(MAX_PARTITIONS, math.ceil(df.count() / ROWS_PER_PARTITION)))
+    if rows is None and partitions is None:
+        rows = df.count()
+    parts = partitions or max(1, min(MAX_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION)))
     data = (
         df.select(id_col, array_to_vector(col).alias("_v"))
         .repartition(parts, id_col)

@@ -286,6 +286,7 @@ class MinMaxScaler:
 
     mins: list[float]
     maxs: list[float]
+    n: int = 0
 
     def expression(self, col: str) -> Column:
         out = []
@@ -320,10 +321,10 @@ def minmax_stats(df: DataFrame, col: str, dims: int) -> DataFrame:
 
 
 def fit_minmax(df: DataFrame, col: str, dims: int) -> MinMaxScaler:
-    row = df.agg(*_bound_aggs(col, dims)).collect()[0]
+    row = df.agg(F.expr("count(1) AS n"), *_bound_aggs(col, dims)).collect()[0]
     mins = [float(row[f"min_{d}"]) if row[f"min_{d}"] is not None else 0.0 for d in range(dims)]
     maxs = [float(row[f"max_{d}"]) if row[f"max_{d}"] is not None else 0.0 for d in range(dims)]
-    return MinMaxScaler(mins, maxs)
+    return MinMaxScaler(mins, maxs, int(row["n"]))
 
 
 def minmax_from_table(stats: DataFrame) -> MinMaxScaler:

@@ -47,7 +47,7 @@ def fit_track_model(spark: SparkSession, folder: str, out_dir: str | None = None
     tracks = spark.read.parquet(f"{out_dir}/training")
     scaler = V.fit_minmax(tracks, "features", DIMS)
     scaled = scaler.transform(tracks, "features", "scaled").select("track_id", "track_key", "scaled")
-    fit = C.kmeans_fit(scaled, "scaled", k=k, seed=seed, max_iter=max_iter, tol=tol)
+    fit = C.kmeans_fit(scaled, "scaled", k=k, seed=seed, max_iter=max_iter, tol=tol, rows=scaler.n)
     centres = dict(enumerate(fit.centres))
     points = C.assign_clusters(scaled, centres, "scaled")
     points.select("track_id", "cluster").write.mode("overwrite").parquet(f"{out_dir}/assignments")
@@ -137,7 +137,7 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, k_values=range(2, 21), para
     scaled = scaler.transform(tracks, "features", "scaled").select("track_id", "scaled").cache()
 
     def one(k: int):
-        fit = C.kmeans_fit(scaled, "scaled", k=k, seed=1)
+        fit = C.kmeans_fit(scaled, "scaled", k=k, seed=1, rows=scaler.n)
         centres = dict(enumerate(fit.centres))
         points = C.assign_clusters(scaled, centres, "scaled")
         sil = C.silhouette(points, DIMS).collect()[0]["silhouette"]
