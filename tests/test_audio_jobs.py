@@ -140,3 +140,11 @@ def test_custom_decoder(spark):
     files = spark.createDataFrame([("/corpus/x.raw", datetime(2026, 2, 2), len(raw), bytearray(raw))], AUDIO_FILES)
     clips = A.load_clips(files, decoder=raw_float_decoder).collect()
     assert clips[0]["error"] is None and clips[0]["n_samples"] == 22050
+
+
+def test_sample_size_within_bound(spark):
+    n, f = 20000, 0.1
+    rows = [(f"/corpus/tracks/{i:06d}.wav", datetime(2026, 2, 2), 10, bytearray(b"x")) for i in range(n)]
+    listing = spark.createDataFrame(rows, AUDIO_FILES)
+    size = A.sample_corpus(listing, f, seed=11).count()
+    assert abs(size - n * f) <= 4 * (n * f * (1 - f)) ** 0.5
