@@ -92,7 +92,7 @@ class PieceCodec:
                 limit, left, from_left = scores[left], a[1], True
             else:
                 limit, right, from_left = scores[right], b[0], False
-        if len(self.apart) > 500_000:
+        if len(self.apart) > 250_000:
             self.apart.clear()
         self.apart[key] = known
         return known

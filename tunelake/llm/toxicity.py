@@ -77,37 +77,41 @@ def fit_ngram_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
 
 
 def fit_log_count_ratios(found: list[np.ndarray], y: np.ndarray, steps: int, penalty: float) -> NgramModel:
-    """Naive Bayes ratios, then logistic regression on the scaled features (Nesterov steps)."""
+    """Naive Bayes ratios, then logistic regression on the scaled features (Nesterov steps).
+
+    ``found`` has the buckets of each document. Both classes weigh the same.
+    """
     size = 1 << BUCKET_BITS
     share = (y.sum() + 0.5) / (len(y) + 1)
     if len(y) == 0 or y.min() == y.max():
         return NgramModel(np.zeros(size, np.float32), math.log(share / (1 - share)))
-    lengths = np.array([len(f) for f in found])
-    flat, row = np.concatenate(found).astype(np.int64), np.repeat(np.arange(len(found)), lengths)
-    with_toxic, with_other = (np.bincount(flat, weights=(y == k)[row], minlength=size) for k in (1, 0))
-    ratio = np.log((with_toxic + 1) / (y.sum() + 2)) - np.log((with_other + 1) / ((1 - y).sum() + 2))
-    ratio[with_toxic + with_other < 3] = 0.0
-    used = np.flatnonzero(np.abs(ratio) > 0.1)
-    place = np.full(size, -1)
-    place[used] = np.arange(len(used))
-    flat = place[flat]
-    row, flat = row[flat >= 0], flat[flat >= 0]
-    x = ratio[used][flat]
-    norms = np.bincount(row, weights=x * x, minlength=len(y))
+    counts = np.zeros((2, size))
+    for buckets, label in zip(found, y):
+        counts[int(label), buckets] += 1
+    ratio = np.log((counts[1] + 1) / (y.sum() + 2)) - np.log((counts[0] + 1) / ((1 - y).sum() + 2))
+    ratio[(counts.sum(axis=0) < 3) | (np.abs(ratio) <= 0.1)] = 0.0
     weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
-    rate = 4.0 / (weight @ norms + 1.0)
-    w, ahead, bias, bias_ahead = np.zeros(len(used)), np.zeros(len(used)), 0.0, 0.0
+    # Blocks of documents: the kept buckets in one array, and how many each document has.
+    blocks = []
+    for start in range(0, len(found), 250):
+        kept = [buckets[ratio[buckets] != 0] for buckets in found[start : start + 250]]
+        blocks.append((slice(start, start + len(kept)), np.concatenate(kept), np.array([len(k) for k in kept])))
+    norms = sum((ratio[flat] ** 2 * np.repeat(weight[rows], lengths)).sum() for rows, flat, lengths in blocks)
+    rate = 4.0 / (norms + 1.0)
+    w, ahead, bias, bias_ahead = np.zeros(size), np.zeros(size), 0.0, 0.0
     for step in range(steps):
-        margin = np.bincount(row, weights=x * ahead[flat], minlength=len(y)) + bias_ahead
-        error = weight * (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - y)
-        gradient = np.bincount(flat, weights=x * error[row], minlength=len(used)) + penalty * ahead
-        new, new_bias = ahead - rate * gradient, bias_ahead - error.sum()
+        gradient, total, scaled = penalty * ahead, 0.0, ahead * ratio
+        for rows, flat, lengths in blocks:
+            own = np.repeat(np.arange(len(lengths)), lengths)
+            margin = np.bincount(own, weights=scaled[flat], minlength=len(lengths)) + bias_ahead
+            error = weight[rows] * (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - y[rows])
+            gradient += ratio * np.bincount(flat, weights=error[own], minlength=size)
+            total += error.sum()
+        new, new_bias = ahead - rate * gradient, bias_ahead - total
         momentum = step / (step + 3)
         ahead, bias_ahead = new + momentum * (new - w), new_bias + momentum * (new_bias - bias)
         w, bias = new, new_bias
-    weights = np.zeros(size, np.float32)
-    weights[used] = w * ratio[used]
-    return NgramModel(weights, float(bias))
+    return NgramModel((w * ratio).astype(np.float32), float(bias))
 
 
 def score_texts(model: NgramModel, batch: list[str], seen: np.ndarray) -> np.ndarray:
