@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tunelake.llm.calibration import logistic_curve
 from tunelake.llm.columns import append, broadcast_value, in_steps, labelled_sample, map_text, texts
 
 #: Labelled documents that a fit reads at most (about).
@@ -163,15 +164,7 @@ def fit_lines(docs: list[str], y: np.ndarray, rounds: int = 2, steps: int = 80)
         good[(y[doc] == 0) & none_bad[doc]] = 0.0
     field.weights, field.pair = w, pair
     share = np.clip(good_share(field, docs), 1e-4, 1 - 1e-4)
-    # Smoothed targets keep the curve finite where the shares separate the labels.
-    z = np.log(share / (1 - share))
-    target = np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / ((1 - y).sum() + 2))
-    design = np.column_stack([z, np.ones_like(z)])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(field.slope * z + field.offset, -30, 30)))
-        bend = design.T @ (design * (p * (1 - p))[:, None]) + np.eye(2)
-        curve = np.array([field.slope, field.offset])
-        field.slope, field.offset = curve + np.clip(np.linalg.solve(bend, design.T @ (target - p) - (curve - [1, 0])), -0.5, 0.5)
+    field.slope, field.offset = logistic_curve(np.log(share / (1 - share)), y)
     return field
 
 

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tunelake.llm.calibration import logistic_curve
 from tunelake.llm.columns import append, broadcast_value, in_steps, labelled_sample, map_text, texts
 
 #: Lengths of the character n-grams.
@@ -96,22 +97,41 @@ def fit_log_count_ratios(found: list[np.ndarray], y: np.ndarray, steps: int, pen
     for start in range(0, len(found), 250):
         kept = [buckets[ratio[buckets] != 0] for buckets in found[start : start + 250]]
         blocks.append((slice(start, start + len(kept)), np.concatenate(kept), np.array([len(k) for k in kept])))
-    norms = sum((ratio[flat] ** 2 * np.repeat(weight[rows], lengths)).sum() for rows, flat, lengths in blocks)
-    rate = 4.0 / (norms + 1.0)
-    w, ahead, bias, bias_ahead = np.zeros(size), np.zeros(size), 0.0, 0.0
-    for step in range(steps):
-        gradient, total, scaled = penalty * ahead, 0.0, ahead * ratio
+
+    def sweep(direction: np.ndarray, offset: float, react) -> tuple[np.ndarray, float]:
+        """All documents' margins in a direction, and their reactions summed per feature and in total."""
+        gradient, total, scaled = np.zeros(size), 0.0, direction * ratio
         for rows, flat, lengths in blocks:
             own = np.repeat(np.arange(len(lengths)), lengths)
-            margin = np.bincount(own, weights=scaled[flat], minlength=len(lengths)) + bias_ahead
-            error = weight[rows] * (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - y[rows])
-            gradient += ratio * np.bincount(flat, weights=error[own], minlength=size)
-            total += error.sum()
-        new, new_bias = ahead - rate * gradient, bias_ahead - total
+            reaction = react(rows, np.bincount(own, weights=scaled[flat], minlength=len(lengths)) + offset)
+            gradient += np.bincount(flat, weights=reaction[own], minlength=size)
+            total += reaction.sum()
+        return gradient * ratio, total
+
+    # The largest curvature, by power iteration, sets the step length.
+    steepest, offset, curvature = np.abs(ratio), 1.0, 1.0
+    for _ in range(6):
+        length = np.sqrt(steepest @ steepest + offset * offset) + 1e-12
+        steepest, offset = sweep(steepest / length, offset / length, lambda rows, margin: weight[rows] * margin)
+        curvature = np.sqrt(steepest @ steepest + offset * offset)
+    rate = 1 / (0.3 * curvature + penalty)
+    w, ahead, bias, bias_ahead = np.zeros(size), np.zeros(size), 0.0, 0.0
+    for step in range(steps):
+        gradient, total = sweep(ahead, bias_ahead, lambda rows, margin: weight[rows] * (
+            1 / (1 + np.exp(-np.clip(margin, -50, 50))) - y[rows]))
+        new, new_bias = ahead - rate * (gradient + penalty * ahead), bias_ahead - rate * total
         momentum = step / (step + 3)
         ahead, bias_ahead = new + momentum * (new - w), new_bias + momentum * (new_bias - bias)
         w, bias = new, new_bias
-    return NgramModel((w * ratio).astype(np.float32), float(bias))
+    margins = np.empty(len(y))
+
+    def note(rows: slice, margin: np.ndarray) -> np.ndarray:
+        margins[rows] = margin
+        return margin
+
+    sweep(w, bias, note)
+    slope, offset = logistic_curve(margins, y)
+    return NgramModel((slope * w * ratio).astype(np.float32), slope * bias + offset)
 
 
 def score_texts(model: NgramModel, batch: list[str], seen: np.ndarray) -> np.ndarray:
