@@ -46,7 +46,9 @@ _CARD = r"(?P<card>\d(?:[ -]?\d){12,18}(?!\w))"
 _PHONE = r"(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\w)|\+\d{8,15}(?!\w))"
 _SSN = r"(?P<ssn>\d{3}-\d{2}-\d{4}(?!\w))"
 _NUMBER = re.compile(rf"(?<![\w.])(?=[\d+(])(?:{_IP}|{_SSN}|{_CARD}|{_PHONE})")
-_SECRET = re.compile(r"(?<!\w)(?:(?P<prefix>AKIA|gh[pousr]_|sk-|xox[abp]-)[\w-]{16,}|[0-9a-f]{32,}(?!\w))")
+_SECRET = re.compile(
+    r"(?<!\w)(?:(?P<prefix>AKIA|gh[pousr]_|sk-|xox[abp]-)[\w-]{16,}|[0-9a-f]{32,}(?!\w)"
+    r"|(?P<name>(?i:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?)[^\s\"']{6,})")
 _NAMES = re.compile(r"\b[A-ZÀ-ÞΆ-ΫЀ-Я][\w'’-]+(?:\.? [A-ZÀ-ÞΆ-ΫЀ-Я][\w'’-]+)*")
 
 
@@ -139,10 +141,10 @@ class Surrogates:
         return exchange(text, self.keys["ssn"])
 
     def secret(self, text: str) -> str:
-        prefix = (_SECRET.match(text) or {"prefix": ""})["prefix"] or ""
-        if not prefix:
-            return exchange(text, self.keys["secret"], lambda _, c: _HEX)
-        return prefix + exchange(text[len(prefix):], self.keys["secret"])
+        found = _SECRET.match(text)
+        start = len(found["prefix"] or found["name"] or "")
+        hexadecimal = not text[start:].strip(_HEX)
+        return text[:start] + exchange(text[start:], self.keys["secret"], lambda _, c: _HEX if hexadecimal else _CLASS_OF.get(c))
 
     def given_name(self, text: str) -> str:
         kind, names, i = self.given[text]
