@@ -18,7 +18,7 @@ from tunelake.llm.calibration import logistic_curve
 from tunelake.llm.columns import append, broadcast_value, in_steps, labelled_sample, map_text, texts
 
 #: Labelled documents that a fit reads at most (about).
-MAX_TRAINING_ROWS = 4_000
+MAX_TRAINING_ROWS = 3_000
 #: Surface features of one line.
 FEATURES = ("letters", "upper case", "digits", "blanks", "sentence marks", "symbols", "distinct words", "word length",
             "length", "few words", "closed")

@@ -73,14 +73,20 @@ def fit_ngram_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
 
     rows = map_text(labelled_sample(docs, labels, label, max_training_rows), features, "label int, buckets binary").toArrow()
     y = np.array(rows["label"].to_pylist(), float)
-    found = [np.frombuffer(b, "<u4") for b in rows["buckets"].to_pylist()]
+    found = []
+    for chunk in rows["buckets"].chunks:  # views of the chunk's memory, not copies
+        _, offsets, data = chunk.buffers()
+        ends = np.frombuffer(offsets, "<i4")[chunk.offset : chunk.offset + len(chunk) + 1]
+        found += [np.frombuffer(data, "<u4", (end - start) // 4, start) for start, end in zip(ends, ends[1:])]
+    del rows
     return fit_log_count_ratios(found, y, steps, penalty)
 
 
 def fit_log_count_ratios(found: list[np.ndarray], y: np.ndarray, steps: int, penalty: float) -> NgramModel:
     """Naive Bayes ratios, then logistic regression on the scaled features (Nesterov steps).
 
-    ``found`` has the buckets of each document. Both classes weigh the same.
+    ``found`` has the buckets of each document; it is emptied to free its memory.
+    Both classes weigh the same.
     """
     size = 1 << BUCKET_BITS
     share = (y.sum() + 0.5) / (len(y) + 1)
@@ -94,9 +100,10 @@ def fit_log_count_ratios(found: list[np.ndarray], y: np.ndarray, steps: int, pen
     weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
     # Blocks of documents: the kept buckets in one array, and how many each document has.
     blocks = []
-    for start in range(0, len(found), 250):
-        kept = [buckets[ratio[buckets] != 0] for buckets in found[start : start + 250]]
+    for start in range(0, len(found), 100):
+        kept = [buckets[ratio[buckets] != 0] for buckets in found[start : start + 100]]
         blocks.append((slice(start, start + len(kept)), np.concatenate(kept), np.array([len(k) for k in kept])))
+    found.clear()
 
     def sweep(direction: np.ndarray, offset: float, react) -> tuple[np.ndarray, float]:
         """All documents' margins in a direction, and their reactions summed per feature and in total."""
@@ -130,7 +137,7 @@ def fit_log_count_ratios(found: list[np.ndarray], y: np.ndarray, steps: int, pen
         return margin
 
     sweep(w, bias, note)
-    slope, offset = logistic_curve(margins, y)
+    slope, offset = logistic_curve(margins, y, balanced=True)
     return NgramModel((slope * w * ratio).astype(np.float32), slope * bias + offset)
 
 
