@@ -19,9 +19,9 @@ from tunelake.llm.calibration import logistic_curve
 from tunelake.llm.columns import append, broadcast_value, in_steps, labelled_sample, map_text, texts
 
 #: Lengths of the character n-grams.
-ORDERS = (3, 4, 5)
+ORDERS = (6,)
 #: Hash buckets of the feature space, as a power of two.
-BUCKET_BITS = 18
+BUCKET_BITS = 20
 #: Labelled documents that a fit reads at most (about).
 MAX_TRAINING_ROWS = 4_000
 #: Characters that are hashed at a time.
@@ -54,7 +54,7 @@ def ngram_presence(text: str, seen: np.ndarray) -> None:
 
 
 def fit_ngram_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
-                    max_training_rows: int = MAX_TRAINING_ROWS, steps: int = 60, penalty: float = 1e-3) -> NgramModel:
+                    max_training_rows: int = MAX_TRAINING_ROWS, steps: int = 60, penalty: float = 1e-2) -> NgramModel:
     """Fit the classifier on about ``max_training_rows`` labelled documents.
 
     Rows of the held-out fold, without a label, or with contradictory labels
