@@ -59,6 +59,8 @@ def parse_wav(raw: bytes) -> WavInfo:
                 sub = struct.unpack("<H", body[24:26])[0]
                 fmt = (sub,) + fmt[1:]
         elif cid == b"data":
+            if len(body) < size:
+                raise DecodeError("data chunk cut short")
             data = body
             break
         pos += 8 + size + (size & 1)
@@ -104,7 +106,7 @@ def _filter_bank(up: int, down: int, half_width: int, beta: float):
     return span, taps, cutoff * np.sinc(cutoff * d) * window
 
 
-def resample(x: np.ndarray, rate_in: int, rate_out: int = TARGET_RATE, half_width: int = 32,
+def resample(x: np.ndarray, rate_in: int, rate_out: int = TARGET_RATE, half_width: int = 64,
              beta: float = 8.6, chunk: int = 16384) -> np.ndarray:
     """Band-limited resampling by windowed-sinc interpolation at exact output times."""
     n_out = resampled_length(len(x), rate_in, rate_out)

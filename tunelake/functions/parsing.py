@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ASCII digits only: track keys such as '000017' are ids, '17_v2' is not.
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"^[0-9]+\z"
 # A decimal or exponent number, as written by Python and Java formatters.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Not-a-number and infinities, with an optional sign, in any case.
@@ -26,15 +26,6 @@ SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 OUTER_SPACE = r"(?U)^\s+|\s+$"
 # The same pattern written inside a SQL string literal (backslashes escaped).
 OUTER_SPACE_SQL = OUTER_SPACE.replace("\\", "\\\\")
-# Whole-text forms of the element rules, applied to the text between the brackets:
-# every comma-separated element is a number (NaN and infinities included), or
-# every element is a finite decimal number.
-_NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_SPECIAL = r"[+-]?(?i:nan|inf|infinity)"
-_ANY_ELEMENT = rf"\s*(?:{_NUM}|{_SPECIAL})\s*"
-_FINITE_ELEMENT = rf"\s*{_NUM}\s*"
-ALL_NUMBERS = rf"(?U)^{_ANY_ELEMENT}(?:,{_ANY_ELEMENT})*$"
-ALL_FINITE_NUMBERS = rf"(?U)^{_FINITE_ELEMENT}(?:,{_FINITE_ELEMENT})*$"
 
 
 def col_of(c) -> Column:

@@ -45,31 +45,30 @@ def to_dense_vector(parsed: DataFrame, col: str = "features") -> DataFrame:
 def _classified(snapshot: DataFrame, dims: int) -> DataFrame:
     """Row-local checks; ``status`` is null for rows that pass every check.
 
-    The element rules are applied as whole-text patterns and the ``dims`` values
-    are read by position, so the projection is plain code-generated expressions.
+    Elements are tested one by one, because a pattern over the whole text needs
+    stack space for each element and vectors can be very long.
     """
     inner = P.vector_inner_text("audio_features")
     staged = snapshot.select("_id", "track_id", "audio_features", inner.alias("_in"))
-    parts = F.split("_in", ",")
+    parts = F.transform(F.split("_in", ","), lambda x: F.regexp_replace(x, P.OUTER_SPACE, ""))
+    finite = lambda x: x.rlike(P.DECIMAL_NUMBER) & (F.abs(x.try_cast("double")) < F.lit(float("inf")))
     staged = staged.select(
         "_id", "track_id", "audio_features",
         F.when(F.coalesce(F.col("track_id").rlike(P.DIGITS_ONLY), F.lit(False)),
                F.col("track_id").try_cast("long")).alias("id"),
-        F.coalesce(F.col("_in").rlike(P.ALL_NUMBERS), F.lit(False)).alias("_numeric"),
-        F.coalesce(F.col("_in").rlike(P.ALL_FINITE_NUMBERS), F.lit(False)).alias("_finite"),
+        F.coalesce(F.forall(parts, P.element_is_number), F.lit(False)).alias("_numeric"),
+        F.coalesce(F.forall(parts, finite), F.lit(False)).alias("_finite"),
         F.size(parts).alias("_n"),
         F.expr("array(" + ", ".join(
             f"try_cast(regexp_replace(get(split(_in, ','), {d}), '{P.OUTER_SPACE_SQL}', '') AS DOUBLE)"
             for d in range(dims)) + ")").alias("features"),
     )
-    in_range = F.forall("features", lambda x: F.abs(x) < F.lit(float("inf")))
     status = (
         F.when(F.col("id").isNull(), F.lit("bad_key"))
         .when(F.col("audio_features").isNull(), F.lit("null_vector"))
         .when(~F.col("_numeric"), F.lit("unparsable"))
         .when(~F.col("_finite"), F.lit("not_finite"))
         .when(F.col("_n") != dims, F.lit("wrong_length"))
-        .when(~in_range, F.lit("not_finite"))
     )
     return staged.select("_id", "track_id", "id", status.alias("status"), "features")
 

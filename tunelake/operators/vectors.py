@@ -60,11 +60,16 @@ class StandardScaler:
         return df.withColumn(out or col, self.expression(col))
 
 
+def deviation_sql(x: str) -> str:
+    """Population deviation, exactly 0 for constant values (merged partial sums leave a rest)."""
+    return f"CASE WHEN min({x}) = max({x}) THEN 0.0D ELSE stddev_pop({x}) END"
+
+
 def _moment_aggs(col: str, dims: int) -> list[Column]:
     aggs = [F.expr("count(1) AS n")]
     for d in range(dims):
         aggs.append(F.expr(f"avg(`{col}`[{d}]) AS mean_{d}"))
-        aggs.append(F.expr(f"stddev_pop(`{col}`[{d}]) AS std_{d}"))
+        aggs.append(F.expr(f"{deviation_sql(f'`{col}`[{d}]')} AS std_{d}"))
     return aggs
 
 
@@ -94,7 +99,7 @@ def standardize(df: DataFrame, col: str, dims: int, by: str | None = None, out:
         return fit_standard_scaler(df, col, dims).transform(df, col, out)
     stats = df.groupBy(by).agg(
         sql_array([f"avg(`{col}`[{d}])" for d in range(dims)]).alias("_mean"),
-        sql_array([f"stddev_pop(`{col}`[{d}])" for d in range(dims)]).alias("_std"),
+        sql_array([deviation_sql(f"`{col}`[{d}]") for d in range(dims)]).alias("_std"),
     )
     z = sql_array([
         f"CASE WHEN _std[{d}] = 0 THEN 0.0D ELSE (`{col}`[{d}] - _mean[{d}]) / _std[{d}] END"

@@ -98,9 +98,11 @@ def publish_plays_job(spark: SparkSession, folder: str, out_dir: str | None = No
         records.select("key", "value").write.format("kafka").option("topic", topic).options(**options).save()
         return records
     out_dir = out_dir or new_run_dir(spark, "play-topic")
-    keyed = records.withColumn("topic", F.lit(topic)).withColumn(
-        "partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
-    keyed.repartition(partitions, "partition").write.mode("overwrite").partitionBy("partition").format(fmt).save(
+    # The request number orders a partition's records and is unique, which is all that an offset has to be.
+    keyed = records.withColumns({
+        "topic": F.lit(topic), "partition": F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"),
+        "offset": F.col("seq"), "timestamp": F.current_timestamp(), "timestampType": F.lit(0)})
+    keyed.repartition("partition", F.pmod("seq", F.lit(8))).write.mode("overwrite").partitionBy("partition").format(fmt).save(
         f"{out_dir}/topic")
     return spark.read.format(fmt).load(f"{out_dir}/topic").select("seq", "key", "value")
 
