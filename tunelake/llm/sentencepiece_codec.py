@@ -148,8 +148,12 @@ class PieceCodec:
 
     def piece_ids(self, text: str) -> list[int]:
         """The ids of an already escaped text; uncovered characters become their bytes."""
+        return self.spelled([text] if text in self.ids and self.merges else self.segment(text))
+
+    def spelled(self, pieces: list[str]) -> list[int]:
+        """The ids of pieces, or of the bytes of what is none."""
         found: list[int] = []
-        for piece in [text] if text in self.ids and self.merges else self.segment(text):
+        for piece in pieces:
             if piece in self.ids:
                 found.append(self.ids[piece])
             elif self.byte_ids:
@@ -158,6 +162,49 @@ class PieceCodec:
                 found.append(self.unknown)
         return found
 
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids (little-endian 32-bit) of many escaped words.
+
+        What the pass knows at a position depends only on the text before it.
+        So the words are taken in order, and each goes on from where it departs
+        from the one before. Only words within the window are kept like this.
+        """
+        found: dict[str, bytes] = {}
+        ids, endings, apart = self.ids, self.endings, self.apart
+        before, last = "", [""]
+        for word in sorted(set(words)):
+            if not self.merges or word in ids or len(word) > 4 * self.window:
+                found[word] = np.array(self.piece_ids(word), "<i4").tobytes()
+                continue
+            same = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                same += 1
+            del last[same + 1 :]
+            for end in range(same + 1, len(word) + 1):
+                begin = end - 1
+                piece = word[begin]
+                while begin:
+                    if endings.get(piece) or begin == end - 1:
+                        left = last[begin]
+                        known = apart.get((left, piece))
+                        if known or known is None and self.stay_apart(left, piece):
+                            break
+                    begin -= 1
+                    piece = word[begin:end]
+                last.append(piece)
+            before, end, pieces = word, len(word), []
+            while end:
+                pieces.append(last[end])
+                end -= len(last[end])
+            pieces.reverse()
+            try:
+                found[word] = np.array([ids[piece] for piece in pieces], "<i4").tobytes()
+            except KeyError:
+                found[word] = np.array(self.spelled(pieces), "<i4").tobytes()
+        return [found[word] for word in words]
+
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids, without the blank that encoding puts first."""
         found = b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")
@@ -168,7 +215,7 @@ class PieceCodec:
 def _codec(path: str) -> tuple[PieceCodec, WordMemory]:
     """A codec and the ids of the words it has met; a task's process keeps both."""
     codec = PieceCodec(path)
-    return codec, WordMemory(lambda words: [np.array(codec.piece_ids(w.replace(" ", SPACE)), "<i4").tobytes() for w in words])
+    return codec, WordMemory(lambda words: codec.word_ids([word.replace(" ", SPACE) for word in words]))
 
 
 def encode_texts(path: str, batch: list[str]) -> list[np.ndarray]:
