@@ -11,6 +11,7 @@ from tests.conftest import data_root, rows_of
 from tests.test_reference_sql import TABLES
 from tunelake.operators import clustering as C
 from tunelake.operators import recommend as R
+from tunelake.plans import audio as PA
 from tunelake.plans import clusters as PC
 from tunelake.plans import recommendations as PR
 from tunelake.sources.tables import read_table
@@ -59,6 +60,29 @@ def test_listener_recommendations(spark, fitted):
             PR.LISTENER_RECOMMENDATIONS_SQL)
 
 
+def test_hit_rate(spark, fitted):
+    folder, model, con = fitted
+    compare(PR.recommendation_hit_rate(spark, folder, model_dir=model.out_dir), con, PR.HIT_RATE_SQL)
+
+
+def test_stored_model_answers_without_a_fit(spark, fitted, monkeypatch):
+    folder, model, con = fitted
+    monkeypatch.setattr(C, "kmeans_fit", None)
+    compare(PR.track_recommendations_job(spark, folder, model_dir=model.out_dir), con,
+            f"""SELECT a.track_id, l.rank, l.track_id FROM assignments a JOIN ({PR.CLUSTER_LISTS_SQL}) l USING (cluster)""")
+    compare(PC.assign_clusters(spark, folder, model.out_dir), con, "SELECT track_id, cluster FROM assignments")
+    placed = PA.score_new_tracks(spark, f"{data_root()}/sf0.1", model_dir=model.out_dir).collect()
+    assert placed and {r["cluster"] for r in placed} <= set(model.centres)
+
+
+def test_new_tracks_take_the_list_of_their_nearest_centre(spark, fitted):
+    _, model, _ = fitted
+    tracks = spark.read.parquet(f"{model.out_dir}/training")
+    got = PR.recommend_new_tracks(tracks.where("track_id % 7 = 0"), model)
+    want = R.recommend_for_assigned(model.assignments).where("seed_id % 7 = 0")
+    assert rows_of(got.collect()) == rows_of(want.collect())
+
+
 def test_cluster_summary_and_wssse(spark, fitted):
     folder, model, con = fitted
     compare(C.cluster_summary(model.points, 10), con, PC.CLUSTER_SUMMARY_SQL)

@@ -31,6 +31,7 @@ CASES = {
     "publish_plays_job": (PL.publish_plays_job, PL.PUBLISHED_PLAYS_SQL),
     "play_log_rejects": (PL.play_log_rejects, PL.PLAY_REJECTS_SQL),
     "orphan_changes": (PL.orphan_changes, PL.ORPHAN_CHANGES_SQL),
+    "next_track_recommendations": (PR.next_track_recommendations, PR.NEXT_TRACKS_SQL),
     "library_track_ids": (PR.library_track_ids, PR.LIBRARY_TRACK_IDS_SQL),
     "recommendation_file_names": (PR.recommendation_file_names, PR.LIBRARY_FILE_NAMES_SQL),
     "library_parse_rejects": (PR.library_parse_rejects, PR.LIBRARY_PARSE_REJECTS_SQL),

@@ -81,14 +81,7 @@ def _per_clip(files: DataFrame, fn: Callable[[str, bytes], list[dict]], schema:
 
     _small_arrow_batches(files)
     ship_package(files.sparkSession)
-    clips = files.select("path", "content")
-    # Decoding is CPU-heavy: when the listing arrives in fewer partitions than
-    # there are cores (one large row group, say), spread it by path first. Large
-    # listings already have many partitions and are processed where they are.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if clips.rdd.getNumPartitions() < cores:
-        clips = clips.repartition(cores, "path")
-    return clips.mapInPandas(run, schema)
+    return files.select("path", "content").mapInPandas(run, schema)
 
 
 def _error_text(err: Exception) -> str:
@@ -192,10 +185,10 @@ def extract_features(files: DataFrame, decoder=None) -> DataFrame:
     return _per_clip(files, fn, FEATURES_SCHEMA)
 
 
-def feature_records(extracted: DataFrame) -> DataFrame:
-    """``path, track_key, track_id`` from each file name."""
+def feature_records(extracted: DataFrame, *keep: str) -> DataFrame:
+    """``path, track_key, track_id`` from each file name, and the columns ``keep``."""
     key = P.track_key_of_path("path")
-    return extracted.select("path", key.alias("track_key"), P.integer_key(key).alias("track_id"))
+    return extracted.select("path", key.alias("track_key"), P.integer_key(key).alias("track_id"), *keep)
 
 
 def assign_batches(extracted: DataFrame, size: int = 1000) -> DataFrame:

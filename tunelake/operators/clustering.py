@@ -1,7 +1,7 @@
 """K-means on scaled track vectors, cluster assignment and clustering quality.
 
 Centres and per-cluster statistics are model-sized (one row per cluster), so they
-are collected once, checked against a size bound, and applied as literal
+are collected once (as many rows as the fit was asked for) and applied as literal
 arithmetic in a narrow projection. Quality measures use the closed form of mean
 squared distances to a cluster, so no pairwise join between tracks is needed.
 """
@@ -15,11 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.vectors import dot_sql, num, sql_array
-from tunelake.session import collect_bounded
 
-MAX_CENTRES = 4096
 ROWS_PER_PARTITION = 100_000
-MAX_PARTITIONS = 4096
 
 
 @dataclass
@@ -55,7 +52,7 @@ def kmeans_fit(
 
     if rows is None and partitions is None:
         rows = df.count()
-    parts = partitions or max(1, min(MAX_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION)))
+    parts = partitions or max(1, math.ceil(rows / ROWS_PER_PARTITION))
     data = (
         df.select(id_col, array_to_vector(col).alias("_v"))
         .repartition(parts, id_col)
@@ -79,8 +76,8 @@ def centres_table(spark, centres: list[list[float]]) -> DataFrame:
     )
 
 
-def centres_from_table(centre_df: DataFrame, max_centres: int = MAX_CENTRES) -> dict[int, list[float]]:
-    rows = collect_bounded(centre_df.select("cluster", "centre"), max_centres, "centre table")
+def centres_from_table(centre_df: DataFrame) -> dict[int, list[float]]:
+    rows = centre_df.select("cluster", "centre").collect()
     return {int(r["cluster"]): [float(x) for x in r["centre"]] for r in rows}
 
 
@@ -137,14 +134,14 @@ class ClusterMoments:
     sq_norms: dict[int, float]
 
 
-def cluster_moments(points: DataFrame, dims: int, col: str = "scaled", max_clusters: int = MAX_CENTRES) -> ClusterMoments:
+def cluster_moments(points: DataFrame, dims: int, col: str = "scaled") -> ClusterMoments:
     norm = F.aggregate(F.transform(col, lambda x: x * x), F.lit(0.0), lambda s, v: s + v)
     agg = points.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n"),
         sql_array([f"sum(`{col}`[{d}])" for d in range(dims)]).alias("s"),
         F.sum(norm).alias("q"),
     )
-    rows = collect_bounded(agg, max_clusters, "cluster statistics")
+    rows = agg.collect()
     return ClusterMoments(
         {int(r["cluster"]): int(r["n"]) for r in rows},
         {int(r["cluster"]): [float(x) for x in r["s"]] for r in rows},

@@ -47,6 +47,13 @@ def recommend_for_tracks(seeds: DataFrame, assignments: DataFrame, n: int = 10,
     )
 
 
+def recommend_for_assigned(assigned: DataFrame, n: int = 10, top: DataFrame | None = None) -> DataFrame:
+    """``seed_id, rank, track_id`` for tracks whose cluster is known: the lists go to the tracks, without a shuffle."""
+    lists = broadcast_if_small(top if top is not None else cluster_top_n(assigned, n), MAX_BROADCAST_ROWS)
+    return assigned.select(F.col("track_id").alias("seed_id"), "cluster").join(lists, "cluster").select(
+        "seed_id", "rank", "track_id")
+
+
 def lookup_track(seeds: DataFrame, scaled: DataFrame, col: str = "scaled") -> DataFrame:
     """Scaled vectors of the distinct valid seed ids; unknown and null ids give nothing."""
     ids = seeds.select(F.col(seeds.columns[0]).alias("track_id")).filter(F.col("track_id").isNotNull()).distinct()

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tunelake.operators import audio as A
 from tunelake.operators import vectors as V
-from tunelake.operators.clustering import assign_clusters, centres_from_table
-from tunelake.plans.clusters import fit_track_model
+from tunelake.operators.clustering import assign_clusters
+from tunelake.plans.clusters import track_model
 from tunelake.session import new_run_dir
 from tunelake.sources import collection as COL
 from tunelake.sources.tables import read_table, table_path
@@ -128,9 +128,8 @@ def run_feature_etl(spark: SparkSession, files: DataFrame, out_dir: str, run_id:
         numbered = A.assign_batches(good, batch_size)
         z = V.standardize(numbered, "features", RAW_DIMS, by="batch_id")
         reduced = V.reduce_pca_grouped(z, "features", RAW_DIMS, "batch_id", n_components, out="audio_features")
-    records = A.feature_records(reduced.select("path")).join(reduced.drop("features"), "path")
-    cols = ["path", "track_key", "track_id"] + (["batch_id"] if batch_size else []) + ["audio_features"]
-    records.select(*cols).write.mode("overwrite").parquet(f"{out_dir}/records")
+    records = A.feature_records(reduced, *(["batch_id"] if batch_size else []), "audio_features")
+    records.write.mode("overwrite").parquet(f"{out_dir}/records")
     records = spark.read.parquet(f"{out_dir}/records")
     if store is not None:
         store.append(records, run_id)
@@ -139,18 +138,20 @@ def run_feature_etl(spark: SparkSession, files: DataFrame, out_dir: str, run_id:
     return records
 
 
-def audio_feature_etl(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def audio_feature_etl(spark: SparkSession, folder: str, out_dir: str | None = None,
+                      run_id: str | None = None) -> DataFrame:
+    """The ETL into the store of ``out_dir``. A batch that is started again takes its ``run_id`` again."""
     out_dir = out_dir or new_run_dir(spark, "feature-etl")
     store = COL.FeatureStore(spark, f"{out_dir}/store", base=table_path(folder, "feature_snapshot"))
-    return run_feature_etl(spark, selected_files(spark, folder), f"{out_dir}/work", run_id="etl",
+    return run_feature_etl(spark, selected_files(spark, folder), f"{out_dir}/work", run_id=run_id,
                            store=store, csv_dir=f"{out_dir}/features_csv")
 
 
 def audio_feature_etl_batched(spark: SparkSession, folder: str, out_dir: str | None = None,
-                              batch_size: int = 1000) -> DataFrame:
+                              batch_size: int = 1000, run_id: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "feature-etl-batched")
     store = COL.FeatureStore(spark, f"{out_dir}/store", base=table_path(folder, "feature_snapshot"))
-    return run_feature_etl(spark, selected_files(spark, folder), f"{out_dir}/work", run_id="etl",
+    return run_feature_etl(spark, selected_files(spark, folder), f"{out_dir}/work", run_id=run_id,
                            store=store, csv_dir=f"{out_dir}/features_csv", batch_size=batch_size)
 
 
@@ -159,7 +160,7 @@ def append_collection(spark: SparkSession, folder: str, out_dir: str | None = No
     out_dir = out_dir or new_run_dir(spark, "append-collection")
     records = run_feature_etl(spark, selected_files(spark, folder), f"{out_dir}/work")
     store = COL.FeatureStore(spark, f"{out_dir}/store", base=table_path(folder, "feature_snapshot"))
-    store.append(records, "batch-1")
+    store.append(records, uuid.uuid4().hex[:12])
     return store.read()
 
 
@@ -167,22 +168,24 @@ def append_features_csv(spark: SparkSession, folder: str, out_dir: str | None =
     """The lines appended for the ETL's records, read back from the CSV dataset."""
     out_dir = out_dir or new_run_dir(spark, "append-csv")
     records = run_feature_etl(spark, selected_files(spark, folder), f"{out_dir}/work")
-    target = COL.append_features_csv(records, f"{out_dir}/features_csv", "batch-1")
+    target = COL.append_features_csv(records, f"{out_dir}/features_csv", uuid.uuid4().hex[:12])
     return COL.read_features_lines(spark, target)
 
 
-def score_new_tracks(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Place the ETL's new records into the stored model's clusters without refitting."""
+def score_new_tracks(spark: SparkSession, folder: str, out_dir: str | None = None,
+                     model_dir: str | None = None) -> DataFrame:
+    """Place the ETL's new records into the clusters of a stored model.
+
+    Without ``model_dir``, a model of the feature snapshot is stored first.
+    Records of another length than the model's are written to ``rejects``.
+    """
     out_dir = out_dir or new_run_dir(spark, "score-new")
-    model = fit_track_model(spark, folder, f"{out_dir}/model")
-    scaler = V.minmax_from_table(spark.read.parquet(f"{model.out_dir}/model/bounds"))
-    centres = centres_from_table(spark.read.parquet(f"{model.out_dir}/model/centres"))
+    model = track_model(spark, folder, model_dir)
     records = run_feature_etl(spark, selected_files(spark, folder), f"{out_dir}/work")
-    dims = len(scaler.mins)
-    fits = records.filter(F.size("audio_features") == dims)
+    dims = len(model.scaler.mins)
     records.filter(F.size("audio_features") != dims).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    scaled = scaler.transform(fits, "audio_features", "scaled")
-    return assign_clusters(scaled, centres, "scaled").select("path", "track_key", "cluster")
+    scaled = model.scaler.transform(records.filter(F.size("audio_features") == dims), "audio_features", "scaled")
+    return assign_clusters(scaled, model.centres, "scaled").select("path", "track_key", "cluster")
 
 
 def read_collection(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,51 +27,79 @@ DIMS = FT.FEATURE_DIMS
 
 @dataclass
 class TrackModel:
-    """A fitted clustering of the valid tracks."""
+    """A clustering of the valid tracks, as stored below ``out_dir``."""
 
-    scaled: DataFrame               # track_id, track_key, scaled
     scaler: V.MinMaxScaler
     centres: dict[int, list[float]]
-    assignments: DataFrame          # track_id, cluster
-    points: DataFrame               # track_id, cluster, scaled
-    fit: C.KMeansResult | None
+    points: DataFrame               # track_id, track_key, cluster, scaled
+    fit: C.KMeansResult | None      # None for a model read back from its folder
     out_dir: str
 
+    @property
+    def assignments(self) -> DataFrame:
+        return self.points.select("track_id", "cluster")
 
-def fit_track_model(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 10,
-                    seed: int = 1, max_iter: int = 20, tol: float = 1e-4) -> TrackModel:
-    """Validate, deduplicate, scale, fit k-means and assign; writes model and assignments."""
+    @property
+    def scaled(self) -> DataFrame:
+        return self.points.select("track_id", "track_key", "scaled")
+
+
+def fit_tracks(spark: SparkSession, tracks: DataFrame, out_dir: str | None = None, k: int = 10,
+               seed: int = 1, max_iter: int = 20, tol: float = 1e-4) -> TrackModel:
+    """Scale ``tracks`` (``track_id, track_key, features``), fit k-means, assign, and store all of it.
+
+    The folder holds ``model/bounds``, ``model/centres`` and ``assignments``; the
+    latter carries the scaled vectors, so that quality measures need no join.
+    """
     out_dir = out_dir or new_run_dir(spark, "track-model")
-    tracks = PF.training_vectors(spark, folder)
     tracks.write.mode("overwrite").parquet(f"{out_dir}/training")
     tracks = spark.read.parquet(f"{out_dir}/training")
     scaler = V.fit_minmax(tracks, "features", DIMS)
     scaled = scaler.transform(tracks, "features", "scaled").select("track_id", "track_key", "scaled")
     fit = C.kmeans_fit(scaled, "scaled", k=k, seed=seed, max_iter=max_iter, tol=tol, rows=scaler.n)
-    centres = dict(enumerate(fit.centres))
-    points = C.assign_clusters(scaled, centres, "scaled")
-    points.select("track_id", "cluster").write.mode("overwrite").parquet(f"{out_dir}/assignments")
+    points = C.assign_clusters(scaled, dict(enumerate(fit.centres)), "scaled")
+    points.select("track_id", "track_key", "cluster", "scaled").write.mode("overwrite").parquet(f"{out_dir}/assignments")
     scaler.table(spark).write.mode("overwrite").parquet(f"{out_dir}/model/bounds")
     C.centres_table(spark, fit.centres).write.mode("overwrite").parquet(f"{out_dir}/model/centres")
-    assignments = spark.read.parquet(f"{out_dir}/assignments")
-    points = assignments.join(scaled, "track_id").select("track_id", "cluster", "scaled")
-    return TrackModel(scaled, scaler, centres, assignments, points, fit, out_dir)
+    model = load_track_model(spark, out_dir)
+    model.fit = fit
+    return model
+
+
+def load_track_model(spark: SparkSession, model_dir: str) -> TrackModel:
+    """Read a stored model; nothing is fitted."""
+    return TrackModel(
+        V.minmax_from_table(spark.read.parquet(f"{model_dir}/model/bounds")),
+        C.centres_from_table(spark.read.parquet(f"{model_dir}/model/centres")),
+        spark.read.parquet(f"{model_dir}/assignments"), None, model_dir)
+
+
+def fit_track_model(spark: SparkSession, folder: str, out_dir: str | None = None, **settings) -> TrackModel:
+    """Validate and deduplicate the feature snapshot, then fit and store a model of it."""
+    return fit_tracks(spark, PF.training_vectors(spark, folder), out_dir, **settings)
+
+
+def track_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> TrackModel:
+    """The model stored in ``model_dir``, or a new one where no folder is given."""
+    return load_track_model(spark, model_dir) if model_dir else fit_track_model(spark, folder)
 
 
 def train_track_clusters(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Fit the model, write it and the assignment table, and report quality.
 
-    The report (``report.json``) holds the rejected row count, silhouette, WSSSE
-    of the final centres and MLlib's training cost.
+    The report counts rejected rows apart from superseded documents, and holds
+    silhouette, WSSSE of the final centres and MLlib's training cost.
     """
     m = fit_track_model(spark, folder, out_dir)
     status = FT.validate_feature_vectors(read_table(spark, folder, "feature_snapshot"))
     status.filter(F.col("status") != "valid").write.mode("overwrite").parquet(f"{m.out_dir}/rejected_rows")
-    rejected = spark.read.parquet(f"{m.out_dir}/rejected_rows").count()
+    left_out = spark.read.parquet(f"{m.out_dir}/rejected_rows").agg(
+        F.count_if(F.col("status") != "superseded").alias("rejected"),
+        F.count_if(F.col("status") == "superseded").alias("superseded")).first()
     sil = C.silhouette(m.points, DIMS).collect()[0]["silhouette"]
     cost = C.wssse(m.points, m.centres).collect()[0]["wssse"]
-    report = {"rejected_rows": rejected, "silhouette": sil, "wssse": cost,
-              "training_cost": m.fit.training_cost, "iterations": m.fit.iterations}
+    report = {"rejected_rows": left_out["rejected"], "superseded_rows": left_out["superseded"], "silhouette": sil,
+              "wssse": cost, "training_cost": m.fit.training_cost, "iterations": m.fit.iterations}
     spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode("overwrite").text(
         f"{m.out_dir}/report")
     return m.assignments
@@ -82,45 +110,43 @@ def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{m.out_dir}/model/centres")
 
 
-def assign_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Assign every valid track to the nearest centre of a stored centre table."""
-    m = fit_track_model(spark, folder)
-    centres = C.centres_from_table(spark.read.parquet(f"{m.out_dir}/model/centres"))
-    return C.assign_clusters(m.scaled, centres, "scaled").select("track_id", "cluster")
+def assign_clusters(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Assign every valid track to the nearest centre of a stored model."""
+    if model_dir is None:
+        return fit_track_model(spark, folder).assignments
+    m = load_track_model(spark, model_dir)
+    scaled = m.scaler.transform(PF.training_vectors(spark, folder), "features", "scaled")
+    return C.assign_clusters(scaled, m.centres, "scaled").select("track_id", "cluster")
 
 
-def silhouette(spark: SparkSession, folder: str) -> DataFrame:
-    m = fit_track_model(spark, folder)
-    return C.silhouette(m.points, DIMS)
+def silhouette(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    return C.silhouette(track_model(spark, folder, model_dir).points, DIMS)
 
 
-def approximate_silhouette(spark: SparkSession, folder: str) -> DataFrame:
-    m = fit_track_model(spark, folder)
-    return C.approximate_silhouette(m.points, DIMS)
+def approximate_silhouette(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    return C.approximate_silhouette(track_model(spark, folder, model_dir).points, DIMS)
 
 
-def silhouette_per_cluster(spark: SparkSession, folder: str) -> DataFrame:
-    m = fit_track_model(spark, folder)
-    return C.silhouette_per_cluster(m.points, DIMS)
+def silhouette_per_cluster(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    return C.silhouette_per_cluster(track_model(spark, folder, model_dir).points, DIMS)
 
 
-def wssse(spark: SparkSession, folder: str) -> DataFrame:
-    m = fit_track_model(spark, folder)
+def wssse(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    m = track_model(spark, folder, model_dir)
     return C.wssse(m.points, m.centres)
 
 
-def track_centre_distance(spark: SparkSession, folder: str) -> DataFrame:
+def track_centre_distance(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Each track's squared distance to its centre and its rank (farthest first) in its cluster."""
-    m = fit_track_model(spark, folder)
+    m = track_model(spark, folder, model_dir)
     dist = C.centre_distances(m.points, m.centres).select("track_id", "cluster", "sq_distance")
     ranked = positions_within_groups(dist, ["cluster"], [F.col("sq_distance").desc(), F.col("track_id").asc()],
                                      out="rank", start=1)
     return ranked.select("track_id", "cluster", "sq_distance", F.col("rank").cast("int").alias("rank"))
 
 
-def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
-    m = fit_track_model(spark, folder)
-    return C.cluster_summary(m.points, DIMS)
+def cluster_summary(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    return C.cluster_summary(track_model(spark, folder, model_dir).points, DIMS)
 
 
 def kmeans_k_sweep(spark: SparkSession, folder: str, k_values=range(2, 21), parallelism: int = 4) -> DataFrame:

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions import parsing as P
+from tunelake.operators import listening as H
 from tunelake.operators import recommend as R
+from tunelake.operators.clustering import assign_clusters
 from tunelake.plans import features as PF
 from tunelake.plans.features import DECODED_PLAYS_CTE, FEATURE_STATUS_CTE
-from tunelake.plans.clusters import fit_track_model
-from tunelake.session import broadcast_if_small
+from tunelake.plans.clusters import TrackModel, track_model
+from tunelake.session import broadcast_if_small, new_run_dir
 from tunelake.sources.tables import read_table
-from tunelake.streaming.plays import decoded_plays
+from tunelake.streaming.plays import decoded_plays, distinct_records
 
 N = 10
 
@@ -23,40 +25,64 @@ def played_track_ids(spark: SparkSession, folder: str) -> DataFrame:
     return plays.select(P.integer_key(P.strip_extension("song")).alias("track_id"))
 
 
-def cluster_top_n(spark: SparkSession, folder: str, n: int = N) -> DataFrame:
-    m = fit_track_model(spark, folder)
-    return R.cluster_top_n(m.assignments, n)
+def cluster_top_n(spark: SparkSession, folder: str, n: int = N, model_dir: str | None = None) -> DataFrame:
+    return R.cluster_top_n(track_model(spark, folder, model_dir).assignments, n)
 
 
-def recommend_for_tracks(spark: SparkSession, folder: str, n: int = N) -> DataFrame:
-    m = fit_track_model(spark, folder)
+def recommend_for_tracks(spark: SparkSession, folder: str, n: int = N, model_dir: str | None = None) -> DataFrame:
+    m = track_model(spark, folder, model_dir)
     return R.recommend_for_tracks(played_track_ids(spark, folder), m.assignments, n)
 
 
-def track_recommendations_job(spark: SparkSession, folder: str, out_dir: str | None = None, n: int = N) -> DataFrame:
+def track_recommendations_job(spark: SparkSession, folder: str, out_dir: str | None = None, n: int = N,
+                              model_dir: str | None = None) -> DataFrame:
     """Every assigned track as a seed; the table is written and read back."""
-    m = fit_track_model(spark, folder, out_dir)
-    recs = R.recommend_for_tracks(m.assignments.select("track_id"), m.assignments, n)
-    recs.write.mode("overwrite").parquet(f"{m.out_dir}/track_recommendations")
-    return spark.read.parquet(f"{m.out_dir}/track_recommendations")
+    out_dir = out_dir or new_run_dir(spark, "track-lists")
+    recs = R.recommend_for_assigned(track_model(spark, folder, model_dir).assignments, n)
+    recs.write.mode("overwrite").parquet(f"{out_dir}/track_recommendations")
+    return spark.read.parquet(f"{out_dir}/track_recommendations")
+
+
+def recommend_new_tracks(tracks: DataFrame, model: TrackModel, n: int = N) -> DataFrame:
+    """Lists for tracks (``track_id, features``) that the stored ``model`` was not fitted on.
+
+    Each track takes the list of its nearest centre. Nothing is fitted, and a
+    track's list does not depend on the other new tracks.
+    """
+    scaled = model.scaler.transform(tracks, "features", "scaled")
+    placed = assign_clusters(scaled, model.centres, "scaled").select("track_id", "cluster")
+    return R.recommend_for_assigned(placed, n, R.cluster_top_n(model.assignments, n))
 
 
 def library_track_ids(spark: SparkSession, folder: str) -> DataFrame:
     return R.library_track_ids(read_table(spark, folder, "listeners"))
 
 
-def library_candidates(spark: SparkSession, folder: str, n: int = N) -> DataFrame:
-    m = fit_track_model(spark, folder)
+def library_candidates(spark: SparkSession, folder: str, n: int = N, model_dir: str | None = None) -> DataFrame:
+    m = track_model(spark, folder, model_dir)
     return R.library_candidates(read_table(spark, folder, "listeners"), m.assignments, n)
 
 
 def listener_recommendations_job(spark: SparkSession, folder: str, out_dir: str | None = None,
-                                 n: int = N) -> DataFrame:
-    m = fit_track_model(spark, folder, out_dir)
-    tracks = spark.read.parquet(f"{m.out_dir}/training").select("track_id", "track_key")
-    recs = R.recommend_for_users(read_table(spark, folder, "listeners"), m.assignments, tracks, n)
-    recs.write.mode("overwrite").parquet(f"{m.out_dir}/listener_recommendations")
-    return spark.read.parquet(f"{m.out_dir}/listener_recommendations")
+                                 n: int = N, model_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_run_dir(spark, "listener-lists")
+    m = track_model(spark, folder, model_dir)
+    recs = R.recommend_for_users(read_table(spark, folder, "listeners"), m.assignments, m.scaled, n)
+    recs.write.mode("overwrite").parquet(f"{out_dir}/listener_recommendations")
+    return spark.read.parquet(f"{out_dir}/listener_recommendations")
+
+
+def next_track_recommendations(spark: SparkSession, folder: str, n: int = N) -> DataFrame:
+    """For every played track, the tracks that listeners most often play directly after it."""
+    return H.next_tracks(distinct_records(decoded_plays(read_table(spark, folder, "play_log"))), n)
+
+
+def recommendation_hit_rate(spark: SparkSession, folder: str, cut_off: str = "2026-04-13 00:00:00", n: int = N,
+                            model_dir: str | None = None) -> DataFrame:
+    """How many tracks recommended from plays before ``cut_off`` (UTC) each listener went on to play."""
+    plays = decoded_plays(read_table(spark, folder, "play_log"))
+    emails = read_table(spark, folder, "listeners").select("email")
+    return H.hit_rate(plays, emails, track_model(spark, folder, model_dir).assignments, cut_off, n)
 
 
 def recommendation_file_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,3 +198,37 @@ SELECT DISTINCT o.email, l.track_id, t.track_key || '.mp3' AS file_name
 FROM owned o JOIN assignments a ON o.track_id = a.track_id JOIN lists l ON l.cluster = a.cluster
 JOIN training t ON t.track_id = l.track_id
 WHERE NOT EXISTS (SELECT 1 FROM owned x WHERE x.email = o.email AND x.track_id = l.track_id)"""
+
+
+NEXT_TRACKS_SQL = f"""WITH {DECODED_PLAYS_CTE},
+records AS (SELECT DISTINCT "partition", "offset", email, song FROM ok_plays),
+named AS (
+  SELECT email, "partition", "offset", CASE WHEN regexp_full_match(stem, '[0-9]+') THEN TRY_CAST(stem AS BIGINT) END AS track_id
+  FROM (SELECT *, CASE WHEN regexp_matches(song, '^.+\\.[^.]*$') THEN regexp_extract(song, '^(.+)\\.[^.]*$', 1)
+                       ELSE song END AS stem FROM records)
+),
+steps AS (
+  SELECT track_id, lead(track_id) OVER (PARTITION BY email ORDER BY "offset", "partition") AS next_id
+  FROM named WHERE track_id IS NOT NULL
+),
+counted AS (SELECT track_id, next_id, count(*) AS times FROM steps WHERE next_id <> track_id GROUP BY ALL)
+SELECT track_id, CAST(rank AS INTEGER), next_id, times FROM (
+  SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY times DESC, next_id) AS rank FROM counted)
+WHERE rank <= 10"""
+
+HIT_RATE_SQL = f"""WITH {DECODED_PLAYS_CTE}, lists AS ({CLUSTER_LISTS_SQL}),
+heard AS (
+  SELECT email, a.track_id, a.cluster, bool_or("timestamp" < TIMESTAMPTZ '2026-04-13 00:00:00+00') AS before
+  FROM (SELECT *, CASE WHEN regexp_matches(song, '^.+\\.[^.]*$') THEN regexp_extract(song, '^(.+)\\.[^.]*$', 1)
+                       ELSE song END AS stem FROM ok_plays) p
+  JOIN assignments a ON regexp_full_match(stem, '[0-9]+') AND TRY_CAST(stem AS BIGINT) = a.track_id
+  WHERE email IN (SELECT email FROM listeners) GROUP BY ALL
+),
+offered AS (
+  SELECT DISTINCT h.email, l.track_id FROM heard h JOIN lists l USING (cluster) WHERE h.before
+  AND NOT EXISTS (SELECT 1 FROM heard x WHERE x.before AND x.email = h.email AND x.track_id = l.track_id)
+)
+SELECT email, count(*) FILTER (before), count(*) FILTER (NOT before),
+       (SELECT count(*) FROM offered o WHERE o.email = heard.email),
+       (SELECT count(*) FROM offered o JOIN heard x USING (email, track_id) WHERE o.email = heard.email)
+FROM heard GROUP BY email HAVING bool_or(before)"""

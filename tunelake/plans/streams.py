@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.plans.clusters import fit_track_model
+from tunelake.plans.clusters import track_model
 from tunelake.plans.features import DECODED_PLAYS_CTE
 from tunelake.plans.listeners import OWNER_DOCUMENTS_CTE
 from tunelake.session import new_run_dir
@@ -40,9 +40,10 @@ def stream_library_updates(spark: SparkSession, folder: str, out_dir: str | None
                                     out, ckpt)
 
 
-def realtime_play_recommendations(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def realtime_play_recommendations(spark: SparkSession, folder: str, out_dir: str | None = None,
+                                  model_dir: str | None = None) -> DataFrame:
     out, ckpt = _dirs(spark, "realtime-recs", out_dir)
-    model = fit_track_model(spark, folder, f"{out}/model")
+    model = track_model(spark, folder, model_dir)
     return S.realtime_play_recommendations(spark, table_path(folder, "play_log"),
                                            read_table(spark, folder, "listeners"), model.assignments, out, ckpt)
 

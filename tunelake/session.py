@@ -37,14 +37,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a model-sized result, refusing anything above ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
-    return rows
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after counting it; larger tables are joined by shuffle.
 
