@@ -43,9 +43,6 @@ class PieceCodec:
         self.window = max(map(len, self.ids))
         #: Every ending of a piece, and whether it is itself a piece.
         self.endings = {piece[i:]: False for piece in self.ids for i in range(len(piece))} | dict.fromkeys(self.ids, True)
-        self.raw = [b"" if library.is_control(i) else name.encode("utf-8") for i, name in enumerate(self.names)]
-        for byte, i in self.byte_ids.items():
-            self.raw[i] = bytes([byte])
         # BPE scores are the negative merge order; a unigram model has log-probabilities.
         order = sorted(self.scores.values(), reverse=True)
         self.merges = all(score == round(score) for score in order[:1000])
@@ -205,10 +202,19 @@ class PieceCodec:
                 found[word] = np.array(self.spelled(pieces), "<i4").tobytes()
         return [found[word] for word in words]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids, without the blank that encoding puts first."""
-        found = b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")
-        return found.replace(SPACE, " ").removeprefix(" ")
+
+@lru_cache(maxsize=2)
+def piece_bytes(path: str) -> np.ndarray:
+    """What each id stands for in a text, as UTF-8: all that decoding needs to hold."""
+    library = SentencePieceProcessor(model_file=path)
+    names = [library.id_to_piece(i) for i in range(library.get_piece_size())]
+    return np.array([b"" if library.is_control(i) else bytes([int(name[3:5], 16)]) if library.is_byte(i)
+                     else name.replace(SPACE, " ").encode("utf-8") for i, name in enumerate(names)], object)
+
+
+def decode_ids(path: str, ids: np.ndarray) -> str:
+    """The text of an array of ids, without the blank that encoding puts first."""
+    return b"".join(piece_bytes(path)[ids].tolist()).decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(maxsize=2)
@@ -251,9 +257,9 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     keep = [name for name in encoded.columns if name != "text"]
 
     def kernel(batches):
-        codec, _ = _codec(vocabulary)
         for batch in batches:
-            found = [None if ids is None else codec.decode(ids) for ids in batch.column("ids").to_pylist()]
+            lists = batch.column("ids")
+            found = [decode_ids(vocabulary, ids.values.to_numpy()) if ids.is_valid else None for ids in lists]
             yield append(batch, keep, text=pa.array(found, pa.string()))
 
     schema = ", ".join(f"`{name}` {encoded.schema[name].dataType.simpleString()}" for name in keep)
