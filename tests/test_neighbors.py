@@ -1,6 +1,9 @@
 """Approximate neighbours against an exhaustive search."""
 
 import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from tunelake.operators.neighbors import approximate_neighbors
 
@@ -11,7 +14,7 @@ def test_recall_and_true_distances(spark):
     x[100:160] = x[100]  # a group of identical vectors
     rows = [(i, [float(v) for v in r]) for i, r in enumerate(x)]
     df = spark.createDataFrame(rows, "track_id long, scaled array<double>")
-    got = approximate_neighbors(df, "scaled", 10, cell_size=32, probes=6).collect()
+    got = approximate_neighbors(df, "scaled", 10, tile=64).collect()
     by_seed = {}
     for r in got:
         by_seed.setdefault(r["seed_id"], []).append(r)
@@ -30,8 +33,22 @@ def test_recall_and_true_distances(spark):
     assert hits / total >= 0.9
 
 
-def test_tiny_input_uses_one_cell(spark):
+def test_fewer_tracks_than_neighbours(spark):
     rows = [(i, [float(i), 0.0]) for i in range(5)]
     df = spark.createDataFrame(rows, "track_id long, scaled array<double>")
     got = {(r["seed_id"], r["rank"]): r["track_id"] for r in approximate_neighbors(df, "scaled", 2).collect()}
     assert got[(0, 1)] == 1 and got[(0, 2)] == 2 and got[(4, 1)] == 3 and len(got) == 10
+    one = df.where("track_id = 3")
+    assert approximate_neighbors(one, "scaled", 2).count() == 0
+    assert approximate_neighbors(df.limit(0), "scaled", 2).count() == 0
+
+
+@pytest.mark.parametrize("size", [2_000, 16_000])
+def test_recall_on_uniform_vectors(spark, scratch, size):
+    x = np.random.default_rng(5).random((size, 10))
+    rows = pd.DataFrame({"track_id": np.arange(size), "scaled": x.tolist()})
+    spark.createDataFrame(rows, "track_id long, scaled array<double>").write.parquet(scratch)
+    asked = list(range(0, size, size // 200))
+    got = approximate_neighbors(spark.read.parquet(scratch), "scaled", 10).where(F.col("seed_id").isin(asked)).collect()
+    limits = {s: np.sort(((x - x[s]) ** 2).sum(axis=1))[10] ** 0.5 for s in asked}
+    assert sum(r["distance"] <= limits[r["seed_id"]] + 1e-12 for r in got) >= 0.9 * 10 * len(asked)

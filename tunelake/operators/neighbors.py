@@ -1,73 +1,137 @@
-"""Approximate nearest tracks by Euclidean distance (an inverted-file index).
+"""Approximate nearest tracks by Euclidean distance.
 
 1. Identical vectors are collapsed first, so a large group of copies becomes one
    row (its members are kept as a short list of the lowest ids, enough to fill n).
-2. K-means centres over the distinct vectors cut the space into cells of about
-   ``cell_size`` vectors; each vector lives in its nearest cell and, as a query,
-   probes its ``probes`` nearest cells.
-3. Query and cell members meet in an equi-join on the cell, the exact distance
-   is computed for each candidate, and a window limit keeps the n nearest per
-   query (cut per partition before the shuffle).
+2. A few times over, all vectors are sorted along a space-filling curve, each
+   time through other axes, and compared within tiles of neighbours on the curve.
+3. Neighbours of neighbours are likely neighbours: each round of refinement
+   compares every vector with those of its neighbours and keeps the nearest.
 4. Results are expanded back to tracks: other copies of the seed's own vector
    first (distance 0), then members of the nearest other vectors.
 
-Work grows with ``vectors x probes x cell_size``, not with the square of a cell.
+No index is fitted and tiles have a fixed size wherever the vectors lie, so the
+work per vector does not depend on how many there are or how they crowd.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.operators.clustering import kmeans_fit
+from tunelake.session import new_run_dir, ship_package
 
-MAX_CELLS = 4096
+#: Bits of a place on the curve.
+CURVE_BITS = 60
+#: Tiles that one task compares. Vectors at the ends of its stretch of the curve miss neighbours beyond them.
+TASK_TILES = 32
 
 
 def _squared_distance(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v)
 
 
-def approximate_neighbors(points: DataFrame, col: str = "scaled", n: int = 10, cell_size: int = 64,
-                          probes: int = 8, sample_rows: int = 200_000, seed: int = 1) -> DataFrame:
-    """``seed_id, rank, track_id, distance`` for up to n other tracks per track."""
+def curve_places(x: np.ndarray, mean: np.ndarray, deviation: np.ndarray, turn: int) -> np.ndarray:
+    """The place of each vector on a Z-order curve through axes that ``turn`` chooses."""
+    rng = np.random.default_rng(turn)
+    axes, _ = np.linalg.qr(rng.normal(size=(x.shape[1], x.shape[1])))
+    shown = ((x - mean) / deviation @ axes)[:, :CURVE_BITS]
+    bits = min(16, CURVE_BITS // shown.shape[1])
+    shift = rng.uniform(-0.125, 0.125, shown.shape[1])
+    cells = (np.clip((shown + 2) / 4 + shift, 0, 1 - 1e-9) * (1 << bits)).astype(np.int64)
+    places = np.zeros(len(x), np.int64)
+    for bit in range(bits - 1, -1, -1):
+        for column in cells.T:
+            places = places << 1 | column >> bit & 1
+    return places
+
+
+def nearest_in_tile(ids: np.ndarray, x: np.ndarray, n: int) -> pd.DataFrame:
+    """The n nearest others of every vector of a tile: ``qid, vid, d2``."""
+    n = min(n, len(ids) - 1)
+    norms = (x * x).sum(axis=1)
+    distances = norms[:, None] + norms - 2 * x @ x.T
+    np.fill_diagonal(distances, np.inf)
+    near = np.argpartition(distances, n - 1, axis=1)[:, :n] if n else np.zeros((len(ids), 0), int)
+    exact = ((x[:, None] - x[near]) ** 2).sum(axis=2)
+    return pd.DataFrame({"qid": np.repeat(ids, n), "vid": ids[near].ravel(), "d2": exact.ravel()})
+
+
+def _sorted_pass(vectors: DataFrame, mean: np.ndarray, deviation: np.ndarray, turn: int, tile: int, n: int,
+                 tasks: int) -> DataFrame:
+    """Compare all vectors with those beside them on one curve."""
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch.assign(place=curve_places(np.stack(batch["v"]), mean, deviation, turn))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None  # the second half of each tile is also the first half of the next
+        for batch in batches:
+            for start in range(0, len(batch), tile // 2):
+                part = batch.iloc[start : start + tile // 2]
+                both = part if held is None else pd.concat([held, part])
+                yield nearest_in_tile(both["vid"].to_numpy(), np.stack(both["v"]), n)
+                held = both.iloc[-(tile // 2) :]
+
+    placed = vectors.mapInPandas(place, "vid long, v array<double>, place long")
+    ranged = placed.repartitionByRange(tasks, "place", "vid")
+    return ranged.sortWithinPartitions("place", "vid").mapInPandas(compare, "qid long, vid long, d2 double")
+
+
+def _nearest(pairs: DataFrame, n: int) -> DataFrame:
+    """The n nearest of each query; a pair found several times counts once."""
+    order = Window.partitionBy("qid").orderBy("d2", "vid")
+    once = pairs.groupBy("qid", "vid").agg(F.min("d2").alias("d2"))
+    return once.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= n).drop("_r")
+
+
+def approximate_neighbors(points: DataFrame, col: str = "scaled", n: int = 10, tile: int = 512,
+                          passes: int = 4, rounds: int = 2) -> DataFrame:
+    """``seed_id, rank, track_id, distance`` for up to n other tracks per track.
+
+    ``points`` is read several times: pass a stored table. More ``passes`` or
+    ``rounds`` find more of the true neighbours.
+    """
     spark = points.sparkSession
-    tracks = points.select("track_id", F.col(col).alias("v"))
+    ship_package(spark)
+    work = new_run_dir(spark, "neighbours")
+    tracks = points.select("track_id", F.col(col).cast("array<double>").alias("v"))
     # One row per distinct vector, with its lowest n + 1 member ids (enough for any seed).
-    groups = tracks.groupBy("v").agg(
-        F.min("track_id").alias("vid"),
-        F.count(F.lit(1)).alias("members"),
-    )
+    tracks.groupBy("v").agg(F.min("track_id").alias("vid")).write.parquet(f"{work}/vectors")
+    groups = spark.read.parquet(f"{work}/vectors").select("vid", "v")
     lowest = Window.partitionBy("v").orderBy("track_id")
     member_ids = (
         tracks.withColumn("_r", F.row_number().over(lowest)).filter(F.col("_r") <= n + 1)
-        .join(groups.select("v", "vid"), "v")
+        .join(groups, "v")
         .select("vid", "track_id")
     )
-    groups = groups.select("vid", "v").cache()
-    m = groups.count()
-    cells = max(1, min(MAX_CELLS, math.ceil(m / cell_size)))
-    if cells < 2 or m < 2:
-        # One cell holds every vector; its centre does not matter.
-        centres = F.array(F.array(F.lit(0.0)))
-    else:
-        fraction = min(1.0, sample_rows / max(m, 1))
-        sample = groups if fraction >= 1.0 else groups.sample(False, fraction, seed)
-        fit = kmeans_fit(sample.select(F.col("vid").alias("track_id"), F.col("v").alias("scaled")), "scaled",
-                         k=cells, seed=seed, max_iter=5)
-        centres = F.lit(fit.centres)
-    by_distance = F.array_sort(F.transform(
-        centres, lambda c, i: F.struct(_squared_distance(F.col("v"), c).alias("d"), i.alias("cell"))))
-    placed = groups.select("vid", "v", by_distance.alias("_near"))
-    home = placed.select("vid", "v", F.col("_near")[0]["cell"].alias("cell"))
-    queries = placed.select(F.col("vid").alias("qid"), F.col("v").alias("qv"),
-                            F.explode(F.slice("_near", 1, probes)).alias("_p")).select("qid", "qv", "_p.cell")
-    pairs = queries.join(home, "cell").filter(F.col("qid") != F.col("vid")).select(
-        "qid", "vid", _squared_distance(F.col("qv"), F.col("v")).alias("d2"))
-    nearest = Window.partitionBy("qid").orderBy("d2", "vid")
-    near_vectors = pairs.withColumn("_r", F.row_number().over(nearest)).filter(F.col("_r") <= n).drop("_r")
+    spread = groups.select(F.posexplode("v").alias("d", "x")).groupBy("d").agg(
+        F.avg("x").alias("mean"), F.stddev_pop("x").alias("deviation")).orderBy("d").collect()
+    mean = np.array([r["mean"] for r in spread])
+    deviation = np.array([r["deviation"] or 1.0 for r in spread])
+    tasks = max(1, math.ceil(groups.count() / (TASK_TILES * tile)))
+    found = _sorted_pass(groups, mean, deviation, 0, tile, n, tasks)
+    for turn in range(1, passes):
+        found = found.unionByName(_sorted_pass(groups, mean, deviation, turn, tile, n, tasks))
+    _nearest(found, n).write.parquet(f"{work}/round-0")
+    near_vectors = spark.read.parquet(f"{work}/round-0")
+    for number in range(1, rounds + 1):
+        forward = near_vectors.select("qid", F.col("vid").alias("via"))
+        links = forward.unionByName(forward.select(F.col("via").alias("qid"), F.col("qid").alias("via"))).distinct()
+        pairs = links.join(near_vectors.select(F.col("qid").alias("via"), "vid"), "via").select("qid", "vid")
+        # A reversed link is itself a candidate: its distance is known, but not yet on this side.
+        pairs = pairs.unionByName(links.select("qid", F.col("via").alias("vid"))).filter("qid <> vid").distinct()
+        measured = (pairs.join(groups, "vid").withColumnRenamed("v", "other")
+                    .join(groups.select(F.col("vid").alias("qid"), "v"), "qid")
+                    .select("qid", "vid", _squared_distance(F.col("v"), F.col("other")).alias("d2")))
+        _nearest(measured, n).write.parquet(f"{work}/round-{number}")
+        near_vectors = spark.read.parquet(f"{work}/round-{number}")
     # Candidate tracks per query vector: its own other copies at distance 0, then members of near vectors.
     own = member_ids.select(F.col("vid").alias("qid"), "track_id", F.lit(0.0).alias("d2"))
     others = near_vectors.join(member_ids, "vid").select("qid", "track_id", "d2")

@@ -163,7 +163,9 @@ def approximate_track_neighbors(spark: SparkSession, folder: str, n: int = N) ->
     from tunelake.operators.neighbors import approximate_neighbors
 
     scaled, _ = PF.scaled_tracks(spark, folder)
-    return approximate_neighbors(scaled, "scaled", n)
+    stored = f"{new_run_dir(spark, 'scaled-tracks')}/scaled"
+    scaled.write.parquet(stored)
+    return approximate_neighbors(spark.read.parquet(stored), "scaled", n)
 
 
 # Reference SQL for the list queries, over the tables plus an ``assignments``
