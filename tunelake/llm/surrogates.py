@@ -21,18 +21,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.llm.columns import in_steps, map_text, texts
-
-#: Given names by script and gender; a surrogate comes from the same list.
-GIVEN_NAMES = {
-    "latin, female": "Alice Anna Clara Emma Eva Julia Laura Lena Lucia Maria Marie Mary Nina Olivia Paula Sarah Sofia Susan",
-    "latin, male": "Adam Carlos Daniel David Felix Hans Jack James John Jorge Karl Louis Lucas Michael Paul Peter Robert Thomas",
-    "cyrillic, female": "Анна Вера Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    "cyrillic, male": "Александр Алексей Андрей Борис Дмитрий Иван Михаил Николай Павел Сергей",
-    "greek, female": "Άννα Ελένη Κατερίνα Μαρία Σοφία",
-    "greek, male": "Γιώργος Δημήτρης Κώστας Νίκος Πέτρος",
-}
-#: Words before a surname; they stay.
-TITLES = {"Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Señor", "Señora", "Господин", "Госпожа", "Κύριος", "Κυρία"}
+from tunelake.llm.given_names import ALSO_WORDS, GIVEN_NAMES
+
+#: Each given name's list, and its place there.
+_GIVEN = {name: (kind, names, i) for kind, names in ((kind, names.split()) for kind, names in GIVEN_NAMES.items())
+          for i, name in enumerate(names)}
+#: Words before a name; they stay.
+TITLES = set("""
+    Mr Mrs Ms Miss Mx Dr Prof Professor Doctor Herr Herrn Frau Mme Mlle Madame Monsieur Señor Señora Señorita Sr Sra Srta Don Doña
+    Господин Госпожа Κύριος Κυρία Κύριε""".split())
+#: Words of address before a name; they stay.
+GREETINGS = set("""
+    Dear Hi Hello Hey Liebe Lieber Hallo Cher Chère Bonjour Salut Hola Estimado Estimada Querido Querida
+    Уважаемый Уважаемая Дорогой Дорогая Здравствуйте Привет Αγαπητέ Αγαπητή""".split())
+#: Capitalised words that are no part of a name, even next to one.
+NO_NAMES = set("""
+    A All An And Any Are As At Be But By Can Did Do Does For From Had Has Have He Her His How I If In Into Is It Its My No Not Now Of On Or Our Out She
+    So That The Their Then There These They This Those To Today Up Was We Were What When Where Which Who Why With You Your
+    Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February March July September October November December
+    Aber Als Am An Auch Auf Aus Bei Da Das Dem Den Der Des Die Ein Eine Er Es Für Hat Ich Ihr Im In Ist Mit Nach Nicht Noch Oder Sie Sind Und Von War Was Wenn Wer Wie Wir Zu
+    Au Aux Avec Ce Ces Cette Dans De Des Du Elle Elles En Est Et Il Ils Je La Le Les Leur Mais Nous On Ou Par Pas Pour Que Qui Sa Se Ses Son Sur Un Une Vous
+    Al Con Cuando Del El Ella Ellos Era Es Esta Este La Las Lo Los Más No Nos Para Pero Por Porque Que Se Si Su Sus También Un Una Y Yo
+    В Во Вы Да Для Его Если За И Из К Как Когда Мы На Не Но Он Она Они От По С Со Так То Ты Что Это Я
+    Αν Από Αυτή Αυτό Αυτός Για Δεν Εγώ Η Και Με Να Ο Οι Όταν Σε Στη Στην Στο Τα Την Της Το Τον Του
+    Colleague Colleagues Customer Editor Everybody Everyone Friend Friends Guys Madam Sir Sirs Students Team World Damen Herren Kollegen Kunden Welt
+    Regards Sincerely Thanks""".split())
 #: Character classes; a character is exchanged within its class.
 CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
            "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕЁИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ",
@@ -49,7 +62,20 @@ _NUMBER = re.compile(rf"(?<![\w.])(?=[\d+(])(?:{_IP}|{_SSN}|{_CARD}|{_PHONE})")
 _SECRET = re.compile(
     r"(?<!\w)(?:(?P<prefix>AKIA|gh[pousr]_|sk-|xox[abp]-)[\w-]{16,}|[0-9a-f]{32,}(?!\w)"
     r"|(?P<name>(?i:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?)[^\s\"']{6,})")
-_NAMES = re.compile(r"\b[A-ZÀ-ÞΆ-ΫЀ-Я][\w'’-]+(?:\.? [A-ZÀ-ÞΆ-ΫЀ-Я][\w'’-]+)*")
+_CAPITALS = "A-ZÀ-ÖØ-ÞΆ-ΏΑ-ΫЀ-Я" + "".join(c for c in map(chr, range(0x100, 0x250)) if c.isupper())
+_PARTICLE = r"(?:(?:van|von|de)(?: (?:de[rnm]?|la|las|los))?|del|della|di|da|dos|du|bin|ibn|ter|ten) "
+_NAMES = re.compile(rf"\b[{_CAPITALS}][\w'’-]*(?:\.? (?:{_PARTICLE})?[{_CAPITALS}][\w'’-]*)*")
+_WORD = re.compile(rf"(?<![\w'’-])[{_CAPITALS}][\w'’-]*")
+_POSSESSIVE = re.compile(r"['’][sS]?$")
+#: What stands right before the name of who signs or introduces themselves, in lower case.
+CLOSINGS = ["regards", "wishes", "sincerely", "faithfully", "truly", "cheers", "thanks", "thank you", "grüßen", "grüße", "gruß",
+            "cordialement", "salutations", "atentamente", "saludos", "с уважением", "με εκτίμηση"]
+INTRODUCTIONS = ["my name is", "ich heiße", "mein name ist", "je m'appelle", "me llamo", "mi nombre es", "меня зовут", "με λένε"]
+_SIGNS = re.compile(rf"(?i:{'|'.join(CLOSINGS)})[,.!]?[^\S\n]*\n\s*|(?i:{'|'.join(INTRODUCTIONS)}) ")
+#: Words before a month or place that is also a given name.
+_WHEN_OR_WHERE = re.compile(r"\b(?i:in|since|last|next|this|early|late|until|during|every|im|seit|en|depuis|desde|в) $")
+#: Words of a name that follow a title, greeting or given name, at most.
+_MORE_NAMES = 3
 
 
 def keyed_exchange(value: int, size: int, key: bytes) -> int:
@@ -106,13 +132,35 @@ def _check_digit(body: str) -> int:
     return -sum(d - 9 if d > 9 else d for d in doubled) % 10
 
 
+def as_name(word: str) -> str:
+    """A word in capitals as names are written otherwise."""
+    return word.title() if len(word) > 1 and word.isupper() else word
+
+
+@lru_cache(maxsize=1 << 16)
+def name_and_role(word: str) -> tuple[int, str, str]:
+    """Length without a possessive ending, usual spelling, and what the word tells about names.
+
+    A ``sign`` has a name after it, ``none`` is never part of one, ``given`` is
+    a given name, ``word`` one that is also an ordinary word.
+    """
+    word = _POSSESSIVE.sub("", word)
+    name = as_name(word)
+    if name in TITLES or name in GREETINGS:
+        return len(word), name, "sign"
+    if name in NO_NAMES:
+        return len(word), name, "none"
+    if all(part in _GIVEN for part in name.split("-")):
+        return len(word), name, "word" if name in ALSO_WORDS else "given"
+    return len(word), name, ""
+
+
 class Surrogates:
     """The surrogate of every kind of entity under one key."""
 
     def __init__(self, key: bytes):
         self.keys = {kind: blake2b(kind.encode(), key=key[:64], digest_size=32).digest()
                      for kind in ("email", "domain", "ip", "card", "phone", "ssn", "secret", "surname", *GIVEN_NAMES)}
-        self.given = {name: (kind, names.split(), i) for kind, names in GIVEN_NAMES.items() for i, name in enumerate(names.split())}
 
     def email(self, text: str) -> str:
         local, _, domain = text.lower().partition("@")
@@ -147,26 +195,69 @@ class Surrogates:
         return text[:start] + exchange(text[start:], self.keys["secret"], lambda _, c: _HEX if hexadecimal else _CLASS_OF.get(c))
 
     def given_name(self, text: str) -> str:
-        kind, names, i = self.given[text]
-        return names[keyed_exchange(i, len(names), self.keys[kind])]
+        if "-" in text:
+            return "-".join(map(self.given_name, text.split("-")))
+        kind, names, i = _GIVEN[as_name(text)]
+        new = names[keyed_exchange(i, len(names), self.keys[kind])]
+        return new.upper() if text.isupper() else new
 
     def surname(self, text: str) -> str:
+        if len(text) > 1 and text.isupper():
+            return self.surname(as_name(text)).upper()
         return exchange(text, self.keys["surname"])
 
     def people(self, text: str) -> Iterator[tuple[int, int, str]]:
-        """Given names, the capitalised word after one or after a title, and that word wherever it stands again."""
-        words, surnames = [], set()
+        """Given names, names that the words around them tell, and all of these wherever they stand again.
+
+        A title, greeting, closing phrase or given name makes the capitalised
+        words after it names, up to the end of the sentence or a word that is
+        never one. Given names that are also ordinary words need such a sign or
+        a capitalised word after them.
+        """
+        small = text.lower()
+        signed = {m.end() for m in _SIGNS.finditer(text)} if any(sign in small for sign in CLOSINGS + INTRODUCTIONS) else ()
+        words, people = [], set()
         for run in _NAMES.finditer(text):
-            own = [(run.start() + w.start(), w[0]) for w in re.finditer(r"[\w'’-]+", run[0])]
+            first, found = run.start(), run[0]
+            if " " not in found and first not in signed:
+                words.append((first, found))
+                name, role = name_and_role(found)[1:]
+                if role == "given":
+                    people.add(name)
+                continue
+            own = [(first + w.start(), w[0]) for w in _WORD.finditer(found)]
             words += own
-            for (_, before), (_, word) in zip(own, own[1:]):
-                if (before in TITLES or before in self.given) and word not in self.given and word not in TITLES:
-                    surnames.add(word)
-        for start, word in words:
-            if word in self.given:
-                yield start, start + len(word), "given_name"
-            elif word in surnames:
-                yield start, start + len(word), "surname"
+            left = _MORE_NAMES if first in signed else 0
+            for k, (start, word) in enumerate(own):
+                length, name, role = name_and_role(word)
+                stop = text.startswith(".", start + length)
+                if role == "sign":
+                    left = _MORE_NAMES
+                    continue
+                if length == 1 and stop:
+                    continue  # an initial
+                if role == "none":
+                    left = 0
+                elif role == "given" or role == "word" and (left or not stop and self.names_someone(text, own, k)):
+                    people.add(name)
+                    left = _MORE_NAMES - 1
+                elif left:
+                    people.add(name)
+                    left -= 1
+                if stop:
+                    left = 0
+        if people:
+            for start, word in words:
+                length, name, role = name_and_role(word)
+                if name in people:
+                    yield start, start + length, "given_name" if role in ("given", "word") else "surname"
+
+    @staticmethod
+    def names_someone(text: str, run: list[tuple[int, str]], k: int) -> bool:
+        """Whether an ordinary word that is also a given name has a surname after it."""
+        start = run[k][0]
+        return (k + 1 < len(run) and name_and_role(run[k + 1][1])[2] not in ("none", "sign")
+                and not _WHEN_OR_WHERE.search(text, max(0, start - 8), start))
 
     def find(self, text: str) -> list[tuple[int, int, str]]:
         """Start, end and kind of all entities, in order and without overlaps."""
