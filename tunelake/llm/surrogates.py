@@ -56,12 +56,25 @@ _HEX = "0123456789abcdef"
 _EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})+")
 _IP = r"(?P<ip>(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?![\w.]*\d))"
 _CARD = r"(?P<card>\d(?:[ -]?\d){12,18}(?!\w))"
-_PHONE = r"(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\w)|\+\d{8,15}(?!\w))"
+_PHONE = (
+    r"(?P<phone>(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}|\+\d{8,15}"
+    # +33 1 23 45 67 89, +33 (0)1 23 45 67 89, +7 (495) 123-45-67
+    r"|\+(?=(?:[ ./()-]{0,2}\d){8})\d{1,3}[ .-]?(?:\(0\)[ .-]?)?(?:\(\d{1,5}\)|\d{1,4})(?:[ ./-]\d{2,4}){2,5}"
+    # 01 23 45 67 89, unless it stands in a longer row of numbers
+    r"|(?<!\d[ .-])0\d(?P<by>[ .-])\d\d(?:(?P=by)\d\d){3}(?![ .-]\d)"
+    # 044 123 45 67, 0470 12 34 56, 912 34 56 78, (495) 123-45-67
+    r"|(?:\(0\d{1,4}\)|0\d{1,3})[ /-]?\d{3}[ -]\d{2,3}[ -]\d\d|(?<!\d[ .-])(?:0\d|[6-9])\d\d(?:[ -]\d\d){3}(?![ .-]\d)"
+    r"|(?:[78][ -]?)?(?:\(\d{3}\)|\d{3})[ -]?\d{3}-\d\d-\d\d)(?!\w))")
+#: The end of a number with ten digits of its own, like (314) 555-6532.
+_AREA_AND_SEVEN = re.compile(r"(?<!\d)\d{3}\D+\d{3}\D?\d{4}$")
 _SSN = r"(?P<ssn>\d{3}-\d{2}-\d{4}(?!\w))"
 _NUMBER = re.compile(rf"(?<![\w.])(?=[\d+(])(?:{_IP}|{_SSN}|{_CARD}|{_PHONE})")
-_SECRET = re.compile(
-    r"(?<!\w)(?:(?P<prefix>AKIA|gh[pousr]_|sk-|xox[abp]-)[\w-]{16,}|[0-9a-f]{32,}(?!\w)"
-    r"|(?P<name>(?i:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?)[^\s\"']{6,})")
+_KEYWORDS = ["password", "passwd", "pwd", "secret", "token", "apikey", "api_key", "api-key"]
+_KEY = re.compile(r"(?<!\w)(?:(?P<prefix>AKIA|gh[pousr]_|sk-|xox[abp]-)[\w-]{16,}|[0-9a-f]{32,}(?!\w))")
+#: A value given to a name with a keyword in it: DB_PASSWORD=..., access_token: ..., "clientSecretKey": "...".
+_ASSIGNED = re.compile(
+    rf"(?P<name>(?i:{'|'.join(_KEYWORDS)})(?:[_-]\w{{1,40}}|[A-Z0-9]\w{{0,40}})?[\"']?\s*[=:]\s*)"
+    r"(?:(?P<quote>[\"'])(?:(?!(?P=quote))[^\n]){6,}|[^\s\"']{6,})")
 _CAPITALS = "A-ZÀ-ÖØ-ÞΆ-ΏΑ-ΫЀ-Я" + "".join(c for c in map(chr, range(0x100, 0x250)) if c.isupper())
 _PARTICLE = r"(?:(?:van|von|de)(?: (?:de[rnm]?|la|las|los))?|del|della|di|da|dos|du|bin|ibn|ter|ten) "
 _NAMES = re.compile(rf"\b[{_CAPITALS}][\w'’-]*(?:\.? (?:{_PARTICLE})?[{_CAPITALS}][\w'’-]*)*")
@@ -137,6 +150,15 @@ def as_name(word: str) -> str:
     return word.title() if len(word) > 1 and word.isupper() else word
 
 
+def own_number(text: str) -> str:
+    """The digits of a phone number that all its spellings share: without country code and leading zero."""
+    digits = re.sub(r"\D", "", text)
+    if text[0] == "+" and digits[0] not in "17" or digits[0] == "0":
+        if not _AREA_AND_SEVEN.search(text):
+            return digits[1:][-9:]
+    return digits[-10:]
+
+
 @lru_cache(maxsize=1 << 16)
 def name_and_role(word: str) -> tuple[int, str, str]:
     """Length without a possessive ending, usual spelling, and what the word tells about names.
@@ -180,17 +202,21 @@ class Surrogates:
         return _refill(text, body + str(last))
 
     def phone(self, text: str) -> str:
-        digits = re.sub(r"\D", "", text)
-        country, own = digits[:-10], digits[-10:]
-        leading = {0, 3} if len(own) == 10 else {0}
-        return _refill(text, country + exchange(own, self.keys["phone"], lambda i, c: "23456789" if i in leading and c in "23456789" else "0123456789"))
+        digits, own = re.sub(r"\D", "", text), own_number(text)
+
+        def kept_range(i: int, c: str) -> str:
+            if len(own) == 10:
+                return "23456789" if i in (0, 3) and c in "23456789" else "0123456789"
+            return "0123456789" if i else "0" if c == "0" else "123456789"
+
+        return _refill(text, digits[: -len(own)] + exchange(own, self.keys["phone"], kept_range))
 
     def ssn(self, text: str) -> str:
         return exchange(text, self.keys["ssn"])
 
     def secret(self, text: str) -> str:
-        found = _SECRET.match(text)
-        start = len(found["prefix"] or found["name"] or "")
+        assigned = _ASSIGNED.match(text)
+        start = len(assigned["name"] + (assigned["quote"] or "")) if assigned else len(_KEY.match(text)["prefix"] or "")
         hexadecimal = not text[start:].strip(_HEX)
         return text[:start] + exchange(text[start:], self.keys["secret"], lambda _, c: _HEX if hexadecimal else _CLASS_OF.get(c))
 
@@ -262,7 +288,10 @@ class Surrogates:
     def find(self, text: str) -> list[tuple[int, int, str]]:
         """Start, end and kind of all entities, in order and without overlaps."""
         found = [(m.start(), m.end(), "email") for m in _EMAIL.finditer(text)] if "@" in text else []
-        found += [(m.start(), m.end(), "secret") for m in _SECRET.finditer(text)]
+        found += [(m.start(), m.end(), "secret") for m in _KEY.finditer(text)]
+        small = text.lower()
+        if any(word in small for word in _KEYWORDS):
+            found += [(m.start(), m.end(), "secret") for m in _ASSIGNED.finditer(text)]
         found += [(m.start(), m.end(), m.lastgroup) for m in _NUMBER.finditer(text)]
         found += self.people(text)
         order = {"email": 0, "secret": 1}
@@ -291,7 +320,7 @@ def _surrogates(key: bytes) -> Surrogates:
 
 def same_entity(kind: str, text: str) -> str:
     """What all spellings of one entity have in common."""
-    return re.sub(r"\D", "", text)[-10:] if kind == "phone" else re.sub(r"\D", "", text) if kind == "card" else text.lower() if kind == "email" else text
+    return own_number(text) if kind == "phone" else re.sub(r"\D", "", text) if kind == "card" else text.lower() if kind == "email" else text
 
 
 def clashing_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
