@@ -38,16 +38,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once.
+    """Keep one row of each near-duplicate group: the one with the smallest id, then text digest.
 
-    Documents without an id cannot be told apart by it: they are kept if one of
-    them is in a group without ids.
+    Rows without an id come after all others, so one of them is kept only if
+    its group has no ids.
     """
-    groups = near_duplicate_groups(docs, words=3, radius=3)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    docs = docs.select(COLUMNS)
-    kept = docs.join(kept.withColumnRenamed("doc_id", "kept_id"), docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
-    return kept.withColumn("digest", F.xxhash64("text")).dropDuplicates(["doc_id", "digest"]).drop("digest")
+    docs = docs.select(COLUMNS).withColumn("row", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("digest")))
+    groups = near_duplicate_groups(docs.select(F.col("row").alias("doc_id"), "text"), words=3, radius=3)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("row")).distinct()
+    return docs.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(COLUMNS)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
