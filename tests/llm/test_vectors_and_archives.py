@@ -81,3 +81,15 @@ def test_archives_give_back_what_was_written(spark, scratch):
     some = warc.read_records(index.where("url = 'http://b.example/'"), scratch).collect()
     assert [r["page_id"] for r in some] == [4]
     assert warc.read_records(index.where("false"), scratch).count() == 0
+
+
+def test_no_pair_near_the_threshold_is_missed(spark):
+    rng = np.random.default_rng(4)
+    first, other = rng.standard_normal((2, 8_000, 48))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (other * first).sum(axis=1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    second = 0.901 * first + np.sqrt(1 - 0.901**2) * other
+    rows = [(i, v) for i, v in enumerate(np.concatenate([first, second]).tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert embedding_dedup.near_duplicate_embeddings(table).where("n_links = 0").count() == 0

@@ -114,7 +114,7 @@ def cell_links(units: DataFrame, dimensions: int, threshold: float) -> DataFrame
     return map_text(units.repartition("unit").sortWithinPartitions("unit"), compare, "vec_id long, links long, root long")
 
 
-def near_duplicate_embeddings(data: DataFrame, threshold: float = 0.9, missed: float = 0.001,
+def near_duplicate_embeddings(data: DataFrame, threshold: float = 0.9, missed: float = 1e-6,
                               id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Link vectors with a cosine of at least ``threshold`` and name their components.
 
