@@ -12,17 +12,15 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tiktoken import Encoding
 
 from tunelake.llm.columns import in_steps, map_text, texts
-from tunelake.llm.vocabulary import SPLIT_PATTERN, byte_letters, read_byte_level
+from tunelake.llm.id_encoder import id_encoder
 from tunelake.session import new_run_dir
 
 CAPACITY = 2048
@@ -77,15 +75,6 @@ def plan_windows(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return rows
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str) -> Encoding:
-    """The vocabulary as a rank encoder; a task's process keeps it."""
-    data, letters = read_byte_level(path), byte_letters()
-    special = {token["content"]: token["id"] for token in data["added_tokens"]}
-    ranks = {bytes(letters[c] for c in piece): i for piece, i in data["model"]["vocab"].items() if piece not in special}
-    return Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-
-
 def document_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) -> DataFrame:
     """Cut each document's ids into full windows and a rest.
 
@@ -93,13 +82,13 @@ def document_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int
     """
 
     def kernel(batches):
-        encoder, task, seen = _encoder(vocabulary), TaskContext.get().partitionId(), Counter()
+        encoder, task, seen = id_encoder(vocabulary), TaskContext.get().partitionId(), Counter()
         end = np.array([end_id], "<u4").tobytes()
         names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "place"]
         for batch in in_steps(batches, "text"):
             row, out = [], []
             for i, text in enumerate(texts(batch, "text")):
-                ids = encoder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end
+                ids = encoder.encode(text).tobytes() + end
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
                     part = ids[4 * start : 4 * (start + capacity)]

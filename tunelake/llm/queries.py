@@ -15,10 +15,14 @@ from tunelake.llm.columns import held_out
 from tunelake.llm.embedding_dedup import near_duplicate_embeddings
 from tunelake.llm.neighbors import nearest_neighbors
 from tunelake.llm.packing import pack_documents
+from tunelake.llm.resampling import importance_ranks
 from tunelake.llm.sentencepiece_codec import decode_documents, encode_documents
 from tunelake.llm.simhash import near_duplicate_groups
 from tunelake.llm.token_counts import token_counts
+from tunelake.llm.token_files import read_token_files, with_start, write_token_files
+from tunelake.llm.vector_codes import codebook_digest, compress_vectors
 from tunelake.llm.vocabulary import tokenizer_path
+from tunelake.session import broadcast_if_small, new_run_dir
 from tunelake.sources.tables import table_path
 
 #: Tokens that a model reads at once; longer documents are marked.
@@ -97,3 +101,27 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def document_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced, and the kinds of what was replaced."""
     return surrogates.replace_entities(_read(spark, folder, "documents").select("doc_id", "text"), surrogate_key())
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as a code of four bytes, with its error and that of all vectors of its label."""
+    codes, books = compress_vectors(_read(spark, folder, "embeddings"), keep=("label",))
+    path = new_run_dir(spark, "vector-codes")
+    codes.write.parquet(path)
+    codes = spark.read.parquet(path)
+    totals = broadcast_if_small(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), 1_000_000)
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all documents that resembles the benchmark texts most, with every document's weight."""
+    return importance_ranks(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), percent=10)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ids of all documents to token files and report what the files hold."""
+    files = new_run_dir(spark, "token-files")
+    index = write_token_files(_read(spark, folder, "documents"), files, tokenizer_path("byte_bpe_50k.json"), end_id=2)
+    stored = read_token_files(with_start(index), files)
+    return stored.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

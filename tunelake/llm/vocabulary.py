@@ -10,10 +10,10 @@ from collections.abc import Callable
 import regex
 
 #: A text's blanks, as the vocabulary's split pattern understands them.
-_BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The split pattern of byte-level BPE: contractions, words, numbers, marks and blanks.
-SPLIT_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_BLANK}\p{{L}}\p{{N}}]+"
-                 rf"|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
+SPLIT_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{BLANK}\p{{L}}\p{{N}}]+"
+                 rf"|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 _RUN_OF_BLANKS = re.compile(r" \s|\s ")
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
