@@ -117,6 +117,14 @@ def recommend_for_users(listeners: DataFrame, assignments: DataFrame, tracks: Da
     return candidates.join(owned.distinct(), ["email", "track_id"], "left_anti")
 
 
+def recommend_beside_owned(owned: DataFrame, assignments: DataFrame, n: int = 10) -> DataFrame:
+    """``email, track_id``: the lists of the clusters of all tracks in ``owned`` (``email, track_id``), minus those tracks."""
+    owned = owned.where("track_id IS NOT NULL").distinct()
+    clusters = owned.join(assignments.select("track_id", "cluster"), "track_id").select("email", "cluster").distinct()
+    lists = broadcast_if_small(cluster_top_n(assignments, n).select("cluster", "track_id"), MAX_BROADCAST_ROWS)
+    return clusters.join(lists, "cluster").select("email", "track_id").join(owned, ["email", "track_id"], "left_anti")
+
+
 def library_parse_rejects(listeners: DataFrame, tracks: DataFrame) -> DataFrame:
     """``_id, pos, song, reason``: songs with no id ('no_id') or an unknown id ('unknown_track')."""
     songs = library_songs(listeners).select("_id", F.col("pos").cast("int").alias("pos"), "song",

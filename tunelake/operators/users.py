@@ -105,16 +105,13 @@ def library_appends(owners: DataFrame, changes: DataFrame, order_col: str = "seq
     ``email, op, song, <order_col>`` with ``op`` 'play' or 'add'. Returns
     ``_id, email, pos, song`` for the appended entries only.
     """
-    known = changes.join(owners.select("email", "_id", F.size("music").alias("_base")), "email")
-    first = known.groupBy("email", "song").agg(F.min(order_col).alias("_first"))
-    had = library_songs(owners).select("email", "song").distinct().withColumn("_had", F.lit(True))
-    marked = known.join(first, ["email", "song"]).join(had, ["email", "song"], "left")
-    kept = marked.filter(
-        (F.col("op") == "add")
-        | ((F.col("op") == "play") & (F.col(order_col) == F.col("_first")) & F.col("_had").isNull())
-    )
-    placed = positions_within_groups(kept.select("_id", "email", "song", order_col, "_base"),
-                                     ["_id"], [order_col], out="_k")
+    # A play counts if it is the first change of its song: one row for each email and song is left before any join.
+    first = changes.groupBy("email", "song").agg(F.min_by("op", order_col).alias("op"), F.min(order_col).alias(order_col))
+    had = library_songs(owners).select("email", "song").distinct()
+    plays = first.where("op = 'play'").join(had, ["email", "song"], "left_anti")
+    kept = plays.select("email", "song", order_col).unionByName(changes.where("op = 'add'").select("email", "song", order_col))
+    known = kept.join(owners.select("email", "_id", F.size("music").alias("_base")), "email")
+    placed = positions_within_groups(known, ["_id"], [order_col], out="_k")
     return placed.select("_id", "email", (F.col("_base") + F.col("_k")).cast("int").alias("pos"), "song")
 
 
@@ -137,7 +134,7 @@ def orphan_changes(genre_changes: DataFrame, library_changes: DataFrame, known_e
     """``source, seq, email, reason`` for changes with no email or an unknown one."""
     known = known_emails.select("email").filter(F.col("email").isNotNull()).distinct()
     both = (
-        genre_changes.select(F.lit("genre").alias("source"), "seq", "email")
+        distinct_changes(genre_changes).select(F.lit("genre").alias("source"), "seq", "email")
         .unionByName(distinct_changes(library_changes).select(F.lit("library").alias("source"), "seq", "email"))
     )
     no_email = both.filter(F.col("email").isNull()).withColumn("reason", F.lit("no_email"))

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunelake.functions import parsing as P
-from tunelake.operators.recommend import cluster_top_n, first_document_per_email, library_songs
-from tunelake.operators.users import library_appends
+from tunelake.operators.recommend import cluster_top_n, first_document_per_email, recommend_beside_owned
 from tunelake.schemas import PLAY_LOG
 from tunelake.session import broadcast_if_small
+from tunelake.sources.listener_store import ListenerStore
 from tunelake.streaming.batches import read_batches, run_available, write_batch
 
 PLAY_COLUMNS = ["topic", "partition", "offset", "email", "song", "timestamp"]
@@ -88,11 +88,6 @@ REJECTS_SCHEMA = T.StructType([
     T.StructField("offset", T.LongType()), T.StructField("reason", T.StringType()),
     T.StructField("value", T.BinaryType()),
 ])
-LAST_PLAY_SCHEMA = T.StructType([
-    T.StructField("email", T.StringType()), T.StructField("offset", T.LongType()),
-    T.StructField("song", T.StringType()),
-])
-FIRST_PLAY_SCHEMA = LAST_PLAY_SCHEMA
 RECS_SCHEMA = T.StructType([
     T.StructField("email", T.StringType()), T.StructField("rank", T.IntegerType()),
     T.StructField("track_id", T.LongType()),
@@ -128,73 +123,61 @@ def consumed_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     return rejects.select("partition", "offset", "reason", "value")
 
 
-# ------------------------------------------------------------------ last play per listener
+# ------------------------------------------------------------------ plays into the listener store
 
-def _last_play_in_batch(plays: DataFrame) -> DataFrame:
-    return plays.groupBy("email").agg(
-        F.max("offset").alias("offset"), F.max_by("song", "offset").alias("song"))
+def store_plays(spark: SparkSession, source: str, store: ListenerStore, out_dir: str, checkpoint: str, **read_options) -> None:
+    """Merge every micro-batch of plays into the listener store; records that don't decode go to ``rejects``."""
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(play_rejects(batch), out_dir, "rejects", batch_id)
+        store.add_plays(decoded_plays(batch))
+        batch.unpersist()
 
-def current_last_plays(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Merge-on-read of the last-play log: each email's record with the greatest offset."""
-    log = read_batches(spark, out_dir, "last_play", LAST_PLAY_SCHEMA)
-    return _last_play_in_batch(log)
+    run_available(read_play_stream(spark, source, **read_options), handle, checkpoint)
 
 
 def play_event_stream(spark: SparkSession, source: str, listeners: DataFrame, out_dir: str, checkpoint: str,
                       **read_options) -> DataFrame:
     """Keep each known listener's last played song as their recommendations.
 
-    Each micro-batch writes its rejects and, per known email, its last play; the
-    listener store's recommendations are the merge of that log. Returns
-    ``_id, email, recommendations`` for listeners with an accepted play.
+    The listener store of ``out_dir`` starts with ``listeners`` on the first
+    run. Returns ``_id, email, recommendations`` for listeners with an accepted
+    play.
     """
-    owners = first_document_per_email(listeners.select("_id", "email"))
-    stream = read_play_stream(spark, source, **read_options)
+    store = ListenerStore(spark, f"{out_dir}/listeners", listeners)
+    store_plays(spark, source, store, out_dir, checkpoint, **read_options)
+    return store.last_songs()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(play_rejects(batch), out_dir, "rejects", batch_id)
-        plays = decoded_plays(batch).join(owners.select("email"), "email", "left_semi")
-        write_batch(_last_play_in_batch(plays), out_dir, "last_play", batch_id)
-        batch.unpersist()
-
-    run_available(stream, handle, checkpoint)
-    last = current_last_plays(spark, out_dir)
-    return owners.join(last, "email").select("_id", "email", F.array("song").alias("recommendations"))
-
-
-# ------------------------------------------------------------------ libraries from plays
 
 def stream_library_updates(spark: SparkSession, source: str, listeners: DataFrame, out_dir: str, checkpoint: str,
                            **read_options) -> DataFrame:
     """Append each newly played song to the listener's library, in offset order.
 
-    Each micro-batch logs, per known (email, song), its first offset; the final
-    libraries are the stored ones plus the logged songs they lacked. Returns
-    ``_id, pos, song`` for every listener document.
+    The listener store of ``out_dir`` starts with ``listeners`` on the first
+    run. Returns ``_id, pos, song`` for every listener document.
     """
-    owners = first_document_per_email(listeners.select("_id", "email", "music"))
-    stream = read_play_stream(spark, source, **read_options)
+    store = ListenerStore(spark, f"{out_dir}/listeners", listeners)
+    store_plays(spark, source, store, out_dir, checkpoint, **read_options)
+    return store.libraries().select("_id", "pos", "song")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(play_rejects(batch), out_dir, "rejects", batch_id)
-        plays = decoded_plays(batch).join(owners.select("email"), "email", "left_semi")
-        first = plays.groupBy("email", "song").agg(F.min("offset").alias("offset"))
-        write_batch(first.select("email", "offset", "song"), out_dir, "first_play", batch_id)
-        batch.unpersist()
 
-    run_available(stream, handle, checkpoint)
-    return libraries_with_plays(spark, listeners, owners, out_dir)
+def activity_recommendations(spark: SparkSession, source: str, listeners: DataFrame, assignments: DataFrame, out_dir: str,
+                             n: int = 10, **read_options) -> DataFrame:
+    """Add the plays since the last run to the listener store, and recommend from all stored libraries.
 
-
-def libraries_with_plays(spark: SparkSession, listeners: DataFrame, owners: DataFrame, out_dir: str) -> DataFrame:
-    log = read_batches(spark, out_dir, "first_play", FIRST_PLAY_SCHEMA)
-    first = log.groupBy("email", "song").agg(F.min("offset").alias("offset")).withColumn("op", F.lit("play"))
-    appended = library_appends(owners, first, "offset")
-    before = library_songs(listeners).select("_id", F.col("pos").cast("int").alias("pos"), "song")
-    return before.unionByName(appended.select("_id", "pos", "song"))
+    Store, checkpoint and the recommendations of each run are kept below
+    ``out_dir``; a run without new plays changes none of them. Every track that
+    a library names, by file name or as 'Song 17', stands for its cluster in
+    ``assignments`` (``track_id, cluster``). Returns ``email, track_id``.
+    """
+    store = ListenerStore(spark, f"{out_dir}/listeners", listeners)
+    store_plays(spark, source, store, out_dir, f"{out_dir}/checkpoint", **read_options)
+    songs = store.libraries().join(store.owners().select("_id"), "_id", "left_semi")
+    named = songs.select("email", F.coalesce(P.song_track_id("song"), played_track_id("song")).alias("track_id"))
+    target = f"{out_dir}/recommendations/version={store.version}"
+    recommend_beside_owned(named, assignments, n).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 # ------------------------------------------------------------------ recommendations from the last play
