@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # ASCII digits only: track keys such as '000017' are ids, '17_v2' is not.
 DIGITS_ONLY = r"^[0-9]+\z"
+# A file name (it may hold line ends) and its last extension.
+WITH_EXTENSION = r"(?s)^(.+)\.[^.]*\z"
 # A decimal or exponent number, as written by Python and Java formatters.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Not-a-number and infinities, with an optional sign, in any case.
@@ -46,7 +48,7 @@ def file_name(path) -> Column:
 def strip_extension(name) -> Column:
     """File name without its last extension ('take3000044.b.wav' -> 'take3000044.b')."""
     n = col_of(name)
-    return F.when(n.rlike(r"^.+\.[^.]*$"), F.regexp_extract(n, r"^(.+)\.[^.]*$", 1)).otherwise(n)
+    return F.when(n.rlike(WITH_EXTENSION), F.regexp_extract(n, WITH_EXTENSION, 1)).otherwise(n)
 
 
 def track_key_of_path(path) -> Column:

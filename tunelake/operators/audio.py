@@ -2,20 +2,24 @@
 
 Selection and listing are plain column filters over the file listing (the
 binary content is never read for them). Decoding and feature extraction run
-per clip in ``mapInPandas`` tasks: only ``path`` and ``content`` cross into
-Python, no shuffle is involved, and a file that fails yields an error row
-instead of failing the task.
+per clip in Arrow tasks: only ``path`` and ``content`` cross into Python, no
+shuffle is involved, and a file that fails yields an error row instead of
+failing the task.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tunelake.functions import audio_dsp as dsp
 from tunelake.functions import parsing as P
@@ -24,8 +28,6 @@ from tunelake.session import ship_package
 
 DEFAULT_ROOT = "/corpus"
 DEFAULT_SUFFIX = ".wav"
-# Decoded clips are megabytes each, so Arrow batches for the clip stages stay small.
-CLIP_BATCH_ROWS = 16
 
 
 def select_audio_files(files: DataFrame, root: str = DEFAULT_ROOT, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
@@ -61,128 +63,111 @@ def sample_corpus(files: DataFrame, fraction: float = 0.1, seed: int = 42, root:
     return scan_audio_files(files, root, suffix).filter(u < F.lit(fraction))
 
 
-def _small_arrow_batches(df: DataFrame) -> None:
-    conf = df.sparkSession.conf
-    current = int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current > CLIP_BATCH_ROWS:
-        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(CLIP_BATCH_ROWS))
+def read_file(path: str) -> bytes:
+    """The content of a file, from a task."""
+    store, name = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+    with store.open_input_stream(name, compression=None) as file:
+        return file.read()
 
 
-def _per_clip(files: DataFrame, fn: Callable[[str, bytes], list[dict]], schema: T.StructType) -> DataFrame:
-    """Run ``fn(path, content)`` for every file in Arrow-batched tasks."""
-    names = [f.name for f in schema.fields]
+def _per_clip(files: DataFrame, columns: Callable[[Callable[[], bytes | None]], list | None], schema: str) -> DataFrame:
+    """``path`` of every file, repeated over the rows of what ``columns(read)`` gives, and these columns.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    ``read`` gives the file's content: the ``content`` column or, without one,
+    what the task reads from ``location``. Spark bounds the batches that reach
+    Python by bytes, and each file leaves as a batch of its own.
+    """
+    target = to_arrow_schema(T.StructType.fromDDL(schema))
+    stored = "content" in files.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                rows = fn(path, content)
-                if rows:
-                    yield pd.DataFrame(rows, columns=names)
+            for path, source in zip(*batch.columns):
+                found = columns(source.as_py if stored else partial(read_file, source.as_py()))
+                if found:
+                    values = [value if isinstance(value, pa.Array) else pa.array(value, field.type)
+                              for value, field in zip(found, list(target)[1:])]
+                    yield pa.RecordBatch.from_arrays([pa.repeat(path, len(values[0])), *values], names=target.names)
 
-    _small_arrow_batches(files)
     ship_package(files.sparkSession)
-    return files.select("path", "content").mapInPandas(run, schema)
+    return files.select("path", "content" if stored else "location").mapInArrow(run, schema)
 
 
 def _error_text(err: Exception) -> str:
     return f"{type(err).__name__}: {err}"
 
 
-CLIP_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("sample_rate", T.IntegerType()),
-    T.StructField("n_samples", T.IntegerType()), T.StructField("samples", T.ArrayType(T.FloatType())),
-    T.StructField("error", T.StringType()),
-])
+def _rows(values: np.ndarray) -> pa.Array:
+    """A matrix as a list column."""
+    values = np.ascontiguousarray(values)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * values.shape[1], pa.int32()), pa.array(values.ravel()))
 
 
 def load_clips(files: DataFrame, decoder=None) -> DataFrame:
     """``path, sample_rate, n_samples, samples, error``: mono clips of at most 30 s at 22,050 Hz."""
 
-    def fn(path, raw):
+    def columns(read):
         try:
-            _, y = dsp.load_clip(bytes(raw) if raw is not None else None, decoder=decoder)
-            return [{"path": path, "sample_rate": dsp.TARGET_RATE, "n_samples": len(y),
-                     "samples": y.astype(np.float32), "error": None}]
+            y = dsp.load_clip(read(), decoder=decoder)[1]
+            return [[dsp.TARGET_RATE], [len(y)], _rows(y.astype(np.float32)[None]), [None]]
         except Exception as err:
-            return [{"path": path, "sample_rate": None, "n_samples": None, "samples": None,
-                     "error": _error_text(err)}]
-
-    return _per_clip(files, fn, CLIP_SCHEMA)
-
+            return [[None], [None], [None], [_error_text(err)]]
 
-PROPERTIES_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("sample_rate", T.IntegerType()),
-    T.StructField("channels", T.IntegerType()), T.StructField("frames", T.LongType()),
-    T.StructField("seconds", T.DoubleType()), T.StructField("truncated", T.BooleanType()),
-])
+    return _per_clip(files, columns, "path string, sample_rate int, n_samples int, samples array<float>, error string")
 
 
 def clip_properties(files: DataFrame) -> DataFrame:
     """Header facts of each decodable file (no samples are decoded)."""
 
-    def fn(path, raw):
+    def columns(read):
         try:
-            info = dsp.parse_wav(bytes(raw) if raw is not None else None)
+            info = dsp.parse_wav(read())
         except Exception:
-            return []
+            return None
         seconds = info.frames / info.sample_rate
-        return [{"path": path, "sample_rate": info.sample_rate, "channels": info.channels, "frames": info.frames,
-                 "seconds": seconds, "truncated": seconds > dsp.MAX_SECONDS}]
+        return [[info.sample_rate], [info.channels], [info.frames], [seconds], [seconds > dsp.MAX_SECONDS]]
 
-    return _per_clip(files, fn, PROPERTIES_SCHEMA)
+    return _per_clip(files, columns, "path string, sample_rate int, channels int, frames long, seconds double, truncated boolean")
 
 
-def _frame_stage(files: DataFrame, value_name: str, value_type: T.DataType, compute, decoder=None) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("path", T.StringType()), T.StructField("frame", T.IntegerType()),
-        T.StructField(value_name, value_type),
-    ])
-
-    def fn(path, raw):
+def _frame_stage(files: DataFrame, value: str, compute: Callable[[np.ndarray], np.ndarray | pa.Array], decoder) -> DataFrame:
+    def columns(read):
         try:
-            _, y = dsp.load_clip(bytes(raw) if raw is not None else None, decoder=decoder)
+            y = dsp.load_clip(read(), decoder=decoder)[1]
         except Exception:
-            return []
+            return None
         values = compute(y)
-        return [{"path": path, "frame": i, value_name: v} for i, v in enumerate(values)]
+        return [np.arange(len(values), dtype=np.int32), values]
 
-    return _per_clip(files, fn, schema)
+    return _per_clip(files, columns, f"path string, frame int, {value}")
 
 
 def zero_crossing_rate(files: DataFrame, decoder=None) -> DataFrame:
     """``path, frame, rate`` per frame of every decodable clip."""
-    return _frame_stage(files, "rate", T.DoubleType(), lambda y: dsp.zero_crossing_rate(y).tolist(), decoder)
+    return _frame_stage(files, "rate double", dsp.zero_crossing_rate, decoder)
 
 
 def mfcc(files: DataFrame, decoder=None) -> DataFrame:
     """``path, frame, coefficients`` (13 per frame)."""
-    return _frame_stage(files, "coefficients", T.ArrayType(T.DoubleType()),
-                        lambda y: [list(r) for r in dsp.mfcc_from_magnitude(dsp.magnitude_spectrogram(y))], decoder)
+    return _frame_stage(files, "coefficients array<double>",
+                        lambda y: _rows(np.asarray(dsp.mfcc_from_magnitude(dsp.magnitude_spectrogram(y)), np.float64)), decoder)
 
 
 def spectral_centroid(files: DataFrame, decoder=None) -> DataFrame:
     """``path, frame, centroid_hz``."""
-    return _frame_stage(files, "centroid_hz", T.DoubleType(),
-                        lambda y: dsp.centroid_from_magnitude(dsp.magnitude_spectrogram(y)).tolist(), decoder)
-
-
-FEATURES_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("features", T.ArrayType(T.DoubleType())),
-    T.StructField("error", T.StringType()),
-])
+    return _frame_stage(files, "centroid_hz double", lambda y: dsp.centroid_from_magnitude(dsp.magnitude_spectrogram(y)), decoder)
 
 
 def extract_features(files: DataFrame, decoder=None) -> DataFrame:
     """``path, features, error``: the 15-number vector, or the reason the file failed."""
 
-    def fn(path, raw):
+    def columns(read):
         try:
-            _, y = dsp.load_clip(bytes(raw) if raw is not None else None, decoder=decoder)
-            return [{"path": path, "features": dsp.clip_features(y).tolist(), "error": None}]
+            return [_rows(np.asarray(dsp.clip_features(dsp.load_clip(read(), decoder=decoder)[1]), np.float64)[None]), [None]]
         except Exception as err:
-            return [{"path": path, "features": None, "error": _error_text(err)}]
+            return [[None], [_error_text(err)]]
 
-    return _per_clip(files, fn, FEATURES_SCHEMA)
+    return _per_clip(files, columns, "path string, features array<double>, error string")
 
 
 def feature_records(extracted: DataFrame, *keep: str) -> DataFrame:

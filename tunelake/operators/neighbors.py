@@ -71,13 +71,20 @@ def _sorted_pass(vectors: DataFrame, mean: np.ndarray, deviation: np.ndarray, tu
                 yield batch.assign(place=curve_places(np.stack(batch["v"]), mean, deviation, turn))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None  # the second half of each tile is also the first half of the next
+        half = tile // 2
+        before = rest = None  # each half tile is compared with itself and the one before
         for batch in batches:
-            for start in range(0, len(batch), tile // 2):
-                part = batch.iloc[start : start + tile // 2]
-                both = part if held is None else pd.concat([held, part])
-                yield nearest_in_tile(both["vid"].to_numpy(), np.stack(both["v"]), n)
-                held = both.iloc[-(tile // 2) :]
+            rest = batch if rest is None else pd.concat([rest, batch])
+            while len(rest) >= half:
+                part, rest = rest.iloc[:half], rest.iloc[half:]
+                yield tile_of(before, part)
+                before = part
+        if rest is not None and len(rest):
+            yield tile_of(before, rest)
+
+    def tile_of(before: pd.DataFrame | None, part: pd.DataFrame) -> pd.DataFrame:
+        both = part if before is None else pd.concat([before, part])
+        return nearest_in_tile(both["vid"].to_numpy(), np.stack(both["v"]), n)
 
     placed = vectors.mapInPandas(place, "vid long, v array<double>, place long")
     ranged = placed.repartitionByRange(tasks, "place", "vid")

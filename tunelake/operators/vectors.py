@@ -232,6 +232,22 @@ def raw_projection(scaler: StandardScaler, model: PCAModel, col: str) -> Column:
     return sql_array(out)
 
 
+REDUCTION = "mean array<double>, std array<double>, components array<array<double>>, n long"
+
+
+def stored_reduction(spark, scaler: StandardScaler, model: PCAModel) -> DataFrame:
+    """The numbers that ``raw_projection`` needs, as a table of one row."""
+    return spark.createDataFrame([(scaler.mean, scaler.std, model.components, model.n)], REDUCTION)
+
+
+def load_reduction(stored: DataFrame) -> tuple[StandardScaler, PCAModel] | None:
+    """What ``stored_reduction`` stored; nothing for an empty table."""
+    row = stored.first()
+    if row is None:
+        return None
+    return StandardScaler(row["mean"], row["std"], row["n"]), PCAModel([0.0] * len(row["mean"]), row["components"], [], row["n"])
+
+
 def reduce_pca_grouped(df: DataFrame, col: str, dims: int, by: str, k: int = 10, out: str | None = None) -> DataFrame:
     """Principal components fitted per group: one small moments row per group is
     decomposed in an Arrow task, and the loadings are joined back on ``by``."""
