@@ -65,6 +65,11 @@ def test_hit_rate(spark, fitted):
     compare(PR.recommendation_hit_rate(spark, folder, model_dir=model.out_dir), con, PR.HIT_RATE_SQL)
 
 
+def test_served_lists(spark, fitted):
+    folder, model, con = fitted
+    compare(PR.play_recommendation_history(spark, folder, model_dir=model.out_dir), con, PR.SERVED_LISTS_SQL)
+
+
 def test_stored_model_answers_without_a_fit(spark, fitted, monkeypatch):
     folder, model, con = fitted
     monkeypatch.setattr(C, "kmeans_fit", None)

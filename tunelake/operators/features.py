@@ -51,7 +51,8 @@ def _classified(snapshot: DataFrame, dims: int) -> DataFrame:
     inner = P.vector_inner_text("audio_features")
     staged = snapshot.select("_id", "track_id", "audio_features", inner.alias("_in"))
     parts = F.transform(F.split("_in", ","), lambda x: F.regexp_replace(x, P.OUTER_SPACE, ""))
-    finite = lambda x: x.rlike(P.DECIMAL_NUMBER) & (F.abs(x.try_cast("double")) < F.lit(float("inf")))
+    # Models read 32-bit numbers, so one beyond their range is as unusable as an infinite one.
+    finite = lambda x: x.rlike(P.DECIMAL_NUMBER) & (F.abs(x.try_cast("double")).cast("float") < F.lit(float("inf")))
     staged = staged.select(
         "_id", "track_id", "audio_features",
         F.when(F.coalesce(F.col("track_id").rlike(P.DIGITS_ONLY), F.lit(False)),

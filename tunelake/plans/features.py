@@ -131,7 +131,7 @@ parsed AS (
     WHEN NOT list_bool_and(list_transform(el, lambda e: regexp_full_match(e, '{DECIMAL_NUMBER_RE}')
                                   OR regexp_full_match(lower(e), '[+-]?(nan|inf|infinity)'))) THEN 'unparsable'
     WHEN NOT list_bool_and(list_transform(el, lambda e: regexp_full_match(e, '{DECIMAL_NUMBER_RE}')
-                                  AND isfinite(TRY_CAST(e AS DOUBLE)))) THEN 'not_finite'
+                                  AND isfinite(TRY_CAST(e AS FLOAT)))) THEN 'not_finite'
     WHEN len(el) <> 10 THEN 'wrong_length'
   END AS status
   FROM parsed

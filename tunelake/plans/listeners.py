@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions import parsing as P
 from tunelake.operators import users as U
+from tunelake.operators.listening import cohort_activity
 from tunelake.operators.recommend import first_document_per_email
 from tunelake.plans import features as PF
 from tunelake.session import new_run_dir
@@ -125,6 +126,11 @@ def play_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
         "partition", "offset", "reason", "value")
 
 
+def listener_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the listeners who first played in a week, how many still play in each later one."""
+    return cohort_activity(decoded_plays(read_table(spark, folder, "play_log")))
+
+
 def listener_snapshot_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The next listener snapshot: sign-ups, genre changes, library changes and plays.
 
@@ -251,6 +257,14 @@ PLAY_REJECTS_SQL = """SELECT DISTINCT "partition", "offset", reason, value FROM
     WHEN try(decode(value)) IS NULL THEN 'bad_value' END AS reason
   FROM play_log) WHERE reason IS NOT NULL"""
 
+RETENTION_SQL = f"""WITH {PF.DECODED_PLAYS_CTE},
+weeks AS (SELECT DISTINCT email, CAST(date_trunc('week', timezone('UTC', "timestamp")) AS DATE) AS week FROM ok_plays),
+members AS (SELECT email, min(week) AS cohort FROM weeks GROUP BY email),
+calendar AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week FROM weeks)
+SELECT m.cohort, c.week, count(DISTINCT m.email) AS started, count(DISTINCT w.email) AS active
+FROM members m JOIN calendar c ON c.week >= m.cohort LEFT JOIN weeks w ON w.email = m.email AND w.week = c.week
+GROUP BY m.cohort, c.week"""
+
 ORPHAN_CHANGES_SQL = f"""WITH {REGISTRATION_STATUS_CTE},
 known AS (
   SELECT email FROM listeners WHERE email IS NOT NULL

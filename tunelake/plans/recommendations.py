@@ -9,6 +9,7 @@ from tunelake.functions import parsing as P
 from tunelake.operators import listening as H
 from tunelake.operators import recommend as R
 from tunelake.operators.clustering import assign_clusters
+from tunelake.operators.preferences import fit_preferences, recommend_unheard
 from tunelake.plans import features as PF
 from tunelake.plans.features import DECODED_PLAYS_CTE, FEATURE_STATUS_CTE
 from tunelake.plans.clusters import TrackModel, track_model
@@ -85,6 +86,26 @@ def recommendation_hit_rate(spark: SparkSession, folder: str, cut_off: str = "20
     return H.hit_rate(plays, emails, track_model(spark, folder, model_dir).assignments, cut_off, n)
 
 
+def play_recommendation_history(spark: SparkSession, folder: str, n: int = N, model_dir: str | None = None) -> DataFrame:
+    """Per listener and day, the lists that their plays were answered with, and how often they changed."""
+    plays = distinct_records(decoded_plays(read_table(spark, folder, "play_log")))
+    emails = read_table(spark, folder, "listeners").select("email")
+    return H.served_lists(plays, emails, track_model(spark, folder, model_dir).assignments, n)
+
+
+def collaborative_recommendations(spark: SparkSession, folder: str, cut_off: str = "2026-04-13 00:00:00", n: int = N,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Tracks that each listener has not played, by tastes learned from all plays before ``cut_off`` (UTC).
+
+    The fitted model is written below ``out_dir``.
+    """
+    plays = distinct_records(decoded_plays(read_table(spark, folder, "play_log"))).where(
+        F.col("timestamp") < F.to_timestamp(F.lit(f"{cut_off}+00:00")))
+    counts = H.with_track_id(plays).groupBy("email", "track_id").agg(F.count(F.lit(1)).alias("plays"))
+    known = counts.join(read_table(spark, folder, "listeners").select("email").distinct(), "email", "left_semi")
+    return recommend_unheard(*fit_preferences(known, out_dir or new_run_dir(spark, "preferences")), n)
+
+
 def recommendation_file_names(spark: SparkSession, folder: str) -> DataFrame:
     """File names of the track ids named in listener libraries."""
     ids = R.library_track_ids(read_table(spark, folder, "listeners")).select("track_id")
@@ -185,6 +206,25 @@ seeds AS (
 SELECT s.seed_id, l.rank, l.track_id FROM seeds s JOIN assignments a ON s.seed_id = a.track_id
 JOIN lists l ON l.cluster = a.cluster"""
 
+SERVED_LISTS_SQL = f"""WITH {DECODED_PLAYS_CTE},
+lists AS (SELECT cluster, list(track_id ORDER BY track_id) AS ids FROM ({CLUSTER_LISTS_SQL}) GROUP BY cluster),
+plays AS (
+  SELECT DISTINCT "partition", "offset", email, CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+         CASE WHEN regexp_matches(song, '(?s)^.+\\.[^.]*$') THEN regexp_extract(song, '(?s)^(.+)\\.[^.]*$', 1) ELSE song END AS stem
+  FROM ok_plays WHERE email IN (SELECT email FROM listeners)
+), served AS (
+  SELECT p.*, COALESCE(l.ids, []) AS ids FROM plays p
+  LEFT JOIN assignments a ON a.track_id = CASE WHEN regexp_full_match(stem, '[0-9]+') THEN TRY_CAST(stem AS BIGINT) END
+  LEFT JOIN lists l ON l.cluster = a.cluster
+), compared AS (
+  SELECT *, lag(ids) OVER (PARTITION BY email ORDER BY "offset", "partition") AS before,
+         row_number() OVER (PARTITION BY email, day, ids ORDER BY "offset", "partition") AS nth FROM served
+)
+SELECT email, day, count(*) AS plays, count(*) FILTER (WHERE len(ids) = 0) AS empty_plays,
+       count(*) FILTER (WHERE ids <> before) AS changes,
+       list(ids ORDER BY "offset", "partition") FILTER (WHERE nth = 1) AS lists
+FROM compared GROUP BY email, day"""
+
 LIBRARY_CANDIDATES_SQL = f"""WITH {LIBRARY_ENTRIES_CTE}, lists AS ({CLUSTER_LISTS_SQL})
 SELECT e._id, e.pos, l.rank, l.track_id FROM entries e JOIN assignments a ON e.track_id = a.track_id
 JOIN lists l ON l.cluster = a.cluster"""

@@ -15,6 +15,7 @@ from tunelake.plans.listeners import OWNER_DOCUMENTS_CTE
 from tunelake.session import new_run_dir
 from tunelake.sources.tables import read_table, table_path
 from tunelake.streaming import plays as S
+from tunelake.streaming.top_tracks import daily_top_tracks
 from tunelake.streaming.registrations import stream_registrations as run_registrations
 
 
@@ -48,6 +49,11 @@ def realtime_play_recommendations(spark: SparkSession, folder: str, out_dir: str
                                            read_table(spark, folder, "listeners"), model.assignments, out, ckpt)
 
 
+def daily_top_tracks_stream(spark: SparkSession, folder: str, out_dir: str | None = None, n: int = 10) -> DataFrame:
+    out, ckpt = _dirs(spark, "daily-top", out_dir)
+    return daily_top_tracks(spark, table_path(folder, "play_log"), out, ckpt, n)
+
+
 def stream_registrations(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out, ckpt = _dirs(spark, "stream-registrations", out_dir)
     return run_registrations(spark, table_path(folder, "signups"), read_table(spark, folder, "listeners"), out, ckpt)
@@ -59,6 +65,18 @@ CONSUMED_PLAYS_SQL = f"""WITH {DECODED_PLAYS_CTE}
 SELECT DISTINCT "partition", "offset", email, song, CAST(timezone('UTC', "timestamp") AS TIMESTAMP) AS "timestamp"
 FROM ok_plays"""
 
+DAILY_TOP_TRACKS_SQL = f"""WITH {DECODED_PLAYS_CTE},
+plays AS (SELECT DISTINCT topic, "partition", "offset", song, CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM ok_plays),
+named AS (
+  SELECT day, CASE WHEN regexp_matches(song, '(?s)^.+\\.[^.]*$') THEN regexp_extract(song, '(?s)^(.+)\\.[^.]*$', 1) ELSE song END AS stem
+  FROM plays
+), counts AS (
+  SELECT day, TRY_CAST(stem AS BIGINT) AS track_id, count(*) AS plays FROM named
+  WHERE regexp_full_match(stem, '[0-9]+') AND TRY_CAST(stem AS BIGINT) IS NOT NULL GROUP BY 1, 2
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY plays DESC, track_id) AS INTEGER) AS rank, track_id, plays
+FROM counts QUALIFY rank <= 10"""
+
 LAST_PLAY_RECOMMENDATIONS_SQL = f"""WITH {DECODED_PLAYS_CTE}, {OWNER_DOCUMENTS_CTE},
 last AS (SELECT email, arg_max(song, "offset") AS song FROM ok_plays GROUP BY email)
 SELECT o._id, o.email, [l.song] AS recommendations FROM owners o JOIN last l ON o.email = l.email"""
