@@ -68,6 +68,7 @@ def test_learned_tastes_keep_to_unheard_tracks_and_find_groups(spark, scratch):
     assert all([s for _, s in own] == sorted((s for _, s in own), reverse=True) for own in lists.values())
     same = sum((track >= 50) == (int(email[1:]) % 2 == 1) for email, own in lists.items() for track, _ in own)
     assert same > 0.95 * len(got)
+    assert recommend_unheard(*fit_preferences(counts.where("false"), f"{scratch}/none")).count() == 0
 
 
 def test_learned_tastes_hit_as_often_as_popular_tracks(spark):

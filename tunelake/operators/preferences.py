@@ -22,12 +22,12 @@ def numbered(ids: DataFrame, out: str) -> DataFrame:
 
 
 def fit_preferences(plays: DataFrame, out_dir: str, rank: int = 8, regularisation: float = 0.1, confidence: float = 1.0,
-                    iterations: int = 10, seed: int = 1) -> tuple[ALSModel, DataFrame]:
+                    iterations: int = 10, seed: int = 1) -> tuple[ALSModel | None, DataFrame]:
     """Factorise play counts (``email, track_id, plays``) and store the model below ``out_dir``.
 
     A play count is no rating: it says how sure it is that the listener likes
-    the track. Returns the model and the counts with the numbers ``user`` and
-    ``item`` that it knows listeners and tracks by.
+    the track. Returns the model (none without plays) and the counts with the
+    numbers ``user`` and ``item`` that it knows listeners and tracks by.
     """
     spark = plays.sparkSession
     numbered(plays.select("email"), "user").write.mode("overwrite").parquet(f"{out_dir}/users")
@@ -35,7 +35,10 @@ def fit_preferences(plays: DataFrame, out_dir: str, rank: int = 8, regularisatio
     users, items = (spark.read.parquet(f"{out_dir}/{name}") for name in ("users", "items"))
     plays.join(users, "email").join(items, "track_id").write.mode("overwrite").parquet(f"{out_dir}/training")
     training = spark.read.parquet(f"{out_dir}/training")
-    blocks = 10 + training.count() // BLOCK_ROWS
+    rows = training.count()
+    if not rows:
+        return None, training
+    blocks = 10 + rows // BLOCK_ROWS
     als = ALS(rank=rank, regParam=regularisation, alpha=confidence, maxIter=iterations, implicitPrefs=True, seed=seed,
               userCol="user", itemCol="item", ratingCol="plays", numUserBlocks=blocks, numItemBlocks=blocks)
     model = als.fit(training.select("user", "item", F.col("plays").cast("float").alias("plays")))
@@ -43,7 +46,7 @@ def fit_preferences(plays: DataFrame, out_dir: str, rank: int = 8, regularisatio
     return model, training
 
 
-def recommend_unheard(model: ALSModel, training: DataFrame, n: int = 10) -> DataFrame:
+def recommend_unheard(model: ALSModel | None, training: DataFrame, n: int = 10) -> DataFrame:
     """``email, rank, track_id, score``: each listener's n best tracks among those without a training play.
 
     The best tracks of a listener with c tracks hold n unheard ones if n + c are

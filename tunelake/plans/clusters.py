@@ -45,7 +45,7 @@ class TrackModel:
 
 
 def fit_tracks(spark: SparkSession, tracks: DataFrame, out_dir: str | None = None, k: int = 10,
-               seed: int = 1, max_iter: int = 20, tol: float = 1e-4) -> TrackModel:
+               seed: int = 1, max_iter: int = 20, tol: float = 1e-4, dims: int = DIMS) -> TrackModel:
     """Scale ``tracks`` (``track_id, track_key, features``), fit k-means, assign, and store all of it.
 
     The folder holds ``model/bounds``, ``model/centres`` and ``assignments``; the
@@ -54,7 +54,7 @@ def fit_tracks(spark: SparkSession, tracks: DataFrame, out_dir: str | None = Non
     out_dir = out_dir or new_run_dir(spark, "track-model")
     tracks.write.mode("overwrite").parquet(f"{out_dir}/training")
     tracks = spark.read.parquet(f"{out_dir}/training")
-    scaler = V.fit_minmax(tracks, "features", DIMS)
+    scaler = V.fit_minmax(tracks, "features", dims)
     scaled = scaler.transform(tracks, "features", "scaled").select("track_id", "track_key", "scaled")
     fit = C.kmeans_fit(scaled, "scaled", k=k, seed=seed, max_iter=max_iter, tol=tol, rows=scaler.n)
     points = C.assign_clusters(scaled, dict(enumerate(fit.centres)), "scaled")
@@ -96,13 +96,17 @@ def train_track_clusters(spark: SparkSession, folder: str, out_dir: str | None =
     left_out = spark.read.parquet(f"{m.out_dir}/rejected_rows").agg(
         F.count_if(F.col("status") != "superseded").alias("rejected"),
         F.count_if(F.col("status") == "superseded").alias("superseded")).first()
-    sil = C.silhouette(m.points, DIMS).collect()[0]["silhouette"]
+    write_report(spark, m, rejected_rows=left_out["rejected"], superseded_rows=left_out["superseded"])
+    return m.assignments
+
+
+def write_report(spark: SparkSession, m: TrackModel, **more) -> None:
+    """Write the quality of a model that was just fitted, and the numbers ``more``, beside it."""
+    sil = C.silhouette(m.points, len(m.scaler.mins)).collect()[0]["silhouette"]
     cost = C.wssse(m.points, m.centres).collect()[0]["wssse"]
-    report = {"rejected_rows": left_out["rejected"], "superseded_rows": left_out["superseded"], "silhouette": sil,
-              "wssse": cost, "training_cost": m.fit.training_cost, "iterations": m.fit.iterations}
+    report = {**more, "silhouette": sil, "wssse": cost, "training_cost": m.fit.training_cost, "iterations": m.fit.iterations}
     spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode("overwrite").text(
         f"{m.out_dir}/report")
-    return m.assignments
 
 
 def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
