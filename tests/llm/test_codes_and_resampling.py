@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tunelake.llm import resampling, token_files, vector_codes
+from tunelake.llm import columns, resampling, token_files, vector_codes
 from tunelake.llm.id_encoder import LONG_RUN, id_encoder
 from tunelake.llm.vocabulary import tokenizer_path
 
@@ -119,7 +119,7 @@ def test_ranks_of_repeated_rows_missing_ids_and_empty_tables(spark):
 
 
 def test_token_files_give_back_every_document(spark, scratch, monkeypatch):
-    monkeypatch.setattr(token_files, "LEAST_FILE_BYTES", 2000)
+    monkeypatch.setattr(columns, "LEAST_TASK_BYTES", 2000)
     rng = random.Random(6)
     rows = [(i * 3 - 100, " ".join(rng.choices(WORDS, k=rng.randint(0, 60)))) for i in range(500)]
     rows += [(5000, None), (5001, ""), (5002, "<|endoftext|> cat"), (5003, " " * 60_000 + "x"), (5004, "word" * 20_000), (7, "again"), (7, "again")]

@@ -11,12 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunelake.session import ship_package
+from tunelake.session import ship_package, shuffle_partitions
 
 #: Text bytes that one step of a kernel sees at most; a longer text is a step of its own.
 STEP_BYTES = 8 << 20
 
 
+#: Bytes that a task gets at least and at most, if it is dealt stored data.
+LEAST_TASK_BYTES, TASK_BYTES = 4 << 20, 256 << 20
+
+
+def tasks_for(spark: SparkSession, size: int | None) -> int:
+    """How many tasks ``size`` bytes are dealt to: those of a shuffle, if that leaves each a fair share."""
+    size = size or 0
+    return max(size // TASK_BYTES, min(size // LEAST_TASK_BYTES, shuffle_partitions(spark))) + 1
+
+
 def in_steps(batches: Iterator[pa.RecordBatch], column: str, step_bytes: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of each part stay below ``step_bytes``."""
     for batch in batches:

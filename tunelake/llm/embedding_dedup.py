@@ -40,8 +40,14 @@ def cells_needed(rows: int, threshold: float, missed: float) -> tuple[int, int]:
 
 
 def cell_codes(vectors: np.ndarray, planes: int, tables: int, seed: int = 11) -> np.ndarray:
-    """Each vector's cell in every table."""
-    sides = vectors @ np.random.default_rng(seed).standard_normal((vectors.shape[1], planes * tables)) > 0
+    """Each vector's cell in every table.
+
+    Vectors and planes are rounded to whole numbers whose products add up
+    exactly, so a vector has the same cells in whatever company it is computed.
+    """
+    directions = np.rint(np.random.default_rng(seed).standard_normal((planes * tables, vectors.shape[1])).T * (1 << 10))
+    _, exponent = np.frexp(np.abs(vectors).max(axis=1, keepdims=True, initial=0))
+    sides = np.rint(np.ldexp(vectors, 20 - exponent)) @ directions > 0
     return (sides.reshape(-1, tables, planes) @ (1 << np.arange(planes))).astype(np.int64)
 
 
@@ -76,7 +82,7 @@ def tile_links(vectors: np.ndarray, threshold: float):
         yield start + i[linked], start + j[linked]
 
 
-def cell_links(units: DataFrame, dimensions: int, threshold: float) -> DataFrame:
+def cell_links(units: DataFrame, dimensions: int, threshold: float, planes: int) -> DataFrame:
     """Per unit and row, the copies it links to (``links``) and a row of its component (``root``).
 
     A pair that shares several cells counts in the first of them only. In units
@@ -88,7 +94,7 @@ def cell_links(units: DataFrame, dimensions: int, threshold: float) -> DataFrame
             unit, ids, copies = (table[c].to_numpy() for c in ("unit", "vec_id", "copies"))
             place, piece, cross = (table[c].to_numpy() for c in ("place", "piece", "cross"))
             vectors = matrix(table["vector"], dimensions)
-            codes = table["codes"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+            codes = cell_codes(vectors, planes, int(place.max()) + 1)
             edges = np.flatnonzero(np.diff(unit, prepend=unit[0] - 1, append=unit[-1] + 1))
             for start, end in zip(edges, edges[1:]):
                 if end - start < 2:
@@ -157,8 +163,8 @@ def near_duplicate_embeddings(data: DataFrame, threshold: float = 0.9, missed: f
               .withColumn("piece", F.expr("cast(pmod(xxhash64(vec_id), coalesce(pieces, 1)) as int)"))
               .withColumn("other", F.explode(F.expr("sequence(0, coalesce(pieces, 1) - 1)"))))
     units = placed.select(F.expr("xxhash64(key, least(piece, other), greatest(piece, other))").alias("unit"),
-                          "vec_id", "copies", "place", "piece", F.expr("piece <> other").alias("cross"), "vector", "codes")
-    found = cell_links(units, dimensions, threshold)
+                          "vec_id", "copies", "place", "piece", F.expr("piece <> other").alias("cross"), "vector")
+    found = cell_links(units, dimensions, threshold, planes)
     found.write.parquet(f"{folder}/links")
     found = spark.read.parquet(f"{folder}/links")
     roots = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from tunelake.llm.columns import map_text, whole_groups
 from tunelake.llm.vectors import matrix, usable_vectors
-from tunelake.session import new_run_dir
+from tunelake.session import broadcast_if_small, new_run_dir
 
-#: Rows of one bucket that meet the bucket's queries in one piece.
-PIECE = 20_000
+#: Rows of one bucket, and queries that visit it, that meet in one piece.
+PIECE, QUERIES = 20_000, 2_000
 #: Vector components that a task holds at a time (about).
 COMPONENTS = 8_000_000
 
@@ -73,8 +73,9 @@ def nearest_in_groups(units: DataFrame, dimensions: int, k: int) -> DataFrame:
                 asks, rows = start + np.flatnonzero(is_query[start:end]), start + np.flatnonzero(~is_query[start:end])
                 if not len(asks) or not len(rows):
                     continue
+                held = vectors[rows]
                 for ask in asks:
-                    distance = np.sqrt(((vectors[rows] - vectors[ask]) ** 2).sum(axis=1))
+                    distance = np.sqrt(((held - vectors[ask]) ** 2).sum(axis=1))
                     distance[ids[rows] == ids[ask]] = np.inf
                     if len(rows) > k:
                         near = np.flatnonzero(distance <= np.partition(distance, k - 1)[k - 1])
@@ -140,7 +141,9 @@ def nearest_neighbors(data: DataFrame, queries: DataFrame, k: int = 10, index: S
     visited = map_text(asked, hashed(True), f"key long, vec_id long, vector {kind}")
     pieces = (map_text(rows, hashed(False), f"key long, vec_id long, vector {kind}").groupBy("key").count()
               .select("key", F.ceil(F.col("count") / PIECE).cast("int").alias("pieces")).where("pieces > 1"))
-    units = _units(held.join(pieces, "key", "left"), visited.join(pieces, "key", "left"))
+    asks = visited.groupBy("key").count().select("key", F.ceil(F.col("count") / QUERIES).cast("int").alias("shares")).where("shares > 1")
+    crowded = broadcast_if_small(pieces.join(asks, "key", "full"), 1_000_000)
+    units = _units(held.join(crowded, "key", "left"), visited.join(crowded, "key", "left"))
     found = nearest_in_groups(units, dimensions, k)
     found.write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found").distinct()
@@ -148,8 +151,9 @@ def nearest_neighbors(data: DataFrame, queries: DataFrame, k: int = 10, index: S
     short = asked.join(found.groupBy("query_id").count().where(F.col("count") >= k),
                        asked["vec_id"] == F.col("query_id"), "left_anti")
     if not short.isEmpty():
-        everywhere = F.lit(-(-rows.count() // PIECE)).alias("pieces")
-        units = _units(rows.select(F.lit(0).alias("key"), "*", everywhere), short.select(F.lit(0).alias("key"), "*", everywhere))
+        everywhere = [F.lit(0).alias("key"), "*", F.lit(-(-rows.count() // PIECE)).alias("pieces"),
+                      F.lit(-(-short.count() // QUERIES)).alias("shares")]
+        units = _units(rows.select(everywhere), short.select(everywhere))
         found = found.unionByName(nearest_in_groups(units, dimensions, k)).distinct()
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
@@ -157,10 +161,11 @@ def nearest_neighbors(data: DataFrame, queries: DataFrame, k: int = 10, index: S
 
 
 def _units(held: DataFrame, visited: DataFrame) -> DataFrame:
-    """Rows go to one piece of their bucket, queries to all of them."""
-    some = F.coalesce("pieces", F.lit(1))
-    held = held.withColumn("piece", F.pmod(F.xxhash64("vec_id"), some)).withColumn("is_query", F.lit(False))
-    visited = (visited.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), some.cast("long") - 1)))
-               .withColumn("is_query", F.lit(True)))
-    columns = [F.xxhash64("key", F.col("piece").cast("long")).alias("unit"), "vec_id", "is_query", "vector"]
+    """Cut a bucket's rows into ``pieces`` and its queries into ``shares``; each piece meets each share in a unit of its own."""
+    pieces, shares = (F.coalesce(name, F.lit(1)).cast("long") for name in ("pieces", "shares"))
+    own = lambda count: F.pmod(F.xxhash64("vec_id"), count)
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+    held = held.withColumn("piece", own(pieces)).withColumn("share", every(shares)).withColumn("is_query", F.lit(False))
+    visited = visited.withColumn("share", own(shares)).withColumn("piece", every(pieces)).withColumn("is_query", F.lit(True))
+    columns = [F.xxhash64("key", "piece", "share").alias("unit"), "vec_id", "is_query", "vector"]
     return held.select(columns).unionByName(visited.select(columns))

@@ -75,18 +75,18 @@ def plan_windows(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return rows
 
 
-def document_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) -> DataFrame:
+def document_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, with_ids: bool = False) -> DataFrame:
     """Cut each document's ids into full windows and a rest.
 
     ``task`` and ``place`` number the pieces of each length within a task.
     """
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "place"] + ["ids"] * with_ids
 
     def kernel(batches):
         encoder, task, seen = id_encoder(vocabulary), TaskContext.get().partitionId(), Counter()
         end = np.array([end_id], "<u4").tobytes()
-        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "place"]
         for batch in in_steps(batches, "text"):
-            row, out = [], []
+            row, out, held = [], [], []
             for i, text in enumerate(texts(batch, "text")):
                 ids = encoder.encode(text).tobytes() + end
                 total = len(ids) // 4
@@ -96,27 +96,29 @@ def document_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int
                     row.append(i)
                     out.append((start, length, zlib.crc32(part), total, task, seen[length]))
                     seen[length] += 1
-            columns = [pa.array(column, pa.int64()) for column in zip(*out)]
+                    if with_ids:
+                        held.append(part)
+            columns = [pa.array(column, pa.int64()) for column in zip(*out)] + [pa.array(held, pa.binary())] * with_ids
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), *columns], names=names)
 
     return map_text(docs.select("doc_id", "text"), kernel,
                     f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, length long, ids_crc32 long,"
-                    " doc_tokens long, task long, place long")
+                    " doc_tokens long, task long, place long" + ", ids binary" * with_ids)
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Pack every document, followed by ``end_id``, into sequences of at most ``capacity`` ids.
 
     Returns one row per piece: ``doc_id``, ``start`` (ids of its document before
     it), ``length``, ``ids_crc32`` (of the little-endian 32-bit ids),
-    ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Sequences
-    have no gaps. Null and empty texts are packed as ``end_id`` alone. Each
+    ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence, and, if
+    asked for, the ``ids`` themselves (see ``sequences``). Sequences have no gaps. Null and empty texts are packed as ``end_id`` alone. Each
     input row is packed by itself, repeated rows included; other columns are
     neither read nor returned.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "pieces")
-    cut = document_pieces(docs, vocabulary, end_id, capacity)
+    cut = document_pieces(docs, vocabulary, end_id, capacity, with_ids)
     cut.write.parquet(path)
     pieces = spark.read.schema(cut.schema).parquet(path)
     per_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
@@ -132,4 +134,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, capacity:
     return placed.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens",
         (F.col("window") + F.floor(within / F.col("each"))).alias("sequence_id"),
-        (F.col("shift") + within % F.col("each") * F.col("length")).alias("offset"))
+        (F.col("shift") + within % F.col("each") * F.col("length")).alias("offset"), *["ids"] * with_ids)
+
+
+def sequences(packed: DataFrame) -> DataFrame:
+    """``sequence_id`` and ``ids`` (little-endian 32-bit) of every sequence, from pieces packed with their ids."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))  # a sequence is no longer than the capacity
+    joined = F.aggregate(parts, F.lit(b""), lambda held, part: F.concat(held, part["ids"]))
+    return packed.groupBy("sequence_id").agg(joined.alias("ids"))

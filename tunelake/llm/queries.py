@@ -6,6 +6,7 @@ Each function reads ``<folder>/<table>.parquet`` and returns one result table.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,6 @@ from tunelake.sources.tables import table_path
 
 #: Tokens that a model reads at once; longer documents are marked.
 TOKEN_LIMIT = 512
-#: Environment variable with the key of the surrogates, and the key without it (fit for trials only).
-SURROGATE_KEY = ("SURROGATE_KEY", "trial key")
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -36,7 +35,8 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def surrogate_key() -> bytes:
-    return os.environ.get(*SURROGATE_KEY).encode("utf-8")
+    """The secret key in SURROGATE_KEY; without it, a new random one, so that no other run gives the same surrogates."""
+    return os.environ.get("SURROGATE_KEY", "").encode("utf-8") or secrets.token_bytes(32)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 New words lie behind one another in flat NumPy arrays. In each round every word
 applies its pair of lowest rank wherever it occurs; words without a known pair
-leave the arrays, and what is left of them are their tokens.
+leave the arrays, and what is left of them are their tokens. A long word takes
+as many rounds as it has kinds of pairs, so it is merged by itself: each round
+visits only the places of its pair, and renews only the ranks beside them.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,10 @@ from tunelake.llm.columns import append, in_steps, map_text, texts
 from tunelake.llm.vocabulary import PRE_TOKEN, WordMemory, byte_letters, read_byte_level, split_words
 
 
+#: Bytes of a word from which it is merged by itself.
+LONG_WORD = 500
+
+
 class MergeTable:
     """The merge ranks of a vocabulary, looked up for arrays of symbol pairs."""
 
@@ -71,6 +78,51 @@ def merge_counts(table: MergeTable, words: list[bytes]) -> np.ndarray:
     return counts
 
 
+def merge_long(table: MergeTable, word: bytes) -> int:
+    """The number of tokens of one word of any length."""
+    symbols = table.byte_ids[np.frombuffer(word, np.uint8)]
+    count = size = len(symbols)
+    never = len(table.keys)
+    before, after, rank = np.arange(-1, size - 1), np.arange(1, size + 1), np.full(size, never)
+    waiting: dict[int, list[np.ndarray]] = {}  # places of pairs by rank; some may have changed since
+    order: list[int] = []
+
+    def renew(places: np.ndarray) -> None:
+        rank[places] = never
+        places = places[after[places] < size]
+        rank[places] = table.ranks(symbols[places], symbols[after[places]])
+        places = places[rank[places] < never]
+        places = places[np.argsort(rank[places], kind="stable")]
+        if len(places):
+            edges = np.flatnonzero(np.diff(rank[places])) + 1
+            for part in np.split(places, edges):
+                own = int(rank[part[0]])
+                if own not in waiting:
+                    waiting[own] = []
+                    heappush(order, own)
+                waiting[own].append(part)
+
+    renew(np.arange(size))
+    while order:
+        lowest = heappop(order)
+        places = np.unique(np.concatenate(waiting.pop(lowest)))
+        places = places[rank[places] == lowest]
+        if not len(places):
+            continue
+        # Of overlapping occurrences, every other one merges.
+        position = np.arange(len(places))
+        joined = np.concatenate([[False], after[places[:-1]] == places[1:]])
+        places = places[(position - np.maximum.accumulate(np.where(joined, 0, position))) % 2 == 0]
+        gone = after[places]
+        symbols[places], rank[gone] = table.merged[lowest], never
+        after[places] = after[gone]
+        inside = after[places] < size
+        before[after[places][inside]] = places[inside]
+        count -= len(places)
+        renew(np.unique(np.concatenate([places, before[places][before[places] >= 0]])))
+    return count
+
+
 @lru_cache(maxsize=2)
 def _counter(path: str):
     """A function from texts to token counts; a task's process keeps it, with the words it has met."""
@@ -79,9 +131,11 @@ def _counter(path: str):
 
     def count_words(words: list[str]) -> list[int]:
         parts = [PRE_TOKEN.findall(word) for word in words]
-        known = {part: i for i, part in enumerate({part for own in parts for part in own})}
-        counts = merge_counts(table, [part.encode("utf-8", "surrogatepass") for part in known])
-        return [int(sum(counts[known[part]] for part in own)) for own in parts]
+        data = {part: part.encode("utf-8", "surrogatepass") for own in parts for part in own}
+        short = [part for part, word in data.items() if len(word) < LONG_WORD]
+        counts = dict(zip(short, merge_counts(table, [data[part] for part in short]).tolist()))
+        counts |= {part: merge_long(table, word) for part, word in data.items() if len(word) >= LONG_WORD}
+        return [sum(map(counts.__getitem__, own)) for own in parts]
 
     memory = WordMemory(count_words)
 

@@ -5,8 +5,9 @@ that all documents share, so a short document costs little space and can be
 read without its neighbours. A folder of token files holds
 
 * ``dictionary``: the shared dictionary;
-* ``*.ids``: the digest of that dictionary (32 bytes), then compressed
-  documents, one behind the other, in ascending order of id over all files;
+* ``*.ids``: the digest of that dictionary (32 bytes), the bytes of an id (2 or
+  4), then compressed documents, one behind the other, in ascending order of
+  document id over all files;
 * ``index``: a table with the place of every document.
 """
 
@@ -27,18 +28,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from zstandard import DICT_TYPE_RAWCONTENT, ZstdCompressionDict, ZstdCompressor, ZstdDecompressor, ZstdError, train_dictionary
 
-from tunelake.llm.columns import in_steps, map_text, texts
+from tunelake.llm.columns import in_steps, map_text, tasks_for, texts
 from tunelake.llm.id_encoder import id_encoder
-from tunelake.session import new_run_dir, shuffle_partitions, write_bytes
+from tunelake.llm.vocabulary import read_byte_level
+from tunelake.session import new_run_dir, write_bytes
 
 #: Bytes of the shared dictionary, and of the pieces of ids that it is trained on.
 DICTIONARY_BYTES, PIECE_BYTES = 64 << 10, 4 << 10
 #: Documents and pieces of them (at most) that the dictionary is trained on.
 SAMPLE_DOCUMENTS, SAMPLE_PIECES = 4000, 4000
-#: Bytes of a file. A small table gets smaller files, down to the second figure, so that all tasks write.
-FILE_BYTES, LEAST_FILE_BYTES = 256 << 20, 4 << 20
 #: Bytes of one read, and the gap between wanted documents that a read runs over.
 READ_BYTES, GAP_BYTES = 16 << 20, 64 << 10
+HEADER_BYTES = 33
 INDEX = ("doc_id long, file string, file_number long, offset long, length long, n_tokens long, before long")
 
 
@@ -46,7 +47,14 @@ def _store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
-def sample_pieces(docs: DataFrame, vocabulary: str, end_id: int) -> list[bytes]:
+def id_kind(vocabulary: str, end_id: int) -> np.dtype:
+    """The smallest type that holds all ids of a vocabulary file."""
+    data = read_byte_level(vocabulary)
+    largest = max(end_id, *data["model"]["vocab"].values(), *(token["id"] for token in data["added_tokens"]))
+    return np.dtype("<u2" if largest < 1 << 16 else "<u4")
+
+
+def sample_pieces(docs: DataFrame, vocabulary: str, end_id: int, kind: np.dtype) -> list[bytes]:
     """Pieces of the ids of a bounded, repeatable sample of documents, spread over their whole length."""
     total = docs.count()
     share = min(1 << 30, int(SAMPLE_DOCUMENTS / max(total, 1) * (1 << 30)))
@@ -56,7 +64,7 @@ def sample_pieces(docs: DataFrame, vocabulary: str, end_id: int) -> list[bytes]:
         encoder = id_encoder(vocabulary)
         for batch in in_steps(batches, "text"):
             for text in texts(batch, "text"):
-                ids = encoder.encode(text).tobytes() + end_id.to_bytes(4, "little")
+                ids = np.append(encoder.encode(text), end_id).astype(kind).tobytes()
                 # A long document gives one piece, chosen by its content.
                 start = zlib.crc32(ids) % (1 + (len(ids) - 1) // PIECE_BYTES) * PIECE_BYTES
                 yield pa.RecordBatch.from_arrays([pa.array([ids[start : start + PIECE_BYTES]])], names=["piece"])
@@ -80,14 +88,14 @@ def _codec(dictionary: bytes) -> tuple[ZstdCompressor, ZstdDecompressor]:
     return ZstdCompressor(level=6, dict_data=shared), ZstdDecompressor(dict_data=shared)
 
 
-def compressed_documents(docs: DataFrame, vocabulary: str, end_id: int, dictionary: bytes) -> DataFrame:
+def compressed_documents(docs: DataFrame, vocabulary: str, end_id: int, kind: np.dtype, dictionary: bytes) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``data`` (the compressed ids) of every row; ``row`` tells equal ids apart."""
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, (compressor, _) = id_encoder(vocabulary), _codec(dictionary)
-        end, row = np.array([end_id], "<u4"), TaskContext.get().partitionId() << 32
+        row = TaskContext.get().partitionId() << 32
         for batch in in_steps(batches, "text"):
-            ids = [np.append(encoder.encode(text), end) for text in texts(batch, "text")]
+            ids = [np.append(encoder.encode(text), end_id).astype(kind) for text in texts(batch, "text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.arange(row, row + len(ids))), pa.array([len(own) for own in ids], pa.int64()),
                  pa.array([compressor.compress(own.tobytes()) for own in ids])], names=["doc_id", "row", "n_tokens", "data"])
@@ -107,13 +115,13 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    dictionary = shared_dictionary(sample_pieces(docs, vocabulary, end_id))
+    kind = id_kind(vocabulary, end_id)
+    dictionary = shared_dictionary(sample_pieces(docs, vocabulary, end_id, kind))
     write_bytes(spark, f"{folder}/dictionary", dictionary)
     work = new_run_dir(spark, "compressed-ids")
-    compressed_documents(docs, vocabulary, end_id, dictionary).write.option("compression", "none").parquet(work)
+    compressed_documents(docs, vocabulary, end_id, kind, dictionary).write.option("compression", "none").parquet(work)
     compressed = spark.read.parquet(work)
-    size = compressed.agg(F.sum(F.length("data"))).first()[0] or 0
-    files = max(size // FILE_BYTES, min(size // LEAST_FILE_BYTES, shuffle_partitions(spark))) + 1
+    files = tasks_for(spark, compressed.agg(F.sum(F.length("data"))).first()[0])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(folder)
@@ -123,8 +131,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
                 if out is None and batch.num_rows:
                     store.create_dir(root, recursive=True)
                     out = store.open_output_stream(f"{root}/{name}", compression=None)
-                    out.write(hashlib.sha256(dictionary).digest())
-                    at = 32
+                    out.write(hashlib.sha256(dictionary).digest() + bytes([kind.itemsize]))
+                    at = HEADER_BYTES
                 tokens = batch.column("n_tokens").to_numpy()
                 data = batch.column("data").to_pylist()
                 lengths = np.array([len(own) for own in data], np.int64)
@@ -165,9 +173,7 @@ def read_token_files(selected: DataFrame, folder: str) -> DataFrame:
     Reads the byte ranges of these documents only, neighbouring ones at once.
     Raises if a file was written with another dictionary than the folder's.
     """
-    spark = selected.sparkSession
-    size = selected.agg(F.sum("length")).first()[0] or 0
-    tasks = max(size // FILE_BYTES, min(size // LEAST_FILE_BYTES, shuffle_partitions(spark))) + 1
+    tasks = tasks_for(selected.sparkSession, selected.agg(F.sum("length")).first()[0])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(folder)
@@ -184,11 +190,13 @@ def read_token_files(selected: DataFrame, folder: str) -> DataFrame:
                             opened.close()
                         name = files[first]
                         opened = store.open_input_file(f"{root}/{name}")
-                        if opened.read_at(32, 0) != hashlib.sha256(dictionary).digest():
+                        *digest, width = opened.read_at(HEADER_BYTES, 0)
+                        if bytes(digest) != hashlib.sha256(dictionary).digest():
                             raise ValueError(f"{name} was written with another dictionary")
                     start = offsets[first]
                     data = memoryview(opened.read_at(offsets[last - 1] + lengths[last - 1] - start, start))
                     ids = [decompressor.decompress(data[offsets[i] - start : offsets[i] - start + lengths[i]]) for i in range(first, last)]
+                    ids = [np.frombuffer(own, f"<u{width}").astype("<u4").tobytes() for own in ids]
                     yield pa.RecordBatch.from_arrays([*batch.slice(first, last - first).columns, pa.array(ids)],
                                                      names=[*batch.schema.names, "ids"])
         finally:

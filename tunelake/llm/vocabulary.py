@@ -56,26 +56,37 @@ def split_words(text: str) -> list[str]:
 
 
 class WordMemory:
-    """What an encoder gives for words, remembered for as many words as fit.
+    """What an encoder gives for words, remembered until they take up ``size`` bytes (about).
 
     ``encode`` takes a list of new words and returns one value for each. Words
-    that follow a space are kept apart from those that start a text.
+    that follow a space are kept apart from those that start a text. Words of
+    more than ``LONG`` characters are rare, and forgotten with the next texts.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], size: int = 400_000):
-        self.encode, self.size = encode, size
+    LONG = 100
+    #: What a remembered word takes beside its characters, and for each of them.
+    WORD_BYTES, CHARACTER_BYTES = 250, 8
+
+    def __init__(self, encode: Callable[[list[str]], list], size: int = 100 << 20):
+        self.encode, self.size, self.held = encode, size, 0
         self.spaced: dict[str, object] = {}
         self.first: dict[str, object] = {}
+        self.long: list[tuple[dict, str]] = []
 
     def learn(self, texts: list[list[str]]) -> None:
         """Make sure that every word of the given cut texts is known."""
-        if len(self.spaced) + len(self.first) > self.size:
+        for known, word in self.long:
+            known.pop(word, None)
+        if self.held > self.size:
             self.spaced.clear()
             self.first.clear()
-        first = {words[0] for words in texts} - self.first.keys()
-        spaced = set().union(*(words[1:] for words in texts)) - self.spaced.keys()
+            self.held = 0
+        first = list({words[0] for words in texts} - self.first.keys())
+        spaced = list(set().union(*(words[1:] for words in texts)) - self.spaced.keys())
+        self.long = [(known, word) for known, words in ((self.first, first), (self.spaced, spaced)) for word in words if len(word) > self.LONG]
         new = [*first, *(" " + word for word in spaced)]
         if new:
             found = self.encode(new)
             self.first.update(zip(first, found))
             self.spaced.update(zip(spaced, found[len(first):]))
+            self.held += sum(self.WORD_BYTES + self.CHARACTER_BYTES * len(word) for word in new if len(word) <= self.LONG)

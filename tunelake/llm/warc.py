@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.llm.columns import in_steps, map_text
+from tunelake.llm.columns import in_steps, map_text, tasks_for
 from tunelake.session import new_run_dir
 
 #: An archive file is closed when it has grown to this size.
@@ -29,7 +29,7 @@ GAP_BYTES = 1 << 16
 #: One read fetches at most this much (or one record, if that is longer).
 READ_BYTES = 8 << 20
 #: A task reads the records of this many bytes of one archive.
-SHARE_BYTES = 64 << 20
+SHARE_BYTES = 4 << 20
 
 INDEX = ("page_id long, url string, payload_digest string, record_type string, file string, offset long, length long")
 
@@ -156,7 +156,8 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
                 names=["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"])
 
     places = selected.select("file", "offset", "length", F.floor(F.col("offset") / SHARE_BYTES).alias("share"))
-    places = places.repartition("file", "share").sortWithinPartitions("file", "offset").select("file", "offset", "length")
+    tasks = tasks_for(selected.sparkSession, selected.agg(F.sum("length")).first()[0])
+    places = places.repartition(tasks, "file", "share").sortWithinPartitions("file", "offset").select("file", "offset", "length")
     return map_text(places, fetch, "page_id long, url string, record_type string, refers_to long, payload_digest string,"
                                    " payload_bytes long, payload binary")
 
