@@ -56,8 +56,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 ids."""
-    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+    """Pack the documents into sequences of 2,048 ids; every piece carries its ids.
+
+    ``tunelake.llm.packing.sequences`` joins the pieces of each sequence.
+    """
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [
