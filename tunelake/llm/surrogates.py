@@ -14,6 +14,7 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from ipaddress import AddressValueError, IPv6Address
 from math import prod
 
 import pyarrow as pa
@@ -69,8 +70,15 @@ _PHONE = (
 _AREA_AND_SEVEN = re.compile(r"(?<!\d)\d{3}\D+\d{3}\D?\d{4}$")
 _SSN = r"(?P<ssn>\d{3}-\d{2}-\d{4}(?!\w))"
 _NUMBER = re.compile(rf"(?<![\w.])(?=[\d+(])(?:{_IP}|{_SSN}|{_CARD}|{_PHONE})")
-_KEYWORDS = ["password", "passwd", "pwd", "secret", "token", "apikey", "api_key", "api-key"]
-_KEY = re.compile(r"(?<!\w)(?:(?P<prefix>AKIA|gh[pousr]_|sk-|xox[abp]-)[\w-]{16,}|[0-9a-f]{32,}(?!\w))")
+_KEYWORDS = ["password", "passwd", "passphrase", "passwort", "pwd", "secret", "token", "apikey", "api_key", "api-key"]
+_KEY = re.compile(r"(?<!\w)(?:(?P<prefix>AKIA|AIza|gh[pousr]_|github_pat_|glpat-|npm_|[sr]k_live_|sk-|xox[abeprs]-)[\w-]{16,}|[0-9a-f]{32,}(?!\w))")
+_BEARER = re.compile(r"(?<=[Bb]earer )[\w.~+/-]{16,}=*")
+_PRIVATE_KEY = re.compile(r"(?<=PRIVATE KEY-----)[A-Za-z0-9+/=\s]{16,}")
+#: Two colons with at most four digits between them, as every IPv6 and MAC address has; then all that may be one.
+_COLONS = re.compile(r":[0-9A-Fa-f]{0,4}:")
+_ADDRESS = re.compile(r"(?<![\w:.])[0-9A-Fa-f:]{6,39}(?![\w:])")
+_MAC = re.compile(r"[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}")
+_IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 #: A value given to a name with a keyword in it: DB_PASSWORD=..., access_token: ..., "clientSecretKey": "...".
 _ASSIGNED = re.compile(
     rf"(?P<name>(?i:{'|'.join(_KEYWORDS)})(?:[_-]\w{{1,40}}|[A-Z0-9]\w{{0,40}})?[\"']?\s*[=:]\s*)"
@@ -145,6 +153,22 @@ def _check_digit(body: str) -> int:
     return -sum(d - 9 if d > 9 else d for d in doubled) % 10
 
 
+def is_address(text: str) -> bool:
+    """Whether hexadecimal groups are an IPv6 or MAC address."""
+    if _MAC.fullmatch(text):
+        return True
+    try:
+        return IPv6Address(text).packed[:8] != bytes(8)
+    except AddressValueError:
+        return False
+
+
+def iban_rest(text: str) -> int:
+    """An account number's remainder, 1 if its check digits are right."""
+    plain = text.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
 def as_name(word: str) -> str:
     """A word in capitals as names are written otherwise."""
     return word.title() if len(word) > 1 and word.isupper() else word
@@ -182,7 +206,7 @@ class Surrogates:
 
     def __init__(self, key: bytes):
         self.keys = {kind: blake2b(kind.encode(), key=key[:64], digest_size=32).digest()
-                     for kind in ("email", "domain", "ip", "card", "phone", "ssn", "secret", "surname", *GIVEN_NAMES)}
+                     for kind in ("email", "domain", "ip", "address", "iban", "card", "phone", "ssn", "secret", "surname", *GIVEN_NAMES)}
 
     def email(self, text: str) -> str:
         local, _, domain = text.lower().partition("@")
@@ -195,6 +219,22 @@ class Surrogates:
         value = int.from_bytes(bytes(map(int, text.split("."))), "big")
         return ".".join(map(str, keyed_exchange(value, 1 << 32, self.keys["ip"]).to_bytes(4, "big")))
 
+    def address(self, text: str) -> str:
+        new = exchange(text.lower(), self.keys["address"], lambda _, c: _HEX)
+        return new.upper() if any(c.isupper() for c in text) else new
+
+    def iban(self, text: str) -> str:
+        plain = text.replace(" ", "")
+        body = exchange(plain[4:], self.keys["iban"])
+        left = iter(f"{plain[:2]}{98 - iban_rest(plain[:2] + '00' + body):02d}{body}")
+        return "".join(c if c == " " else next(left) for c in text)
+
+    def token(self, text: str) -> str:
+        return exchange(text, self.keys["secret"])
+
+    def private_key(self, text: str) -> str:
+        return re.sub(r"\S{1,80}", lambda part: exchange(part[0], self.keys["secret"]), text)
+
     def card(self, text: str) -> str:
         digits = re.sub(r"\D", "", text)
         body = digits[0] + exchange(digits[1:-1], self.keys["card"])
@@ -292,11 +332,18 @@ class Surrogates:
         small = text.lower()
         if any(word in small for word in _KEYWORDS):
             found += [(m.start(), m.end(), "secret") for m in _ASSIGNED.finditer(text)]
+        if "earer " in text:
+            found += [(m.start(), m.end(), "token") for m in _BEARER.finditer(text)]
+        if "PRIVATE KEY-----" in text:
+            found += [(m.start(), m.end(), "private_key") for m in _PRIVATE_KEY.finditer(text)]
+        if _COLONS.search(text):
+            found += [(m.start(), m.end(), "address") for m in _ADDRESS.finditer(text) if is_address(m[0])]
+        found += [(m.start(), m.end(), "iban") for m in _IBAN.finditer(text) if iban_rest(m[0]) == 1]
         found += [(m.start(), m.end(), m.lastgroup) for m in _NUMBER.finditer(text)]
         found += self.people(text)
-        order = {"email": 0, "secret": 1}
+        order = {"email": 0, "private_key": 1, "token": 1, "secret": 2}
         kept, last = [], 0
-        for start, end, kind in sorted(found, key=lambda x: (x[0], order.get(x[2], 2))):
+        for start, end, kind in sorted(found, key=lambda x: (x[0], order.get(x[2], 3))):
             if start >= last:
                 kept.append((start, end, kind))
                 last = end
@@ -320,7 +367,11 @@ def _surrogates(key: bytes) -> Surrogates:
 
 def same_entity(kind: str, text: str) -> str:
     """What all spellings of one entity have in common."""
-    return own_number(text) if kind == "phone" else re.sub(r"\D", "", text) if kind == "card" else text.lower() if kind == "email" else text
+    if kind == "phone":
+        return own_number(text)
+    if kind == "card":
+        return re.sub(r"\D", "", text)
+    return text.replace(" ", "") if kind == "iban" else text.lower() if kind in ("email", "address") else text
 
 
 def clashing_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
