@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tunelake.llm.columns import in_steps, map_text, texts
 from tunelake.llm.id_encoder import id_encoder
-from tunelake.session import new_run_dir
+from tunelake.session import broadcast_if_small, new_run_dir
 
 CAPACITY = 2048
 
@@ -127,7 +127,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, capacity:
                                  "length long, low long, high long, each long, window long, shift long")
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     per_task = per_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    numbered = pieces.join(per_task, ["length", "task"]).withColumn("number", F.col("earlier") + F.col("place"))
+    # A row for each task and length that it met: if that is little, the pieces need no shuffle.
+    numbered = pieces.join(broadcast_if_small(per_task, 1_000_000), ["length", "task"]).withColumn("number", F.col("earlier") + F.col("place"))
     # The plan has a few rows per possible length, however large the corpus is.
     placed = numbered.join(F.broadcast(plan), "length").where("number >= low and number < high")
     within = F.col("number") - F.col("low")
