@@ -40,6 +40,7 @@ CASES = {
     "play_event_stream": (PS.play_event_stream, PS.LAST_PLAY_RECOMMENDATIONS_SQL),
     "stream_library_updates": (PS.stream_library_updates, PS.LIBRARIES_AFTER_PLAYS_SQL),
     "daily_top_tracks_stream": (PS.daily_top_tracks_stream, PS.DAILY_TOP_TRACKS_SQL),
+    "listening_sessions_stream": (PS.listening_sessions_stream, PS.LISTENING_SESSIONS_SQL),
     "listener_retention": (PL.listener_retention, PL.RETENTION_SQL),
     "scan_audio_files": (PA.scan_audio_files, PA.SELECTED_AUDIO_FILES_SQL),
     "list_catalog": (PA.list_catalog, PA.CATALOG_ENTRIES_SQL),

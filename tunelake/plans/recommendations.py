@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tunelake.functions import parsing as P
 from tunelake.operators import listening as H
 from tunelake.operators import recommend as R
+from tunelake.operators import together as G
+from tunelake.operators import users as U
 from tunelake.operators.clustering import assign_clusters
 from tunelake.operators.preferences import fit_preferences, recommend_unheard
 from tunelake.plans import features as PF
@@ -15,7 +17,7 @@ from tunelake.plans.features import DECODED_PLAYS_CTE, FEATURE_STATUS_CTE
 from tunelake.plans.clusters import TrackModel, track_model
 from tunelake.session import broadcast_if_small, new_run_dir
 from tunelake.sources.tables import read_table
-from tunelake.streaming.plays import decoded_plays, distinct_records
+from tunelake.streaming.plays import decoded_plays, distinct_records, played_track_id
 
 N = 10
 
@@ -106,6 +108,27 @@ def collaborative_recommendations(spark: SparkSession, folder: str, cut_off: str
     return recommend_unheard(*fit_preferences(known, out_dir or new_run_dir(spark, "preferences")), n)
 
 
+def kept_together_recommendations(spark: SparkSession, folder: str, n: int = N, least: int = 5, share: float = 0.1,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Tracks that other listeners keep together with what a listener's library holds.
+
+    Libraries are taken after all requested changes. Every set of tracks that at
+    least ``least`` libraries and a ``share`` of them hold is written to
+    ``frequent_sets`` below ``out_dir``.
+    """
+    out_dir = out_dir or new_run_dir(spark, "together")
+    listeners = read_table(spark, folder, "listeners")
+    library, _ = U.apply_library_changes(listeners, read_table(spark, folder, "library_changes"))
+    owners = listeners.where("email IS NOT NULL").groupBy("email").agg(F.min("_id").alias("_id"))
+    named = library.join(owners, "_id").select("email", F.coalesce(P.song_track_id("song"), played_track_id("song")).alias("track_id"))
+    named.where("track_id IS NOT NULL").distinct().write.mode("overwrite").parquet(f"{out_dir}/owned")
+    owned = spark.read.parquet(f"{out_dir}/owned")
+    G.frequent_baskets(owned, least, share).write.mode("overwrite").parquet(f"{out_dir}/baskets")
+    baskets = spark.read.parquet(f"{out_dir}/baskets")
+    G.frequent_sets(baskets, G.least_libraries(owned, least, share)).write.mode("overwrite").parquet(f"{out_dir}/frequent_sets")
+    return G.recommend_companions(baskets, G.companion_rules(spark.read.parquet(f"{out_dir}/frequent_sets")), n)
+
+
 def recommendation_file_names(spark: SparkSession, folder: str) -> DataFrame:
     """File names of the track ids named in listener libraries."""
     ids = R.library_track_ids(read_table(spark, folder, "listeners")).select("track_id")

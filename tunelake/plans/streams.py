@@ -15,6 +15,7 @@ from tunelake.plans.listeners import OWNER_DOCUMENTS_CTE
 from tunelake.session import new_run_dir
 from tunelake.sources.tables import read_table, table_path
 from tunelake.streaming import plays as S
+from tunelake.streaming.sessions import listening_sessions
 from tunelake.streaming.top_tracks import daily_top_tracks
 from tunelake.streaming.registrations import stream_registrations as run_registrations
 
@@ -54,6 +55,11 @@ def daily_top_tracks_stream(spark: SparkSession, folder: str, out_dir: str | Non
     return daily_top_tracks(spark, table_path(folder, "play_log"), out, ckpt, n)
 
 
+def listening_sessions_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out, ckpt = _dirs(spark, "sessions", out_dir)
+    return listening_sessions(spark, table_path(folder, "play_log"), out, ckpt)
+
+
 def stream_registrations(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out, ckpt = _dirs(spark, "stream-registrations", out_dir)
     return run_registrations(spark, table_path(folder, "signups"), read_table(spark, folder, "listeners"), out, ckpt)
@@ -77,6 +83,13 @@ named AS (
 SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY plays DESC, track_id) AS INTEGER) AS rank, track_id, plays
 FROM counts QUALIFY rank <= 10"""
 
+LISTENING_SESSIONS_SQL = f"""WITH {DECODED_PLAYS_CTE},
+plays AS (SELECT DISTINCT topic, "partition", "offset", email, song, CAST(timezone('UTC', "timestamp") AS TIMESTAMP) AS played FROM ok_plays),
+steps AS (SELECT *, played - lag(played) OVER (PARTITION BY email ORDER BY played) > INTERVAL 30 MINUTE AS pause FROM plays),
+numbered AS (SELECT *, count(*) FILTER (pause) OVER (PARTITION BY email ORDER BY played) AS session FROM steps)
+SELECT email, min(played) AS session_start, max(played) AS session_end, count(*) AS plays, count(DISTINCT song) AS songs
+FROM numbered GROUP BY email, session"""
+
 LAST_PLAY_RECOMMENDATIONS_SQL = f"""WITH {DECODED_PLAYS_CTE}, {OWNER_DOCUMENTS_CTE},
 last AS (SELECT email, arg_max(song, "offset") AS song FROM ok_plays GROUP BY email)
 SELECT o._id, o.email, [l.song] AS recommendations FROM owners o JOIN last l ON o.email = l.email"""
