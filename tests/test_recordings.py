@@ -45,3 +45,16 @@ def test_clips_without_features_of_their_own_are_left_out(spark):
     files = {"good": wav(tune(1)), "short": wav(tune(1)[:16_000]), "silence": wav(np.zeros(RATE)), "broken": b"RIFF", "empty": b"", "buzz": wav(buzz)}
     table = spark.createDataFrame([(p, bytearray(c)) for p, c in files.items()], "path string, content binary")
     assert [r["path"] for r in recognisable_clips(table).collect()] == ["good"]
+
+
+def test_recordings_alike_by_chance_are_not_compared(spark, scratch):
+    """Made-up noise below 2,500 Hz, so that most pairs share two or more marks."""
+    rng, clips = np.random.default_rng(7), {}
+    for number in range(8):
+        spectrum = np.fft.rfft(rng.normal(size=5 * RATE))
+        spectrum[5 * 2500:] = 0
+        clips[f"c{number}"] = np.fft.irfft(spectrum, 5 * RATE).astype(np.float32)
+    table = lambda rows: spark.createDataFrame([(name, y.tolist()) for name, y in rows.items()], "path string, samples array<float>")
+    got = match_recordings(table({name: y[3000:] * 0.5 for name, y in clips.items()}), table(clips), scratch)
+    assert sorted((r["upload_path"], r["clip_path"]) for r in got.collect()) == [(name, name) for name in clips]
+    assert spark.read.parquet(f"{scratch}/compared").count() == len(clips)

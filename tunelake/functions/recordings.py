@@ -12,12 +12,25 @@ PEAKS = 6
 NEIGHBOURS = 8          # a peak is the loudest of this many frequencies on either side
 LOWEST = 4              # frequencies below this one (about 20 Hz) carry hum and offsets
 BLOCK = 256             # frames transformed at a time
+FINE = 16               # steps between two frequencies in which the place of a peak is told
+FINE_BITS = 5
+
+
+def _steps_off(loud: np.ndarray, peaks: np.ndarray) -> np.ndarray:
+    """How far each peak lies above the frequency half a step below it, in steps of 1 / FINE, by a parabola through its neighbours."""
+    frame = np.arange(len(peaks))[:, None]
+    below, top, above = (np.log(loud[frame, np.clip(peaks + by, 0, loud.shape[1] - 1)] + 1e-9) for by in (-1, 0, 1))
+    bend = below - 2 * top + above
+    off = np.divide((below - above) / 2, bend, out=np.zeros(peaks.shape), where=bend < 0)
+    return np.rint((np.clip(off, -0.5, 0.5) + 0.5) * FINE).astype(np.int64)
 
 
 def spectral_marks(y: np.ndarray, hop: int) -> np.ndarray:
     """Triples of the loudest spectral peaks of each frame, each as one number, without repeats.
 
-    Volume doesn't change them, and moderate noise changes few.
+    The upper bits name the three frequencies, the lower ``3 * FINE_BITS`` where
+    between the frequencies the peaks lie. Volume doesn't change them, and
+    moderate noise changes few.
     """
     if len(y) < WINDOW:
         return np.empty(0, np.int64)
@@ -27,7 +40,14 @@ def spectral_marks(y: np.ndarray, hop: int) -> np.ndarray:
         around = sliding_window_view(np.pad(loud, ((0, 0), (NEIGHBOURS, NEIGHBOURS))), 2 * NEIGHBOURS + 1, axis=1).max(axis=-1)
         peaks = np.argpartition(-np.where(loud == around, loud, 0), PEAKS, axis=1)[:, :PEAKS]
         peaks = np.sort(peaks, axis=1).astype(np.int64)
-        found += [(peaks[:, a] * WINDOW + peaks[:, b]) * WINDOW + peaks[:, c] for a, b, c in combinations(range(PEAKS), 3)]
+        fine = _steps_off(loud, peaks)
+        for triple in combinations(range(PEAKS), 3):
+            mark = np.zeros(len(peaks), np.int64)
+            for peak in triple:
+                mark = mark * WINDOW + peaks[:, peak]
+            for peak in triple:
+                mark = mark << FINE_BITS | fine[:, peak]
+            found.append(np.unique(mark))
     return np.unique(np.concatenate(found))
 
 

@@ -3,6 +3,12 @@
 Clips that share marks of their spectra are candidates; correlating the samples
 of a candidate pair decides, and gives the offset. Equal clips of the catalogue
 are compared once.
+
+Among many recordings, some pairs share marks by chance, and their number grows
+with the square of the catalogue. Samples are large, so a pair has to share more
+than chance gives before its samples are brought together: peaks that agree
+between the frequencies too, and a part of the upload's marks, as a clip that
+holds the upload has most of them.
 """
 
 from __future__ import annotations
@@ -15,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions import audio_dsp as dsp
-from tunelake.functions.recordings import best_alignment, spectral_marks
+from tunelake.functions.recordings import FINE, FINE_BITS, best_alignment, spectral_marks
 from tunelake.operators.audio import load_clips
 from tunelake.session import ship_package
 
 CATALOGUE_HOP, UPLOAD_HOP = 128, 1024   # close frames on one side only: some lie near every frame of the other
+LEAST_EVIDENCE = 5.0    # bits by which the shared marks agree better than chance
+LEAST_SHARE = 0.005     # of the upload's marks
 
 
 def recognisable_clips(files: DataFrame, least_seconds: float = 0.75, decoder=None) -> DataFrame:
@@ -62,12 +70,43 @@ def marks(clips: DataFrame, hop: int) -> DataFrame:
     return clips.select("path", "samples").mapInArrow(run, "path string, mark long")
 
 
+def candidates(asked: DataFrame, known: DataFrame, shared_marks: int) -> DataFrame:
+    """``upload_path, recording`` that share marks beyond chance, from the marks of both sides."""
+    fine = [F.shiftright("mark", place * FINE_BITS).bitwiseAND(2**FINE_BITS - 1) for place in range(3)]
+
+    def triples(marks: DataFrame, name: str, side: str) -> DataFrame:
+        return marks.select(F.col("path").alias(name), F.shiftright("mark", 3 * FINE_BITS).alias("triple"), F.array(*fine).alias(side))
+
+    apart = F.array_max(F.zip_with("asked", "known", lambda a, b: F.abs(a - b)))
+    shared = triples(asked, "upload_path", "asked").join(triples(known, "recording", "known"), "triple").groupBy(
+        "upload_path", "recording", "triple").agg(F.min(apart).alias("apart"))
+    # Three peaks lie this close together by chance once in 2 ** bits times.
+    bits = -3 * F.log2(F.least(F.lit(1.0), (2 * F.col("apart") + 1) / (FINE + 1)))
+    pairs = shared.groupBy("upload_path", "recording").agg(F.count(F.lit(1)).alias("shared"), F.sum(bits).alias("evidence")).where(
+        (F.col("shared") >= shared_marks) & (F.col("evidence") >= LEAST_EVIDENCE))
+    sizes = asked.groupBy(F.col("path").alias("upload_path")).agg(F.count_distinct(F.shiftright("mark", 3 * FINE_BITS)).alias("marks"))
+    return pairs.join(sizes, "upload_path").where(F.col("shared") >= LEAST_SHARE * F.col("marks")).select("upload_path", "recording")
+
+
+def packed(clips: DataFrame, name: str, out: str) -> DataFrame:
+    """Samples as 16-bit numbers of the clip's own range, half the size; correlation ignores volume."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, y in zip(batch.column(0), _samples(batch.column(1))):
+                loudest = np.abs(y).max(initial=0) or 1
+                yield pa.RecordBatch.from_arrays([pa.repeat(path, 1), pa.array([np.rint(y * (32767 / loudest)).astype("<i2").tobytes()])],
+                                                 names=[name, out])
+
+    return clips.select("path", "samples").mapInArrow(run, f"{name} string, {out} binary")
+
+
 def aligned(pairs: DataFrame) -> DataFrame:
-    """``upload_path, recording, score, offset_seconds`` for pairs with their samples ``part`` and ``whole``."""
+    """``upload_path, recording, score, offset_seconds`` for pairs with their ``packed`` samples ``part`` and ``whole``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [best_alignment(part, whole) for part, whole in zip(_samples(batch.column(2)), _samples(batch.column(3)))]
+            found = [best_alignment(*(np.frombuffer(side.as_buffer(), "<i2") for side in sides)) for sides in zip(batch.column(2), batch.column(3))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([score for score, _ in found], pa.float64()),
                  pa.array([at / dsp.TARGET_RATE for _, at in found], pa.float64())],
@@ -82,8 +121,8 @@ def match_recordings(uploads: DataFrame, catalogue: DataFrame, out_dir: str, sha
     """``upload_path, clip_path, offset_seconds``: which clips hold an upload's recording, and where in them it starts.
 
     Both tables are ``path, samples``, as ``recognisable_clips`` gives them, with
-    unique paths. A pair is compared if it shares ``shared_marks`` marks, and
-    matches from a correlation of ``least_score``. Marks and compared pairs are
+    unique paths. A pair is compared if it shares ``shared_marks`` marks beyond
+    chance, and matches from a correlation of ``least_score``. Marks and compared pairs are
     kept below ``out_dir``.
     """
     spark = catalogue.sparkSession
@@ -95,11 +134,10 @@ def match_recordings(uploads: DataFrame, catalogue: DataFrame, out_dir: str, sha
     recordings = catalogue.join(first.select(F.col("recording").alias("path")), "path", "left_semi")
     marks(recordings, CATALOGUE_HOP).write.parquet(f"{out_dir}/catalogue_marks")
     marks(uploads, UPLOAD_HOP).write.parquet(f"{out_dir}/upload_marks")
-    known = spark.read.parquet(f"{out_dir}/catalogue_marks").withColumnRenamed("path", "recording")
-    asked = spark.read.parquet(f"{out_dir}/upload_marks").withColumnRenamed("path", "upload_path")
-    candidates = asked.join(known, "mark").groupBy("upload_path", "recording").count().where(F.col("count") >= shared_marks)
-    pairs = candidates.join(uploads.select(F.col("path").alias("upload_path"), F.col("samples").alias("part")), "upload_path").join(
-        catalogue.select(F.col("path").alias("recording"), F.col("samples").alias("whole")), "recording")
+    found = candidates(spark.read.parquet(f"{out_dir}/upload_marks"), spark.read.parquet(f"{out_dir}/catalogue_marks"), shared_marks)
+    found.write.parquet(f"{out_dir}/candidates")
+    found = spark.read.parquet(f"{out_dir}/candidates")
+    pairs = found.join(packed(uploads, "upload_path", "part"), "upload_path").join(packed(recordings, "recording", "whole"), "recording")
     aligned(pairs).write.parquet(f"{out_dir}/compared")
     copies = sound.join(first, "sound").select("recording", F.col("path").alias("clip_path"))
     return spark.read.parquet(f"{out_dir}/compared").where(F.col("score") >= least_score).join(copies, "recording").select(
