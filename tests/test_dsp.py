@@ -105,3 +105,16 @@ def test_dct_is_orthonormal():
 def test_header_field_order():
     raw = wav_bytes(np.zeros(10), 16000)
     assert struct.unpack("<I", raw[24:28])[0] == 16000
+
+
+def test_a_long_clip_takes_little_memory():
+    """30 s of made-up noise; the clip itself takes 16 MB at most."""
+    import tracemalloc
+
+    x = np.random.default_rng(0).normal(size=30 * 44_100) * 0.1
+    tracemalloc.start()
+    try:
+        dsp.clip_features(dsp.resample(x, 44_100))
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
