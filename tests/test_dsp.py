@@ -118,3 +118,16 @@ def test_a_long_clip_takes_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 40e6
     finally:
         tracemalloc.stop()
+
+
+def test_centroids_of_a_long_clip_take_little_memory():
+    """30 s of made-up noise."""
+    import tracemalloc
+
+    y = np.random.default_rng(0).normal(size=30 * dsp.TARGET_RATE) * 0.1
+    tracemalloc.start()
+    try:
+        dsp.centroid_from_magnitude(dsp.magnitude_spectrogram(y))
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
