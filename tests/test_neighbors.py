@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tunelake.operators.neighbors import approximate_neighbors
+from tunelake.operators.neighbors import _neighbours_of_neighbours, approximate_neighbors
 
 
 def test_recall_and_true_distances(spark):
@@ -52,3 +52,11 @@ def test_recall_on_uniform_vectors(spark, scratch, size):
     got = approximate_neighbors(spark.read.parquet(scratch), "scaled", 10).where(F.col("seed_id").isin(asked)).collect()
     limits = {s: np.sort(((x - x[s]) ** 2).sum(axis=1))[10] ** 0.5 for s in asked}
     assert sum(r["distance"] <= limits[r["seed_id"]] + 1e-12 for r in got) >= 0.9 * 10 * len(asked)
+
+
+def test_refinement_passes_on_only_pairs_that_can_count(spark):
+    """On a line, 0 knows 4 alone; 4 knows 3, and 9 knows 4."""
+    groups = spark.createDataFrame([(i, [float(i), 0.0]) for i in range(10)], "vid long, v array<double>")
+    near = spark.createDataFrame([(0, 4, 16.0), (4, 3, 1.0), (9, 4, 25.0)], "qid long, vid long, d2 double")
+    got = {tuple(r) for r in _neighbours_of_neighbours(near, groups, 1).collect()}
+    assert got == {(0, 4, 16.0), (0, 3, 9.0), (4, 3, 1.0), (9, 4, 25.0)}

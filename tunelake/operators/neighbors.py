@@ -6,6 +6,8 @@
    time through other axes, and compared within tiles of neighbours on the curve.
 3. Neighbours of neighbours are likely neighbours: each round of refinement
    compares every vector with those of its neighbours and keeps the nearest.
+   Vectors travel once for each link, not for each pair, and pairs that are no
+   nearer than the neighbours already found go no further.
 4. Results are expanded back to tracks: other copies of the seed's own vector
    first (distance 0), then members of the nearest other vectors.
 
@@ -20,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +34,6 @@ CURVE_BITS = 60
 TASK_TILES = 32
 
 
-def _squared_distance(a, b):
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v)
-
-
 def curve_places(x: np.ndarray, mean: np.ndarray, deviation: np.ndarray, turn: int) -> np.ndarray:
     """The place of each vector on a Z-order curve through axes that ``turn`` chooses."""
     rng = np.random.default_rng(turn)
@@ -94,10 +93,38 @@ def _sorted_pass(vectors: DataFrame, mean: np.ndarray, deviation: np.ndarray, tu
 def _nearest(pairs: DataFrame, n: int) -> DataFrame:
     """The n nearest of each query; a pair found several times counts once."""
     order = Window.partitionBy("qid").orderBy("d2", "vid")
-    once = pairs.groupBy("qid", "vid").agg(F.min("d2").alias("d2"))
+    once = pairs.repartition("qid").groupBy("qid", "vid").agg(F.min("d2").alias("d2"))
     return once.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= n).drop("_r")
 
 
+def _neighbours_of_neighbours(near: DataFrame, groups: DataFrame, n: int) -> DataFrame:
+    """``qid, vid, d2`` of vectors near to those that ``near`` links with a query, unless all its n are nearer."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            qid, limit = (batch.column(i).to_numpy() for i in (0, 1))
+            v = batch.column(2).flatten().to_numpy().reshape(len(qid), -1)
+            link = np.repeat(np.arange(len(qid)), batch.column(3).value_lengths().to_numpy())
+            around = batch.column(3).flatten()
+            vid, other = around.field("vid").to_numpy(), around.field("v").flatten().to_numpy().reshape(len(link), -1)
+            d2 = ((v[link] - other) ** 2).sum(axis=1)
+            kept = (d2 <= limit[link]) & (vid != qid[link])
+            yield pa.RecordBatch.from_arrays([pa.array(qid[link][kept]), pa.array(vid[kept]), pa.array(d2[kept])], names=["qid", "vid", "d2"])
+
+    forward = near.select("qid", F.col("vid").alias("via"))
+    links = forward.unionByName(forward.select(F.col("via").alias("qid"), F.col("qid").alias("via"))).distinct()
+    limits = near.groupBy("qid").agg(F.when(F.count(F.lit(1)) == n, F.max("d2")).otherwise(float("inf")).alias("limit"))
+    asked = limits.join(groups.withColumnRenamed("vid", "qid"), "qid")
+    # A vector stands beside itself, as a reversed link is a candidate too.
+    beside = near.select(F.col("qid").alias("via"), "vid").join(groups, "vid")
+    beside = beside.unionByName(groups.select(F.col("vid").alias("via"), "vid", "v"))
+    around = beside.groupBy("via").agg(F.collect_list(F.struct("vid", "v")).alias("around"))
+    return links.join(asked, "qid").join(around, "via").select("qid", "limit", "v", "around").mapInArrow(
+        measure, "qid long, vid long, d2 double")
+
+
 def approximate_neighbors(points: DataFrame, col: str = "scaled", n: int = 10, tile: int = 512,
                           passes: int = 4, rounds: int = 2) -> DataFrame:
     """``seed_id, rank, track_id, distance`` for up to n other tracks per track.
@@ -129,15 +156,8 @@ def approximate_neighbors(points: DataFrame, col: str = "scaled", n: int = 10, t
     _nearest(found, n).write.parquet(f"{work}/round-0")
     near_vectors = spark.read.parquet(f"{work}/round-0")
     for number in range(1, rounds + 1):
-        forward = near_vectors.select("qid", F.col("vid").alias("via"))
-        links = forward.unionByName(forward.select(F.col("via").alias("qid"), F.col("qid").alias("via"))).distinct()
-        pairs = links.join(near_vectors.select(F.col("qid").alias("via"), "vid"), "via").select("qid", "vid")
-        # A reversed link is itself a candidate: its distance is known, but not yet on this side.
-        pairs = pairs.unionByName(links.select("qid", F.col("via").alias("vid"))).filter("qid <> vid").distinct()
-        measured = (pairs.join(groups, "vid").withColumnRenamed("v", "other")
-                    .join(groups.select(F.col("vid").alias("qid"), "v"), "qid")
-                    .select("qid", "vid", _squared_distance(F.col("v"), F.col("other")).alias("d2")))
-        _nearest(measured, n).write.parquet(f"{work}/round-{number}")
+        nearer = _neighbours_of_neighbours(near_vectors, groups, n).unionByName(near_vectors)
+        _nearest(nearer, n).write.parquet(f"{work}/round-{number}")
         near_vectors = spark.read.parquet(f"{work}/round-{number}")
     # Candidate tracks per query vector: its own other copies at distance 0, then members of near vectors.
     own = member_ids.select(F.col("vid").alias("qid"), "track_id", F.lit(0.0).alias("d2"))
