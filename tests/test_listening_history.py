@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import datetime, timezone
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from tunelake.operators.preferences import fit_preferences, recommend_unheard
 from tunelake.operators.ranking import with_previous
+from tunelake.operators.taste_search import TasteSearch, best_unheard, bunched
 from tunelake.plans import recommendations as PR
 from tunelake.sources.tables import read_table
 from tunelake.streaming.top_tracks import daily_top_tracks
@@ -71,6 +73,50 @@ def test_learned_tastes_keep_to_unheard_tracks_and_find_groups(spark, scratch):
     assert recommend_unheard(*fit_preferences(counts.where("false"), f"{scratch}/none")).count() == 0
 
 
+def tastes(listeners, tracks):
+    """Factors around 40 made-up directions, every tenth track a copy of the one before; and what each listener heard."""
+    rng = np.random.default_rng(5)
+    kinds = rng.normal(size=(40, 8))
+    users, items = ((kinds[rng.integers(40, size=n)] + 0.05 * rng.normal(size=(n, 8))).astype(np.float32) for n in (listeners, tracks))
+    items[1::10] = items[::10]
+    return users, items, [rng.choice(tracks, size=rng.integers(1, 40), replace=False).tolist() for _ in range(listeners)]
+
+
+def best_by_all_scores(own, items, heard, n):
+    scores = np.zeros(len(items), np.float32)
+    for a, b in zip(own, items.T):
+        scores += a * b
+    scores[heard] = -np.inf
+    return [(int(i), float(scores[i])) for i in np.lexsort((np.arange(len(items)), -scores))[:n] if scores[i] > -np.inf]
+
+
+def test_best_tracks_are_found_without_scoring_every_pair():
+    users, items, heard = tastes(100, 20_000)
+    search = TasteSearch(np.arange(100, dtype=np.int32), users, pa.array(heard, pa.list_(pa.int32())), 10)
+    for block in (np.arange(0, 20_000, 2, dtype=np.int32), np.arange(1, 20_000, 2, dtype=np.int32)):
+        block = block[bunched(items[block])]
+        search.add(block, items[block])
+    found = {}
+    for row in search.rows().to_pylist():
+        found.setdefault(row["user"], []).append((row["item"], row["rating"]))
+    for user, own in found.items():
+        assert sorted(own, key=lambda x: (-x[1], x[0])) == best_by_all_scores(users[user], items, heard[user], 10)
+    assert len(found) == 100 and search.scored < 100 * 20_000 / 2
+
+
+def test_best_tracks_over_groups_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr("tunelake.operators.taste_search.BLOCK", 300)
+    users, items, heard = tastes(60, 1_000)
+    heard[7] = list(range(4, 1_000))
+    listeners = spark.createDataFrame([(i, own.tolist(), heard[i]) for i, own in enumerate(users)], "user int, features array<float>, heard array<int>")
+    tracks = spark.createDataFrame([(i, own.tolist()) for i, own in enumerate(items)], "item int, features array<float>")
+    got = {}
+    for row in best_unheard(listeners, tracks, 6).orderBy("user", "rank").collect():
+        got.setdefault(row["user"], []).append((row["item"], row["rating"]))
+    assert got == {i: best_by_all_scores(own, items, heard[i], 6) for i, own in enumerate(users)}
+    assert len(got[7]) == 4
+
+
 def test_learned_tastes_hit_as_often_as_popular_tracks(spark):
     folder = f"{data_root()}/sf0.1"
     plays = PR.H.with_track_id(PR.distinct_records(PR.decoded_plays(read_table(spark, folder, "play_log"))))

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.ranking import positions_within_groups
-from tunelake.session import new_run_dir
+from tunelake.operators.taste_search import best_unheard
 
 #: Play counts that one block of the factorisation holds.
 BLOCK_ROWS = 2_000_000
@@ -30,6 +28,8 @@ def fit_preferences(plays: DataFrame, out_dir: str, rank: int = 8, regularisatio
     numbers ``user`` and ``item`` that it knows listeners and tracks by.
     """
     spark = plays.sparkSession
+    plays.write.mode("overwrite").parquet(f"{out_dir}/counts")  # counting goes through all plays, so it happens once
+    plays = spark.read.parquet(f"{out_dir}/counts")
     numbered(plays.select("email"), "user").write.mode("overwrite").parquet(f"{out_dir}/users")
     numbered(plays.select("track_id"), "item").write.mode("overwrite").parquet(f"{out_dir}/items")
     users, items = (spark.read.parquet(f"{out_dir}/{name}") for name in ("users", "items"))
@@ -47,24 +47,12 @@ def fit_preferences(plays: DataFrame, out_dir: str, rank: int = 8, regularisatio
 
 
 def recommend_unheard(model: ALSModel | None, training: DataFrame, n: int = 10) -> DataFrame:
-    """``email, rank, track_id, score``: each listener's n best tracks among those without a training play.
-
-    The best tracks of a listener with c tracks hold n unheard ones if n + c are
-    taken. Listeners are therefore scored in groups of similar c, so that a few
-    long histories don't lengthen everyone's list.
-    """
-    spark = training.sparkSession
-    path = new_run_dir(spark, "scored")
-    sizes = training.groupBy("user").agg(F.count(F.lit(1)).alias("heard"))
-    sizes.withColumn("level", F.length(F.bin("heard"))).write.parquet(f"{path}/sizes")  # heard < 2 ** level
-    sizes = spark.read.parquet(f"{path}/sizes")
-    levels = sorted(row["level"] for row in sizes.select("level").distinct().collect())
-    if not levels:
-        return spark.createDataFrame([], "email string, rank int, track_id long, score double")
-    lists = [model.recommendForUserSubset(sizes.where(F.col("level") == level).select("user"), n + 2**level) for level in levels]
-    scored = reduce(DataFrame.unionByName, lists).select("user", F.inline("recommendations"))
-    unheard = scored.join(training.select("user", "item"), ["user", "item"], "left_anti")
+    """``email, rank, track_id, score``: each listener's n best tracks among those without a training play."""
+    if model is None:
+        return training.sparkSession.createDataFrame([], "email string, rank int, track_id long, score double")
+    heard = training.groupBy("user").agg(F.collect_list("item").alias("heard"))
+    listeners = model.userFactors.withColumnRenamed("id", "user").join(heard, "user")
+    best = best_unheard(listeners, model.itemFactors.withColumnRenamed("id", "item"), n)
     tracks, emails = training.select("item", "track_id").distinct(), training.select("user", "email").distinct()
-    order = Window.partitionBy("user").orderBy(F.desc("rating"), "track_id")
-    ranked = unheard.join(tracks, "item").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-    return ranked.join(emails, "user").select("email", "rank", "track_id", F.col("rating").cast("double").alias("score"))
+    return best.join(tracks, "item").join(emails, "user").select(
+        "email", "rank", "track_id", F.col("rating").cast("double").alias("score"))
